@@ -6,7 +6,7 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from shelfwise.operators.availability import (
     active_days,
-    availability,
+    product_availability,
     closing_stock,
     daily_balance,
     negative_balance_days,
@@ -41,7 +41,7 @@ from shelfwise.operators.sales import daily_sales, returns_data, sale_lines, sal
 from shelfwise.operators.stock import stock_by_location, stock_data, stock_reconciliation
 
 __all__ = [
-    "active_days", "adu", "adu_dii", "adu_dii_by_location", "adu_trend", "availability",
+    "active_days", "adu", "adu_dii", "adu_dii_by_location", "adu_trend", "product_availability",
     "backdated_moves", "calendar", "closing_stock", "daily_balance", "daily_moves", "daily_sales",
     "dead_stock", "dii", "eligible_products", "low_cover_products", "movement_legs",
     "negative_balance_days", "opening_stock", "pool_cover", "pool_flows", "product_labels",

@@ -1,0 +1,6 @@
+WITH ${period}, ${eligible}, ${names}, ${legs}, ${opening}, ${grid}
+SELECT a.product_id, n.display_name AS product_name, e.internal_ref, a.active_days
+FROM active a
+JOIN eligible e ON e.product_id = a.product_id
+JOIN names n ON n.template_id = e.product_tmpl_id
+ORDER BY a.active_days DESC, a.product_id

@@ -1,0 +1,2 @@
+WITH ${period}, ${eligible}, ${names}, ${legs}, ${opening}, ${grid}, ${sale_lines}, ${cover}
+SELECT product_id, total_sold, active_days, adu_value FROM cover

@@ -1,0 +1,2 @@
+WITH ${period}, ${eligible}, ${names}, ${legs}, ${opening}, ${grid}, ${sale_lines}, ${cover}
+SELECT * FROM cover ORDER BY adu_value DESC NULLS LAST, product_id

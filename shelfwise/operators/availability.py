@@ -84,12 +84,12 @@ def pool_availability(flows: DataFrame, p: ReportParams) -> DataFrame:
     )
 
 
-def availability(t: InventoryTables, p: ReportParams, pools: Pools | None = None) -> DataFrame:
+def product_availability(t: InventoryTables, p: ReportParams, pools: Pools | None = None) -> DataFrame:
     return pool_availability(pool_flows(t, p, pools), p)
 
 
 def _single_pool(t: InventoryTables, p: ReportParams) -> DataFrame:
-    return availability(t, p).drop("pool_id")
+    return product_availability(t, p).drop("pool_id")
 
 
 def active_days(t: InventoryTables, p: ReportParams) -> DataFrame:

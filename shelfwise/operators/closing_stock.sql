@@ -1,0 +1,9 @@
+WITH ${period}, ${eligible}, ${legs}, ${opening}
+SELECT e.product_id,
+       CAST(COALESCE(o.opening_qty, 0) AS DECIMAL(38,4)) AS opening_qty,
+       CAST(COALESCE(m.net, 0) AS DECIMAL(38,4)) AS net_qty,
+       CAST(COALESCE(o.opening_qty, 0) + COALESCE(m.net, 0) AS DECIMAL(38,4)) AS closing_qty
+FROM eligible e
+LEFT JOIN opening o ON o.product_id = e.product_id
+LEFT JOIN (SELECT product_id, SUM(COALESCE(net_qty, 0)) AS net FROM moves GROUP BY product_id) m
+       ON m.product_id = e.product_id

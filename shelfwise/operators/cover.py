@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ratios import ADU_TYPE, DII_TYPE, average_daily_usage, days_in_inventory
-from shelfwise.operators.availability import availability
+from shelfwise.operators.availability import product_availability
 from shelfwise.operators.products import label_products
 from shelfwise.operators.sales import pool_sales
 from shelfwise.operators.stock import pool_stock
@@ -42,7 +42,7 @@ def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None)
     keys = ["pool_id", "product_id"]
     sales = pool_sales(t, p, pools)
     stock = pool_stock(t, p, pools).select(*keys, "available_qty")
-    active = availability(t, p, pools).select(*keys, "active_days")
+    active = product_availability(t, p, pools).select(*keys, "active_days")
     reported = sales.join(stock, keys, "full").join(active, keys, "left")
     labelled = label_products(reported, t, p, require_template=False)
     sold = F.coalesce(F.col("total_sold"), F.lit(0)).cast(SUM_QTY)

@@ -1,0 +1,6 @@
+WITH ${period}, ${eligible}, ${legs}, ${opening}, ${grid}
+SELECT product_id, day,
+       CAST(daily_net_qty AS DECIMAL(38,4)) AS daily_net_qty,
+       CAST(daily_in_qty AS DECIMAL(38,4)) AS daily_in_qty,
+       CAST(running_qty AS DECIMAL(38,4)) AS running_qty
+FROM grid

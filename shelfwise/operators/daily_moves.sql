@@ -1,0 +1,7 @@
+WITH ${period}, ${eligible}, ${names}, ${legs}
+SELECT m.product_id, n.display_name AS product_name, e.internal_ref, m.day,
+       CAST(m.net_qty AS DECIMAL(38,4)) AS net_qty, CAST(m.in_qty AS DECIMAL(38,4)) AS in_qty
+FROM moves m
+JOIN eligible e ON e.product_id = m.product_id
+JOIN names n ON n.template_id = e.product_tmpl_id
+ORDER BY m.product_id, m.day

@@ -1,0 +1,3 @@
+WITH ${period}, ${eligible}, ${names}, ${legs}, ${opening}, ${grid}, ${sale_lines}, ${cover}
+SELECT product_id, product_name, internal_ref, current_stock_qty, active_days
+FROM cover WHERE current_stock_qty > 0 AND total_sold = 0

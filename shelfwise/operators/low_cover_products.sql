@@ -1,0 +1,4 @@
+WITH ${period}, ${eligible}, ${names}, ${legs}, ${opening}, ${grid}, ${sale_lines}, ${cover}
+SELECT product_id, product_name, internal_ref, current_stock_qty, adu_value, dii_value
+FROM cover WHERE dii_value IS NOT NULL AND dii_value < ${cover_days}
+ORDER BY dii_value, product_id

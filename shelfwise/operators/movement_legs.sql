@@ -1,0 +1,2 @@
+WITH ${period}, ${eligible}, ${legs}
+SELECT product_id, day, CAST(qty AS DECIMAL(18,4)) AS qty FROM legs

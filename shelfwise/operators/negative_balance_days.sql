@@ -1,0 +1,3 @@
+WITH ${period}, ${eligible}, ${legs}, ${opening}, ${grid}
+SELECT product_id, day, CAST(running_qty AS DECIMAL(38,4)) AS running_qty
+FROM grid WHERE running_qty < 0

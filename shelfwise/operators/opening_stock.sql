@@ -1,0 +1,7 @@
+WITH ${period}, ${eligible}, ${names}, ${opening}
+SELECT o.product_id, n.display_name AS product_name, e.internal_ref,
+       CAST(o.opening_qty AS DECIMAL(38,4)) AS opening_qty
+FROM opening o
+JOIN eligible e ON e.product_id = o.product_id
+JOIN names n ON n.template_id = e.product_tmpl_id
+ORDER BY opening_qty DESC NULLS FIRST, o.product_id

@@ -1,0 +1,8 @@
+WITH ${period}, ${eligible}, ${names}, ${legs}, ${opening}, ${grid}
+SELECT g.product_id,
+       CAST(COUNT_IF(NOT (g.running_qty - g.daily_net_qty > 0 OR g.daily_in_qty > 0)) AS BIGINT) AS stockout_days,
+       MIN(CASE WHEN NOT (g.running_qty - g.daily_net_qty > 0 OR g.daily_in_qty > 0) THEN g.day END) AS first_stockout_day
+FROM grid g
+JOIN eligible e ON e.product_id = g.product_id
+JOIN names n ON n.template_id = e.product_tmpl_id
+GROUP BY g.product_id
