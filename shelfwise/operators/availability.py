@@ -149,34 +149,30 @@ def negative_balance_days(t: InventoryTables, p: ReportParams) -> DataFrame:
     )
 
 
-def daily_balance(t: InventoryTables, p: ReportParams) -> DataFrame:
-    """Gap-filled closing balance for every eligible product and period date.
-
-    Flows are gathered per product first (at most ``period_days`` move days
-    each, a bounded list), joined to the eligible products, and only then
-    expanded to dates; the running sum needs no further shuffle because the
-    rows are already partitioned by product.
+def expand_daily(openings: DataFrame, flows: DataFrame, p: ReportParams) -> DataFrame:
+    """Dense ``product_id, day, daily_net_qty, daily_in_qty, running_qty`` over the period.
+
+    ``openings`` holds one row per product to expand (``product_id``,
+    ``opening_qty``, NULL read as 0); ``flows`` the sparse period days
+    (``product_id, day, net_qty, in_qty``). Flows are gathered per product
+    first (at most ``period_days`` entries each, a bounded list), joined to the
+    products, and only then expanded to dates; the running sum needs no
+    further shuffle because the rows are already partitioned by product.
     """
-    flows = pool_flows(t, p).drop("pool_id")
     per_product = flows.groupBy("product_id").agg(
-        F.sum(F.when(F.col("day").isNull(), F.col("net_qty"))).alias("opening_qty"),
         F.map_from_entries(
             F.collect_list(
-                F.when(
-                    F.col("day").isNotNull(),
+                F.struct(
+                    F.col("day"),
                     F.struct(
-                        F.col("day"),
-                        F.struct(
-                            F.coalesce(F.col("net_qty"), _zero()).alias("net"),
-                            F.coalesce(F.col("in_qty"), _zero()).alias("inflow"),
-                        ),
+                        F.coalesce(F.col("net_qty"), _zero()).alias("net"),
+                        F.coalesce(F.col("in_qty"), _zero()).alias("inflow"),
                     ),
                 )
             )
         ).alias("moves"),
     )
-    products = _eligible(t, p).select("product_id")
-    joined = products.join(per_product, "product_id", "left")
+    joined = openings.join(per_product, "product_id", "left")
     grid = joined.select(
         "product_id",
         F.coalesce(F.col("opening_qty"), _zero()).alias("opening_qty"),
@@ -199,3 +195,18 @@ def daily_balance(t: InventoryTables, p: ReportParams) -> DataFrame:
         "daily_in_qty",
         (F.col("opening_qty") + F.sum("daily_net_qty").over(w)).cast(SUM_QTY).alias("running_qty"),
     )
+
+
+def daily_balance(t: InventoryTables, p: ReportParams) -> DataFrame:
+    """Gap-filled closing balance for every eligible product and period date.
+
+    The opening stock and the daily flows come from one ledger scan; see
+    :func:`expand_daily` for how they become the dense series.
+    """
+    flows = pool_flows(t, p).drop("pool_id")
+    openings = _eligible(t, p).select("product_id").join(
+        flows.where(F.col("day").isNull()).select("product_id", F.col("net_qty").alias("opening_qty")),
+        "product_id",
+        "left",
+    )
+    return expand_daily(openings, flows.where(F.col("day").isNotNull()), p)

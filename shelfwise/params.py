@@ -39,6 +39,14 @@ def parse_moment(value: datetime | date | str) -> datetime:
     raise TypeError(f"not a moment: {value!r}")
 
 
+def _as_date(value) -> date:
+    if isinstance(value, datetime):
+        return value.date()
+    if isinstance(value, date):
+        return value
+    return date.fromisoformat(str(value).strip()[:10])
+
+
 def moment_lit(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal, folded by Catalyst and pushed to the scan."""
     return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
@@ -73,6 +81,20 @@ class ReportParams:
     picking_type_ids: tuple[int, ...] = DEFAULT_PICKING_TYPE_IDS
     min_product_id: int = DEFAULT_MIN_PRODUCT_ID
     max_product_id: int = DEFAULT_MAX_PRODUCT_ID
+    whole_days: bool = False
+
+    @classmethod
+    def for_days(cls, first_day: date, last_day: date, **kwargs) -> "ReportParams":
+        """A period of whole dates: from ``first_day`` 00:00 to the end of ``last_day``."""
+        first_day, last_day = _as_date(first_day), _as_date(last_day)
+        if last_day < first_day:
+            raise ValueError(f"last day {last_day} is before first day {first_day}")
+        return cls(
+            end_date=datetime.combine(last_day, time.max),
+            period_days=(last_day - first_day).days + 1,
+            whole_days=True,
+            **kwargs,
+        )
 
     def __post_init__(self):
         object.__setattr__(self, "end_date", parse_moment(self.end_date))
@@ -95,7 +117,8 @@ class ReportParams:
     # -- derived values -------------------------------------------------
     @property
     def start_date(self) -> datetime:
-        return self.end_date - timedelta(days=self.period_days - 1)
+        start = self.end_date - timedelta(days=self.period_days - 1)
+        return datetime.combine(start.date(), time()) if self.whole_days else start
 
     @property
     def first_day(self) -> date:
