@@ -33,6 +33,7 @@ MANIFEST_SCHEMA = StructType([
 ])
 
 FORMATS = ("parquet", "csv", "orc", "json")
+CSV_NULL = "\\N"
 
 
 def report_results(spark: SparkSession, t: InventoryTables, p: ReportParams) -> dict[str, Callable[[], DataFrame]]:
@@ -65,7 +66,8 @@ def _writer(df: DataFrame, fmt: str):
         raise ValueError(f"unknown format {fmt!r}; use one of {', '.join(FORMATS)}")
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # NULL is written as \N and an empty text as "", so both survive a read back.
+        writer = writer.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", '""')
     return writer
 
 
@@ -73,7 +75,7 @@ def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     """A stored result read back with its schema."""
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", "")
     return reader.load(path)
 
 
