@@ -247,10 +247,15 @@ def adu_dii_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, path: str) -> DataFrame:
+    """Store every report result for business users; returns the stored flagship read back."""
     t = read_tables(spark, path)
     p = job_params(spark, t)
-    target = output_dir(spark, "report_export") + "/adu_dii"
-    return report_plan.export_result(ops.adu_dii(t, p), target, setting(spark, "format", "parquet"))
+    fmt = setting(spark, "format", "parquet")
+    target = output_dir(spark, "report_export")
+    generated = setting(spark, "generated_at", p.end_date)
+    report_plan.run_report(spark, t, p, target, generated, fmt=fmt)
+    schema = report_plan.export_frame(ops.adu_dii(t, p)).schema
+    return report_plan.read_result(spark, f"{target}/adu_dii", schema, fmt, name="adu_dii")
 
 
 # -- sources ----------------------------------------------------------------------

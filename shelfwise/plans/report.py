@@ -32,6 +32,18 @@ MANIFEST_SCHEMA = StructType([
     StructField("status", StringType(), False),
 ])
 
+# Output order of each result, restored when a stored result is read back:
+# files are not read in the order they were written.
+RESULT_ORDER = {
+    "sales_data": (("TOTAL_SOLD", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
+    "stock_data": (("ON_HAND_QTY", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
+    "calendar": (("DAY", "asc"),),
+    "daily_moves": (("PRODUCT_ID", "asc"), ("DAY", "asc")),
+    "opening_stock": (("OPENING_QTY", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
+    "active_days": (("ACTIVE_DAYS", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
+    "adu_dii": (("ADU_VALUE", "desc_nulls_last"), ("PRODUCT_ID", "asc")),
+}
+
 FORMATS = ("parquet", "csv", "orc", "json")
 CSV_NULL = "\\N"
 
@@ -71,12 +83,16 @@ def _writer(df: DataFrame, fmt: str):
     return writer
 
 
-def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """A stored result read back with its schema."""
+def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                name: str | None = None) -> DataFrame:
+    """A stored result read back with its schema, in its output order when ``name`` is a report result."""
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", "")
-    return reader.load(path)
+    df = reader.load(path)
+    if name not in RESULT_ORDER:
+        return df
+    return df.orderBy(*[getattr(F.col(c), how)() for c, how in RESULT_ORDER[name]])
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", locale: str = DEFAULT_LOCALE) -> int:

@@ -22,6 +22,8 @@ CASES = [
     ("dii", cover, {}),
     ("dead_stock", cover, {}),
     ("low_cover_products", cover, {"cover_days": 14}),
+    ("adu_dii_by_location", cover, {"by_locations": "5, 6, 17"}),
+    ("adu_trend", cover, {}),
     ("sales_data", sales, {}),
     ("sale_lines", sales, {}),
     ("daily_sales", sales, {}),
