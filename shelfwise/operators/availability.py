@@ -45,11 +45,16 @@ def balance_steps(flows: DataFrame, p: ReportParams) -> DataFrame:
         F.coalesce(F.col("in_qty"), _zero()).alias("inflow"),
         F.col("net_qty"),
     )
-    closing = F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    steps = steps.withColumn("closing", closing.cast(SUM_QTY))
-    steps = steps.withColumn("opened", (F.col("closing") - F.col("net")).cast(SUM_QTY))
-    steps = steps.withColumn("next_day", F.coalesce(F.lead("step_day").over(w), F.date_add(last, 1)))
-    return steps.withColumn("quiet_days", F.datediff("next_day", "step_day") - 1)
+    closing = F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(SUM_QTY)
+    next_day = F.coalesce(F.lead("step_day").over(w), F.date_add(last, 1))
+    # One projection for all window columns: each extra DataFrame step would re-analyse the plan.
+    return steps.select(
+        "*",
+        closing.alias("closing"),
+        (closing - F.col("net")).cast(SUM_QTY).alias("opened"),
+        next_day.alias("next_day"),
+        (F.datediff(next_day, F.col("step_day")) - 1).alias("quiet_days"),
+    )
 
 
 def pool_availability(flows: DataFrame, p: ReportParams) -> DataFrame:

@@ -102,9 +102,9 @@ def label_products(
     names = template_display_names(t, locale)
     how = "inner" if require_template else "left"
     joined = df.join(products, "product_id", "inner")
-    return joined.join(names, F.col("product_tmpl_id") == names["template_id"], how).withColumn(
-        "product_name", F.col("display_name")
-    ).drop("product_tmpl_id", "template_id", "display_name")
+    labelled = joined.join(names, F.col("product_tmpl_id") == names["template_id"], how)
+    kept = [c for c in df.columns] + ["internal_ref"]
+    return labelled.select(*[F.col(c) for c in kept], F.col("display_name").alias("product_name"))
 
 
 def keep_eligible(df: DataFrame, t: InventoryTables, p: ReportParams) -> DataFrame:
