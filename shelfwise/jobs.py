@@ -23,7 +23,7 @@ Jobs that need one more value read it the same way (``shelfwise.cover_days``,
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +72,13 @@ def latest_move(t: InventoryTables):
 
 
 def job_params(spark: SparkSession, t: InventoryTables) -> ReportParams:
-    """Report parameters from the session configuration (see the module docstring)."""
+    """Report parameters from the session configuration (see the module docstring).
+
+    Every setting is validated before the ledger is touched; only then, when
+    no end time is set, is the latest completed move looked up.
+    """
     end = setting(spark, "end_date")
-    return ReportParams(
-        end_date=parse_moment(end) if end else latest_move(t),
+    settings = dict(
         period_days=int(setting(spark, "period_days", DEFAULT_PERIOD_DAYS)),
         location_ids=_ids(spark, "location_ids", DEFAULT_LOCATION_IDS),
         label_location_id=int(setting(spark, "label_location_id", DEFAULT_LABEL_LOCATION_ID)),
@@ -84,6 +87,8 @@ def job_params(spark: SparkSession, t: InventoryTables) -> ReportParams:
         min_product_id=int(setting(spark, "min_product_id", DEFAULT_MIN_PRODUCT_ID)),
         max_product_id=int(setting(spark, "max_product_id", DEFAULT_MAX_PRODUCT_ID)),
     )
+    checked = ReportParams(end_date=parse_moment(end) if end else datetime(2000, 1, 1), **settings)
+    return checked if end else checked.replace(end_date=latest_move(t))
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
