@@ -27,26 +27,35 @@ def _zero():
     return F.lit(0).cast(SUM_QTY)
 
 
-def balance_steps(flows: DataFrame, p: ReportParams) -> DataFrame:
+POOL_KEYS = ("pool_id", "product_id")
+
+
+def balance_steps(flows: DataFrame, p: ReportParams, keys=POOL_KEYS) -> DataFrame:
     """Each flow row with the balance it opened and closed with.
 
     ``step_day`` is the move day, or the day before the period for the
     opening row; ``next_day`` the next move day (the day after the period for
-    the last one); ``quiet_days`` the days in between.
+    the last one); ``quiet_days`` the days in between. Flows of several
+    periods at once carry their own ``first_day`` and ``last_day`` columns and
+    a ``period_id`` among ``keys``.
     """
-    first, last = date_lit(p.first_day), date_lit(p.last_day)
-    w = Window.partitionBy("pool_id", "product_id").orderBy("step_day")
+    if "first_day" in flows.columns:
+        first, last = F.col("first_day"), F.col("last_day")
+    else:
+        first, last = date_lit(p.first_day), date_lit(p.last_day)
+    w = Window.partitionBy(*keys).orderBy("step_day")
     steps = flows.select(
-        "pool_id",
-        "product_id",
+        *keys,
         F.col("day").isNull().alias("is_opening"),
         F.coalesce(F.col("day"), F.date_sub(first, 1)).alias("step_day"),
         F.coalesce(F.col("net_qty"), _zero()).alias("net"),
         F.coalesce(F.col("in_qty"), _zero()).alias("inflow"),
         F.col("net_qty"),
+        first.alias("period_first"),
+        last.alias("period_last"),
     )
     closing = F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(SUM_QTY)
-    next_day = F.coalesce(F.lead("step_day").over(w), F.date_add(last, 1))
+    next_day = F.coalesce(F.lead("step_day").over(w), F.date_add(F.col("period_last"), 1))
     # One projection for all window columns: each extra DataFrame step would re-analyse the plan.
     return steps.select(
         "*",
@@ -57,11 +66,10 @@ def balance_steps(flows: DataFrame, p: ReportParams) -> DataFrame:
     )
 
 
-def pool_availability(flows: DataFrame, p: ReportParams) -> DataFrame:
+def pool_availability(flows: DataFrame, p: ReportParams, keys=POOL_KEYS) -> DataFrame:
     """Per pool and product with flows: ``active_days``, ``first_stockout_day``,
     ``opening_qty`` (NULL if none) and the period's ``net_qty``."""
-    first = date_lit(p.first_day)
-    steps = balance_steps(flows, p)
+    steps = balance_steps(flows, p, keys)
     self_active = ~F.col("is_opening") & ((F.col("opened") > 0) | (F.col("inflow") > 0))
     stocked_quiet = F.col("closing") > 0
     counted = F.when(self_active, 1).otherwise(0) + F.when(stocked_quiet, F.col("quiet_days")).otherwise(0)
@@ -69,19 +77,20 @@ def pool_availability(flows: DataFrame, p: ReportParams) -> DataFrame:
         F.when(~F.col("is_opening") & ~self_active, F.col("step_day")),
         F.when(~stocked_quiet & (F.col("quiet_days") > 0), F.date_add("step_day", 1)),
     )
-    by_product = steps.groupBy("pool_id", "product_id").agg(
+    by_product = steps.groupBy(*keys).agg(
         F.sum(counted).cast("bigint").alias("active_days"),
         F.min(inactive_day).alias("first_inactive"),
         F.max(F.col("is_opening").cast("int")).alias("has_opening"),
         F.min("step_day").alias("first_step"),
+        F.min("period_first").alias("period_first"),
         F.sum(F.when(F.col("is_opening"), F.col("net_qty"))).cast(SUM_QTY).alias("opening_qty"),
         F.sum(F.when(~F.col("is_opening"), F.col("net"))).cast(SUM_QTY).alias("period_net"),
     )
     # Without an opening row the balance is 0 until the first move day.
+    first = F.col("period_first")
     leading_gap = F.when((F.col("has_opening") == 0) & (F.col("first_step") > first), first)
     return by_product.select(
-        "pool_id",
-        "product_id",
+        *keys,
         "active_days",
         F.least(F.col("first_inactive"), leading_gap).alias("first_stockout_day"),
         "opening_qty",

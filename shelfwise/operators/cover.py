@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ratios import ADU_TYPE, DII_TYPE, average_daily_usage, days_in_inventory
-from shelfwise.operators.availability import product_availability
+from shelfwise.operators.availability import pool_availability, product_availability
+from shelfwise.operators.ledger import period_flows
 from shelfwise.operators.products import label_products
-from shelfwise.operators.sales import pool_sales
+from shelfwise.operators.sales import period_sales, pool_sales
 from shelfwise.operators.stock import pool_stock
 from shelfwise.params import Pools, ReportParams
 from shelfwise.schemas import SUM_QTY
@@ -36,19 +37,17 @@ COVER_COLUMNS = (
 )
 
 
-def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None) -> DataFrame:
-    """ADU and DII per pool and product; ``location_id`` is the pool id."""
-    pools = pools or p.pools()
-    keys = ["pool_id", "product_id"]
-    sales = pool_sales(t, p, pools)
-    stock = pool_stock(t, p, pools).select(*keys, "available_qty")
-    active = product_availability(t, p, pools).select(*keys, "active_days")
+def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: InventoryTables,
+           p: ReportParams) -> DataFrame:
+    """Join the unlabelled stages on ``keys``, attach labels and compute the measures."""
     reported = sales.join(stock, keys, "full").join(active, keys, "left")
     labelled = label_products(reported, t, p, require_template=False)
     sold = F.coalesce(F.col("total_sold"), F.lit(0)).cast(SUM_QTY)
     current = F.coalesce(F.col("available_qty"), F.lit(0)).cast(SUM_QTY)
     days = F.coalesce(F.col("active_days"), F.lit(0)).cast("bigint")
+    extra = [c for c in keys if c not in ("pool_id", "product_id")]
     return labelled.select(
+        *extra,
         F.col("pool_id").cast("bigint").alias("location_id"),
         "product_id",
         "product_name",
@@ -62,6 +61,33 @@ def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None)
     )
 
 
+def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None) -> DataFrame:
+    """ADU and DII per pool and product; ``location_id`` is the pool id."""
+    pools = pools or p.pools()
+    keys = ["pool_id", "product_id"]
+    sales = pool_sales(t, p, pools)
+    stock = pool_stock(t, p, pools).select(*keys, "available_qty")
+    active = product_availability(t, p, pools).select(*keys, "active_days")
+    return _cover(sales, stock, active, keys, t, p)
+
+
+def period_cover(t: InventoryTables, periods) -> DataFrame:
+    """The flagship for several periods of the same length, tagged with ``period_id``.
+
+    The ledger is read once for the flows and once for the sales of all
+    periods together; the snapshot (which has no time) serves every period.
+    """
+    p = periods[0]
+    if any(q.period_days != p.period_days for q in periods):
+        raise ValueError("the periods must have the same number of days")
+    keys = ["period_id", "pool_id", "product_id"]
+    sales = period_sales(t, periods)
+    ids = F.array(*[F.lit(k).cast("int") for k in range(len(periods))])
+    stock = pool_stock(t, p).select(F.explode(ids).alias("period_id"), "pool_id", "product_id", "available_qty")
+    active = pool_availability(period_flows(t, periods), p, keys).select(*keys, "active_days")
+    return _cover(sales, stock, active, keys, t, p)
+
+
 def adu_dii(t: InventoryTables, p: ReportParams) -> DataFrame:
     """The flagship result, ordered by ADU descending (NULL last), then product."""
     return pool_cover(t, p).orderBy(F.desc_nulls_last("adu_value"), "product_id")
@@ -101,16 +127,24 @@ def low_cover_products(t: InventoryTables, p: ReportParams, threshold_days) -> D
 
 
 def adu_trend(t: InventoryTables, p: ReportParams) -> DataFrame:
-    """ADU and DII of the period against the period just before it (same length, same snapshot)."""
+    """ADU and DII of the period against the period just before it (same length, same snapshot).
+
+    Both periods come from one pass over the ledger; each product's two rows
+    are folded into one with conditional aggregates, so no self-join is needed.
+    """
     before = p.replace(end_date=p.end_date - timedelta(days=p.period_days))
-    now_df = pool_cover(t, p).select(
-        "product_id", F.col("adu_value").alias("adu_now"), F.col("dii_value").alias("dii_now")
-    )
-    before_df = pool_cover(t, before).select(
-        "product_id", F.col("adu_value").alias("adu_before"), F.col("dii_value").alias("dii_before")
+    rows = period_cover(t, [p, before])
+
+    def of(period: int, column: str):
+        return F.max(F.when(F.col("period_id") == period, F.col(column)))
+
+    folded = rows.groupBy("product_id").agg(
+        of(0, "adu_value").alias("adu_now"),
+        of(1, "adu_value").alias("adu_before"),
+        of(0, "dii_value").alias("dii_now"),
+        of(1, "dii_value").alias("dii_before"),
     )
-    joined = now_df.join(before_df, "product_id", "full")
-    return joined.select(
+    return folded.select(
         "product_id",
         F.col("adu_now").cast(ADU_TYPE),
         F.col("adu_before").cast(ADU_TYPE),

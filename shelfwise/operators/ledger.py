@@ -97,6 +97,53 @@ def pool_flows(t: InventoryTables, p: ReportParams, pools: Pools | None = None)
     )
 
 
+def period_structs(periods) -> Column:
+    """The periods as an array literal of (period_id, start, end, first_day, last_day)."""
+    return F.array(*[
+        F.struct(
+            F.lit(k).cast("int").alias("period_id"),
+            q.start_lit().alias("start"),
+            q.end_lit().alias("end"),
+            date_lit(q.first_day).alias("first_day"),
+            date_lit(q.last_day).alias("last_day"),
+        )
+        for k, q in enumerate(periods)
+    ])
+
+
+def period_flows(t: InventoryTables, periods, pools: Pools | None = None) -> DataFrame:
+    """:func:`pool_flows` of several periods from one ledger scan.
+
+    Each completed move is tagged with the periods it belongs to (its date is
+    not after their end) before the legs are built, so ``k`` periods read the
+    ledger once instead of ``k`` times; the rows carry ``period_id``,
+    ``first_day`` and ``last_day``. The periods share the pool and product
+    range of the first one.
+    """
+    p = periods[0]
+    pools = pools or p.pools()
+    latest_end = max(q.end_date for q in periods)
+    moves = done_moves(t, p, pools, until=moment_lit(latest_end))
+    tagged = moves.select(
+        "product_id", "location_id", "location_dest_id", "qty_done", "date",
+        F.explode(F.filter(period_structs(periods), lambda q: F.col("date") <= q["end"])).alias("period"),
+    )
+    in_period = F.col("date") >= F.col("period.start")
+    legs = F.when(in_period, period_legs(pools)).otherwise(opening_legs(pools))
+    exploded = tagged.select(
+        F.col("period.period_id").alias("period_id"),
+        F.col("period.first_day").alias("first_day"),
+        F.col("period.last_day").alias("last_day"),
+        "product_id",
+        F.when(in_period, F.to_date("date")).alias("day"),
+        F.inline(legs),
+    )
+    return exploded.groupBy("period_id", "first_day", "last_day", "pool_id", "product_id", "day").agg(
+        F.sum("qty").cast(SUM_QTY).alias("net_qty"),
+        F.sum(F.when(F.col("qty") > 0, F.col("qty")).otherwise(F.lit(0))).cast(SUM_QTY).alias("in_qty"),
+    )
+
+
 def single_pool_flows(t: InventoryTables, p: ReportParams) -> DataFrame:
     """:func:`pool_flows` of the report's one pool, without the pool column."""
     return pool_flows(t, p).drop("pool_id")

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.ledger import DONE
+from shelfwise.operators.ledger import DONE, period_structs
 from shelfwise.operators.products import in_product_range, keep_eligible, label_products
-from shelfwise.params import Pools, ReportParams
+from shelfwise.params import Pools, ReportParams, moment_lit
 from shelfwise.schemas import SUM_QTY
 from shelfwise.sources.files import InventoryTables
 
@@ -53,6 +53,27 @@ def pool_sale_lines(
     return lines.join(sale_pickings(t, p), "picking_id", "left_semi")
 
 
+def period_sales(t: InventoryTables, periods, pools: Pools | None = None) -> DataFrame:
+    """``period_id, pool_id, product_id, total_sold`` for several periods from one scan.
+
+    A sale line counts in every period whose bounds contain its date.
+    """
+    p = periods[0]
+    since = moment_lit(min(q.start_date for q in periods))
+    until = moment_lit(max(q.end_date for q in periods))
+    lines = pool_sale_lines(t, p, pools, since=since, until=until)
+    tagged = lines.select(
+        "pool_id", "product_id", "qty_done",
+        F.explode(F.filter(
+            period_structs(periods),
+            lambda q: (F.col("date") >= q["start"]) & (F.col("date") <= q["end"]),
+        )).alias("period"),
+    )
+    return tagged.groupBy(F.col("period.period_id").alias("period_id"), "pool_id", "product_id").agg(
+        F.sum("qty_done").cast(SUM_QTY).alias("total_sold")
+    )
+
+
 def sale_lines(t: InventoryTables, p: ReportParams) -> DataFrame:
     """The ledger lines that count as sales in the period, one row per line."""
     lines = keep_eligible(pool_sale_lines(t, p), t, p)

@@ -37,6 +37,14 @@ def test_two_ledger_scans(spark, data_dir):
     assert len(ledger_scans) == 2
 
 
+def test_trend_reads_the_ledger_twice(spark, data_dir):
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    df = ops.adu_trend(t, ReportParams(end_date="2024-06-30 12:00:00", period_days=30))
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    scans = [s for s in re.findall(r"Relation \[[^\]]*\] parquet", text) if "qty_done" in s]
+    assert len(scans) == 2
+
+
 def test_filters_reach_the_ledger_scan(spark, data_dir):
     t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
     df = ops.daily_moves(t, ReportParams(end_date="2024-06-30 12:00:00", period_days=90))
