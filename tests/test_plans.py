@@ -77,21 +77,31 @@ def test_backfill_slices_resume_and_replace(spark, tables, scratch):
         assert sorted(got.collect()) == sorted(want)
 
     all_rows = sorted(result.collect())
-    markers = {e: os.path.getmtime(os.path.join(backfill.slice_path(scratch, e), "_SUCCESS")) for e in ends}
+    markers = {e: os.path.getmtime(os.path.join(backfill.slice_path(scratch, e), backfill.COMPLETE_MARKER)) for e in ends}
     again = backfill.adu_dii_backfill(tables, golden.PARAMS, first, last, at, scratch)
     assert sorted(again.collect()) == all_rows
-    assert all(os.path.getmtime(os.path.join(backfill.slice_path(scratch, e), "_SUCCESS")) == m
+    assert all(os.path.getmtime(os.path.join(backfill.slice_path(scratch, e), backfill.COMPLETE_MARKER)) == m
                for e, m in markers.items())
 
     backfill.write_slice(tables, golden.PARAMS, ends[0], scratch)
-    assert os.path.getmtime(os.path.join(backfill.slice_path(scratch, ends[0]), "_SUCCESS")) >= markers[ends[0]]
+    assert os.path.getmtime(os.path.join(backfill.slice_path(scratch, ends[0]), backfill.COMPLETE_MARKER)) >= markers[ends[0]]
     assert sorted(backfill.adu_dii_backfill(tables, golden.PARAMS, first, last, at, scratch).collect()) == all_rows
 
 
+def test_backfill_batches_match_single_slices(spark, tables, scratch):
+    first, last, at = date(2024, 3, 5), date(2024, 3, 10), time(12, 0)
+    batched = backfill.adu_dii_backfill(tables, golden.PARAMS, first, last, at, os.path.join(scratch, "a"),
+                                        batch_size=4)
+    single = backfill.adu_dii_backfill(tables, golden.PARAMS, first, last, at, os.path.join(scratch, "b"),
+                                       batch_size=1)
+    assert sorted(batched.collect()) == sorted(single.collect())
+    assert batched.count() > 0
+
+
 def test_backfill_skips_only_committed_slices(spark, tables, scratch):
     first, last, at = date(2024, 3, 9), date(2024, 3, 10), time(12, 0)
     end = datetime.combine(first, at)
-    # A slice whose job died before committing: files without the marker.
+    # A slice whose job died before committing: a folder without the marker.
     os.makedirs(backfill.slice_path(scratch, end))
     result = backfill.adu_dii_backfill(tables, golden.PARAMS, first, last, at, scratch)
     assert result.where(F.col("end_date") == F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")).count() > 0
