@@ -8,6 +8,8 @@ ledger, the passing ones) so a load can continue on clean data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,23 +72,56 @@ def catalog_validation(t: InventoryTables) -> DataFrame:
     )
 
 
-def _unknown_keys(lines: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
-    """Distinct values of ``key`` in the ledger that ``known`` lacks, flagged.
+# Unknown references are broadcast to the rows that carry them only up to this many
+# keys (a few tens of bytes each in the hash table); a longer list is joined by shuffle.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def _unknown_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """``kind, key``: the distinct non-NULL references of ``rows`` that their table lacks.
 
-    The distinct keys are combined map-side and the result is normally tiny,
-    so adaptive execution broadcasts it and the ledger is not shuffled to
-    look up a large dimension table; when it is not small the join stays a
-    shuffle join and the answer is the same.
+    ``refs`` maps a column of ``rows`` to ``(kind, table)``; columns of one kind
+    share a table (both ends of a move name locations). One scan of ``rows``
+    yields every used key, de-duplicated map-side, so a key held by a large
+    share of the rows moves one partial row per task.
     """
-    used = lines.where(F.col(key).isNotNull()).select(key).distinct()
-    return used.join(known.select(F.col("id").alias(key)), key, "left_anti").withColumn(flag, F.lit(True))
+    pairs = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("key"))
+        for column, (kind, _) in refs.items()
+    ])
+    used = rows.select(F.inline(pairs)).where(F.col("key").isNotNull()).distinct()
+    tables = {kind: table for kind, table in refs.values()}
+    known = reduce(DataFrame.unionByName, [
+        table.select(F.lit(kind).alias("kind"), F.col("id").alias("key")) for kind, table in tables.items()
+    ])
+    return used.join(known, ["kind", "key"], "left_anti")
+
+
+def _flag_unknown(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """``rows`` with a column ``unknown_<column>`` per reference, TRUE where its key is missing.
+
+    The unknown references are stored once under ``spark.checkpoint.dir`` and
+    counted. Normally a handful, they are then broadcast, so the rows are
+    neither shuffled nor scanned again to look them up; past
+    :data:`BROADCAST_KEY_LIMIT` keys the lookups are ordinary joins that
+    adaptive execution may split where one key is hot.
+    """
+    unknown = _unknown_references(rows, refs).checkpoint(eager=True)
+    small = unknown.count() <= BROADCAST_KEY_LIMIT
+    flagged = rows
+    for column, (kind, _) in refs.items():
+        side = unknown.where(F.col("kind") == F.lit(kind)).select(
+            F.col("key").alias(column), F.lit(True).alias(f"unknown_{column}")
+        )
+        flagged = flagged.join(F.broadcast(side) if small else side, column, "left")
+    return flagged
 
 
 def _snapshot_checked(t: InventoryTables) -> DataFrame:
     quants = t.require("quants", "id")
-    checked = quants.join(_unknown_keys(quants, "product_id", t.products, "bad_product"), "product_id", "left")
+    checked = _flag_unknown(quants, {"product_id": ("product", t.products)})
     reason = (
-        F.when(F.col("product_id").isNull() | F.col("bad_product").isNotNull(), F.lit("unknown_product"))
+        F.when(F.col("product_id").isNull() | F.col("unknown_product_id").isNotNull(), F.lit("unknown_product"))
         .when(F.col("quantity") < 0, F.lit("negative_quantity"))
         .when(F.col("reserved_quantity").isNull(), F.lit("missing_reserved"))
         .when(F.col("reserved_quantity") > F.col("quantity"), F.lit("over_reserved"))
@@ -106,20 +141,20 @@ def snapshot_validation(t: InventoryTables) -> DataFrame:
 def _ledger_checked(t: InventoryTables) -> DataFrame:
     lines = t.move_lines
     locations = t.require("locations", "id")
-    checked = (
-        lines.join(_unknown_keys(lines, "product_id", t.products, "bad_product"), "product_id", "left")
-        .join(_unknown_keys(lines, "location_id", locations, "bad_src"), "location_id", "left")
-        .join(_unknown_keys(lines, "location_dest_id", locations, "bad_dest"), "location_dest_id", "left")
-        .join(_unknown_keys(lines, "picking_id", t.pickings, "bad_picking"), "picking_id", "left")
-    )
+    checked = _flag_unknown(lines, {
+        "product_id": ("product", t.products),
+        "location_id": ("location", locations),
+        "location_dest_id": ("location", locations),
+        "picking_id": ("picking", t.pickings),
+    })
     reason = (
-        F.when(F.col("product_id").isNull() | F.col("bad_product").isNotNull(), F.lit("unknown_product"))
+        F.when(F.col("product_id").isNull() | F.col("unknown_product_id").isNotNull(), F.lit("unknown_product"))
         .when(
             F.col("location_id").isNull() | F.col("location_dest_id").isNull()
-            | F.col("bad_src").isNotNull() | F.col("bad_dest").isNotNull(),
+            | F.col("unknown_location_id").isNotNull() | F.col("unknown_location_dest_id").isNotNull(),
             F.lit("unknown_location"),
         )
-        .when(F.col("bad_picking").isNotNull(), F.lit("unknown_picking"))
+        .when(F.col("unknown_picking_id").isNotNull(), F.lit("unknown_picking"))
         .when(F.col("state").isNull(), F.lit("missing_state"))
         .when(F.col("qty_done").isNull(), F.lit("missing_quantity"))
     )

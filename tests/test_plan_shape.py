@@ -57,3 +57,13 @@ def test_filters_reach_the_ledger_scan(spark, data_dir):
 def test_windows_are_partitioned(plan):
     specs = [line for line in plan.splitlines() if line.strip().startswith("Arguments:") and "windowspecdefinition" in line]
     assert specs and all("product_id" in line for line in specs)
+
+
+def test_ledger_check_does_not_shuffle_the_ledger(spark, data_dir):
+    from shelfwise.operators import quality
+
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    text = formatted(quality.ledger_validation(t))
+    assert "Exchange" not in text.replace("BroadcastExchange", "")
+    joins = [line for line in text.splitlines() if line.startswith("(") and "BroadcastHashJoin" in line]
+    assert len(joins) == 4
