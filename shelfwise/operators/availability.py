@@ -98,18 +98,20 @@ def pool_availability(flows: DataFrame, p: ReportParams, keys=POOL_KEYS) -> Data
     )
 
 
-def product_availability(t: InventoryTables, p: ReportParams, pools: Pools | None = None) -> DataFrame:
-    return pool_availability(pool_flows(t, p, pools), p)
+def product_availability(t: InventoryTables, p: ReportParams, pools: Pools | None = None,
+                         flows: DataFrame | None = None) -> DataFrame:
+    """:func:`pool_availability` of the ledger's flows, or of ``flows`` computed beforehand."""
+    return pool_availability(flows if flows is not None else pool_flows(t, p, pools), p)
 
 
-def _single_pool(t: InventoryTables, p: ReportParams) -> DataFrame:
-    return product_availability(t, p).drop("pool_id")
+def _single_pool(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
+    return product_availability(t, p, flows=flows).drop("pool_id")
 
 
-def active_days(t: InventoryTables, p: ReportParams) -> DataFrame:
+def active_days(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
     """Days each eligible product with a template was available; 0 without moves."""
     products = eligible_with_labels(t, p, require_template=True)
-    joined = products.join(_single_pool(t, p).select("product_id", "active_days"), "product_id", "left")
+    joined = products.join(_single_pool(t, p, flows).select("product_id", "active_days"), "product_id", "left")
     return joined.select(
         "product_id",
         "product_name",

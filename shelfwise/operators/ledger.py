@@ -144,9 +144,13 @@ def period_flows(t: InventoryTables, periods, pools: Pools | None = None) -> Dat
     )
 
 
-def single_pool_flows(t: InventoryTables, p: ReportParams) -> DataFrame:
-    """:func:`pool_flows` of the report's one pool, without the pool column."""
-    return pool_flows(t, p).drop("pool_id")
+def single_pool_flows(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
+    """:func:`pool_flows` of the report's one pool, without the pool column.
+
+    ``flows`` is that result computed (and stored) beforehand, so several
+    results of one run share a single ledger scan.
+    """
+    return (flows if flows is not None else pool_flows(t, p)).drop("pool_id")
 
 
 def calendar(spark: SparkSession, p: ReportParams) -> DataFrame:
@@ -167,27 +171,27 @@ def movement_legs(t: InventoryTables, p: ReportParams) -> DataFrame:
     )
 
 
-def daily_moves(t: InventoryTables, p: ReportParams) -> DataFrame:
+def daily_moves(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
     """Net flow and gross inflow per eligible product (with template) and day with moves."""
-    flows = single_pool_flows(t, p).where(F.col("day").isNotNull())
+    flows = single_pool_flows(t, p, flows).where(F.col("day").isNotNull())
     labelled = label_products(flows, t, p, require_template=True)
     return labelled.select(
         "product_id", "product_name", "internal_ref", "day", "net_qty", "in_qty"
     ).orderBy("product_id", "day")
 
 
-def opening_rows(t: InventoryTables, p: ReportParams) -> DataFrame:
+def opening_rows(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
     """``product_id, opening_qty`` for products with a completed pool move before the period."""
     return (
-        single_pool_flows(t, p)
+        single_pool_flows(t, p, flows)
         .where(F.col("day").isNull())
         .select("product_id", F.col("net_qty").alias("opening_qty"))
     )
 
 
-def opening_stock(t: InventoryTables, p: ReportParams) -> DataFrame:
+def opening_stock(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
     """Pool balance rebuilt from all completed moves before the period start."""
-    labelled = label_products(opening_rows(t, p), t, p, require_template=True)
+    labelled = label_products(opening_rows(t, p, flows), t, p, require_template=True)
     return labelled.select("product_id", "product_name", "internal_ref", "opening_qty").orderBy(
         F.desc_nulls_first("opening_qty"), "product_id"
     )

@@ -6,6 +6,11 @@ recorded as ``ERROR: <message>`` with 0 rows and the remaining results still
 run. Only the row counts come back to the driver, through an observation on
 each write. The manifest and a table of the parameters are stored with the
 results.
+
+The ledger is read twice per run, not once per result: the daily pool flows
+and the pool sales, each aggregated to products before anything else, are
+stored under ``_stages`` in the run folder first, and every result that needs
+them reads the stored copy.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfwise import operators as ops
 from shelfwise.functions.names import DEFAULT_LOCALE, display_name
+from shelfwise.operators.sales import pool_sales
 from shelfwise.params import ReportParams, parse_moment
 from shelfwise.sources.files import InventoryTables
 
@@ -44,20 +50,54 @@ RESULT_ORDER = {
     "adu_dii": (("ADU_VALUE", "desc_nulls_last"), ("PRODUCT_ID", "asc")),
 }
 
+# Results built from the ledger's daily pool flows, and from its pool sales.
+USES_FLOWS = ("daily_moves", "opening_stock", "active_days", "adu_dii")
+USES_SALES = ("sales_data", "adu_dii")
+
 FORMATS = ("parquet", "csv", "orc", "json")
 CSV_NULL = "\\N"
 
 
-def report_results(spark: SparkSession, t: InventoryTables, p: ReportParams) -> dict[str, Callable[[], DataFrame]]:
-    """The report's results by name, as builders so a failure stays with its result."""
+def store_shared_stages(t: InventoryTables, p: ReportParams, folder: str,
+                        results: tuple[str, ...] = REPORT_RESULTS) -> dict[str, DataFrame]:
+    """Compute once the ledger stages that several results share, store them under
+    ``folder`` and return them read back, as ``flows`` and ``sales``.
+
+    Each stage is one ledger scan aggregated to pool and product (and day), so
+    it is small next to the ledger; stored, it is neither rescanned by every
+    result nor recomputed when an executor is lost.
+    """
+    spark = t.move_lines.sparkSession
+    stages = {}
+    if any(r in USES_FLOWS for r in results):
+        stages["flows"] = ops.pool_flows(t, p)
+    if any(r in USES_SALES for r in results):
+        stages["sales"] = pool_sales(t, p)
+    stored = {}
+    for name, df in stages.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.schema(df.schema).parquet(path)
+    return stored
+
+
+def report_results(spark: SparkSession, t: InventoryTables, p: ReportParams,
+                   stages: dict[str, DataFrame] | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """The report's results by name, as builders so a failure stays with its result.
+
+    ``stages`` are those of :func:`store_shared_stages`; results whose stage is
+    missing scan the ledger themselves.
+    """
+    flows = (stages or {}).get("flows")
+    sales = (stages or {}).get("sales")
     return {
-        "sales_data": lambda: ops.sales_data(t, p),
+        "sales_data": lambda: ops.sales_data(t, p, sales),
         "stock_data": lambda: ops.stock_data(t, p),
         "calendar": lambda: ops.calendar(spark, p),
-        "daily_moves": lambda: ops.daily_moves(t, p),
-        "opening_stock": lambda: ops.opening_stock(t, p),
-        "active_days": lambda: ops.active_days(t, p),
-        "adu_dii": lambda: ops.adu_dii(t, p),
+        "daily_moves": lambda: ops.daily_moves(t, p, flows),
+        "opening_stock": lambda: ops.opening_stock(t, p, flows),
+        "active_days": lambda: ops.active_days(t, p, flows),
+        "adu_dii": lambda: ops.adu_dii(t, p, flows, sales),
     }
 
 
@@ -147,8 +187,13 @@ def run_report(
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {', '.join(FORMATS)}")
     generated_at = parse_moment(generated_at)
-    builders = report_results(spark, t, p)
     base = out_dir.rstrip("/")
+    try:
+        stages = store_shared_stages(t, p, f"{base}/_stages", results)
+    except Exception:
+        # Every result then scans the ledger itself and records its own error.
+        stages = {}
+    builders = report_results(spark, t, p, stages)
     rows = []
     for name in results:
         try:
