@@ -32,6 +32,8 @@ DONE = "done"
 
 _LEG = "array<struct<pool_id:bigint,qty:decimal(18,4)>>"
 
+_PERIOD = "struct<period_id:int,start:timestamp_ntz,end:timestamp_ntz,first_day:date,last_day:date>"
+
 
 def done_moves(t: InventoryTables, p: ReportParams, pools: Pools,
                since: Column | None = None, until: Column | None = None) -> DataFrame:
@@ -119,29 +121,54 @@ def period_flows(t: InventoryTables, periods, pools: Pools | None = None) -> Dat
     ledger once instead of ``k`` times; the rows carry ``period_id``,
     ``first_day`` and ``last_day``. The periods share the pool and product
     range of the first one.
+
+    Moves before the earliest start are opening stock of every period alike,
+    so they are tagged once and aggregated; only their per-product totals are
+    then copied to each period. Only moves inside the periods' span are copied
+    per period, so the history passes through the scan once whatever ``k``.
     """
     p = periods[0]
     pools = pools or p.pools()
     latest_end = max(q.end_date for q in periods)
+    shared = F.col("date") < moment_lit(min(q.start_date for q in periods))
+    all_periods = period_structs(periods)
     moves = done_moves(t, p, pools, until=moment_lit(latest_end))
+    own = F.filter(all_periods, lambda q: F.col("date") <= q["end"])
     tagged = moves.select(
         "product_id", "location_id", "location_dest_id", "qty_done", "date",
-        F.explode(F.filter(period_structs(periods), lambda q: F.col("date") <= q["end"])).alias("period"),
+        F.explode(F.when(shared, F.array(F.lit(None).cast(_PERIOD)))
+                  .otherwise(own)).alias("period"),
     )
     in_period = F.col("date") >= F.col("period.start")
     legs = F.when(in_period, period_legs(pools)).otherwise(opening_legs(pools))
     exploded = tagged.select(
         F.col("period.period_id").alias("period_id"),
-        F.col("period.first_day").alias("first_day"),
-        F.col("period.last_day").alias("last_day"),
         "product_id",
         F.when(in_period, F.to_date("date")).alias("day"),
         F.inline(legs),
     )
-    return exploded.groupBy("period_id", "first_day", "last_day", "pool_id", "product_id", "day").agg(
+    keys = ["period_id", "pool_id", "product_id", "day"]
+    sums = exploded.groupBy(*keys).agg(
         F.sum("qty").cast(SUM_QTY).alias("net_qty"),
         F.sum(F.when(F.col("qty") > 0, F.col("qty")).otherwise(F.lit(0))).cast(SUM_QTY).alias("in_qty"),
     )
+    # The shared opening totals (period_id NULL) go to every period and are added to its own.
+    spread = sums.select(
+        F.explode(F.when(F.col("period_id").isNull(), F.array(*[F.lit(k).cast("int") for k in range(len(periods))]))
+                  .otherwise(F.array(F.col("period_id")))).alias("period_id"),
+        "pool_id", "product_id", "day", "net_qty", "in_qty",
+    )
+    combined = spread.groupBy(*keys).agg(
+        F.sum("net_qty").cast(SUM_QTY).alias("net_qty"),
+        F.sum("in_qty").cast(SUM_QTY).alias("in_qty"),
+    )
+    bounds = F.element_at(all_periods, F.col("period_id") + 1)
+    return combined.select(
+        "period_id",
+        bounds["first_day"].alias("first_day"),
+        bounds["last_day"].alias("last_day"),
+        "pool_id", "product_id", "day", "net_qty", "in_qty",
+    )
 
 
 def single_pool_flows(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:

@@ -80,3 +80,25 @@ def test_pools_reject_overlap():
 
     with pytest.raises(ValueError):
         Pools(((1, (5, 6)), (2, (6,))))
+
+
+def test_period_flows_equal_one_period_at_a_time(spark, data_dir):
+    from datetime import datetime
+
+    from shelfwise.operators.ledger import period_flows, pool_flows
+
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    base = ReportParams(end_date="2024-06-30 12:00:00", period_days=10)
+    # Overlapping, adjacent and disjoint periods, one ending at midnight.
+    ends = [base.end_date, base.end_date - timedelta(days=1), base.end_date - timedelta(days=4),
+            base.end_date - timedelta(days=25), datetime(2024, 6, 20, 0, 0)]
+    periods = [base.replace(end_date=e) for e in ends]
+    together = period_flows(t, periods)
+    cols = ["pool_id", "product_id", "day", "net_qty", "in_qty"]
+    for k, q in enumerate(periods):
+        mine = together.where(F.col("period_id") == k)
+        assert {(r.first_day, r.last_day) for r in mine.select("first_day", "last_day").distinct().collect()} == {
+            (q.first_day, q.last_day)}
+        alone = pool_flows(t, q).select(*cols)
+        assert mine.select(*cols).exceptAll(alone).count() == 0, k
+        assert alone.exceptAll(mine.select(*cols)).count() == 0, k
