@@ -8,6 +8,8 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from shelfwise.operators import quality
 from shelfwise.schemas import MOVE_LINE, PRODUCT, QUANT
 from tests import golden
@@ -51,7 +53,15 @@ def test_catalog_validation(spark):
                    6: "shared_code", 7: "shared_code", 8: "missing_template"}
 
 
-def test_snapshot_validation(spark, scratch):
+@pytest.fixture(params=["broadcast", "shuffle"])
+def key_lookup(request, monkeypatch):
+    """Run a check with the unknown keys broadcast, and again joined by shuffle."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(quality, "BROADCAST_KEY_LIMIT", -1)
+    return request.param
+
+
+def test_snapshot_validation(spark, scratch, key_lookup):
     quants = [
         (1, 1, 5, Decimal("3"), Decimal("1")),      # passes
         (2, 777, 5, Decimal("3"), Decimal("1")),    # unknown product
@@ -67,7 +77,7 @@ def test_snapshot_validation(spark, scratch):
     assert dict(stored.collect()) == want
 
 
-def test_ledger_validation(spark, scratch):
+def test_ledger_validation(spark, scratch, key_lookup):
     base = golden.build_tables(spark)
     rows = golden.move_line_rows()[:3] + [
         (101, 777, 1, 5, 8, "done", datetime(2024, 3, 5), Decimal("1"), None),   # unknown product
@@ -90,3 +100,20 @@ def test_ledger_validation(spark, scratch):
 def test_schemas_are_declared():
     assert [f.name for f in PRODUCT.fields][:2] == ["id", "product_tmpl_id"]
     assert QUANT["quantity"].dataType.scale == 4
+
+
+def test_ledger_validation_without_broadcast_agrees(spark, data_dir, monkeypatch):
+    from shelfwise.sources import read_tables
+
+    t = read_tables(spark, os.path.join(data_dir, "odd"))
+    hinted = quality.ledger_validation(t)
+    assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
+    broadcast = sorted(hinted.collect())
+    snapshot_broadcast = sorted(quality.snapshot_validation(t).collect())
+    # Past the bound the unknown keys are joined by shuffle instead of broadcast.
+    monkeypatch.setattr(quality, "BROADCAST_KEY_LIMIT", -1)
+    shuffled = quality.ledger_validation(t)
+    assert "strategy=broadcast" not in shuffled._jdf.queryExecution().analyzed().toString()
+    assert sorted(shuffled.collect()) == broadcast
+    assert sorted(quality.snapshot_validation(t).collect()) == snapshot_broadcast
+    assert broadcast, "the odd tables carry lines that fail a check"
