@@ -7,9 +7,9 @@ balance computed once from F 00:00 to the end of G.
 
 A merge of the window a..b:
 
-1. recomputes the daily flows of the stored span from the ledger (one scan of
-   the period lines and one of the history before F for the opening) and
-   compares them with the stored days; the earliest day that differs, because
+1. computes the daily flows from F to the new end in one ledger scan, stored
+   under ``spark.checkpoint.dir`` so the check and the restatement share it,
+   and compares them with the stored days; the earliest day that differs, because
    a line arrived late and dated in an already stored day, is the restatement
    point r. A window that starts after the stored end also fills the gap;
 2. restates every day from min(r, a) to max(b, stored end): the running
@@ -40,9 +40,13 @@ from shelfwise.sources.files import InventoryTables
 BALANCE_COLUMNS = ("product_id", "day", "daily_net_qty", "daily_in_qty", "running_qty")
 
 
-def _flows(t: InventoryTables, p: ReportParams) -> tuple[DataFrame, DataFrame]:
-    """(openings of every eligible product, sparse daily flows) for a whole-day period."""
-    flows = pool_flows(t, p).drop("pool_id")
+def _flows(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(openings of every eligible product, sparse daily flows) for a whole-day period.
+
+    ``flows`` is :func:`pool_flows` of ``p`` without the pool column, when
+    already computed.
+    """
+    flows = flows if flows is not None else pool_flows(t, p).drop("pool_id")
     eligible = _eligible(t, p).select("product_id")
     openings = eligible.join(
         flows.where(F.col("day").isNull()).select("product_id", F.col("net_qty").alias("opening_qty")),
@@ -75,11 +79,13 @@ def _nonzero(df: DataFrame, net: str, inflow: str) -> DataFrame:
     )
 
 
-def _first_difference(t: InventoryTables, base: ReportParams, stored: DataFrame,
+def _first_difference(openings: DataFrame, flows: DataFrame, stored: DataFrame,
                       first: date, stored_last: date):
-    """The earliest stored day whose figures the ledger now contradicts, or None."""
-    check = ReportParams.for_days(first, stored_last, **_pool_args(base))
-    openings, flows = _flows(t, check)
+    """The earliest stored day whose figures the ledger now contradicts, or None.
+
+    ``openings`` and ``flows`` are :func:`_flows` of a period starting on ``first``.
+    """
+    flows = flows.where(F.col("day") <= date_lit(stored_last))
     stored_span = stored.where(F.col("day") <= date_lit(stored_last))
     now = _nonzero(flows, "net_qty", "in_qty")
     then = _nonzero(stored_span, "daily_net_qty", "daily_in_qty")
@@ -143,16 +149,21 @@ def merge_balance_history(t: InventoryTables, base: ReportParams, table_path: st
         _write_days(restated, table_path)
         return read_balance_history(spark, table_path)
 
-    changed = _first_difference(t, base, stored, first, stored_last)
+    # One ledger scan, stored, serves both the check for restated days and the restatement:
+    # the flows from the first stored day to the new end cover the stored span.
+    whole = ReportParams.for_days(first, end, **pool)
+    stored_flows = pool_flows(t, whole).drop("pool_id").checkpoint(eager=True)
+    all_openings, all_flows = _flows(t, whole, stored_flows)
+    changed = _first_difference(all_openings, all_flows, stored, first, stored_last)
     start = min(a, stored_last + timedelta(days=1))
     if changed is not None:
         start = min(start, changed)
 
     window = ReportParams.for_days(start, end, **pool)
     if start == first:
-        openings, flows = _flows(t, ReportParams.for_days(first, end, **pool))
+        openings, flows = all_openings, all_flows
     else:
-        _, flows = _flows(t, ReportParams.for_days(first, end, **pool))
+        flows = all_flows
         eligible = _eligible(t, window).select("product_id")
         before = stored.where(F.col("day") == date_lit(start - timedelta(days=1))).select(
             "product_id", F.col("running_qty").alias("opening_qty")
