@@ -24,8 +24,8 @@ class JdbcConnection:
 
     host: str = "localhost"
     port: int = 5432
-    database: str = "odoo"
-    user: str = "odoo"
+    database: str = "erp"
+    user: str = "report"
     password: str = ""
     url: str | None = None
     driver: str | None = None
