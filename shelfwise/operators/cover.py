@@ -62,17 +62,18 @@ def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: Inven
 
 
 def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None,
-               flows: DataFrame | None = None, sales: DataFrame | None = None) -> DataFrame:
+               flows: DataFrame | None = None, sales: DataFrame | None = None,
+               stock: DataFrame | None = None) -> DataFrame:
     """ADU and DII per pool and product; ``location_id`` is the pool id.
 
-    ``flows`` and ``sales`` are the ledger stages (:func:`pool_flows`,
-    :func:`pool_sales`) of the same pools computed beforehand; without them
-    the ledger is scanned here.
+    ``flows``, ``sales`` and ``stock`` are the stages (:func:`pool_flows`,
+    :func:`pool_sales`, :func:`pool_stock`) of the same pools computed
+    beforehand; without them the ledger and the snapshot are read here.
     """
     pools = pools or p.pools()
     keys = ["pool_id", "product_id"]
     sales = sales if sales is not None else pool_sales(t, p, pools)
-    stock = pool_stock(t, p, pools).select(*keys, "available_qty")
+    stock = (stock if stock is not None else pool_stock(t, p, pools)).select(*keys, "available_qty")
     active = product_availability(t, p, pools, flows).select(*keys, "active_days")
     return _cover(sales, stock, active, keys, t, p)
 
@@ -95,9 +96,9 @@ def period_cover(t: InventoryTables, periods) -> DataFrame:
 
 
 def adu_dii(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None,
-            sales: DataFrame | None = None) -> DataFrame:
+            sales: DataFrame | None = None, stock: DataFrame | None = None) -> DataFrame:
     """The flagship result, ordered by ADU descending (NULL last), then product."""
-    return pool_cover(t, p, flows=flows, sales=sales).orderBy(F.desc_nulls_last("adu_value"), "product_id")
+    return pool_cover(t, p, flows=flows, sales=sales, stock=stock).orderBy(F.desc_nulls_last("adu_value"), "product_id")
 
 
 def adu_dii_by_location(t: InventoryTables, p: ReportParams, location_ids) -> DataFrame:

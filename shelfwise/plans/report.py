@@ -7,10 +7,10 @@ run. Only the row counts come back to the driver, through an observation on
 each write. The manifest and a table of the parameters are stored with the
 results.
 
-The ledger is read twice per run, not once per result: the daily pool flows
-and the pool sales, each aggregated to products before anything else, are
-stored under ``_stages`` in the run folder first, and every result that needs
-them reads the stored copy.
+The ledger is read twice per run, not once per result, and the snapshot once:
+the daily pool flows, the pool sales and the pool stock, each aggregated to
+products before anything else, are stored under ``_stages`` in the run folder
+first, and every result that needs them reads the stored copy.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from shelfwise import operators as ops
 from shelfwise.functions.names import DEFAULT_LOCALE, display_name
 from shelfwise.operators.sales import pool_sales
+from shelfwise.operators.stock import pool_stock
 from shelfwise.params import ReportParams, parse_moment
 from shelfwise.sources.files import InventoryTables
 
@@ -53,6 +54,7 @@ RESULT_ORDER = {
 # Results built from the ledger's daily pool flows, and from its pool sales.
 USES_FLOWS = ("daily_moves", "opening_stock", "active_days", "adu_dii")
 USES_SALES = ("sales_data", "adu_dii")
+USES_STOCK = ("stock_data", "adu_dii")
 
 FORMATS = ("parquet", "csv", "orc", "json")
 CSV_NULL = "\\N"
@@ -60,12 +62,12 @@ CSV_NULL = "\\N"
 
 def store_shared_stages(t: InventoryTables, p: ReportParams, folder: str,
                         results: tuple[str, ...] = REPORT_RESULTS) -> dict[str, DataFrame]:
-    """Compute once the ledger stages that several results share, store them under
-    ``folder`` and return them read back, as ``flows`` and ``sales``.
+    """Compute once the stages that several results share, store them under
+    ``folder`` and return them read back, as ``flows``, ``sales`` and ``stock``.
 
-    Each stage is one ledger scan aggregated to pool and product (and day), so
-    it is small next to the ledger; stored, it is neither rescanned by every
-    result nor recomputed when an executor is lost.
+    Each stage is one scan of the ledger (or the snapshot) aggregated to pool
+    and product (and day), so it is small next to its input; stored, it is
+    neither rescanned by every result nor recomputed when an executor is lost.
     """
     spark = t.move_lines.sparkSession
     stages = {}
@@ -73,6 +75,8 @@ def store_shared_stages(t: InventoryTables, p: ReportParams, folder: str,
         stages["flows"] = ops.pool_flows(t, p)
     if any(r in USES_SALES for r in results):
         stages["sales"] = pool_sales(t, p)
+    if any(r in USES_STOCK for r in results):
+        stages["stock"] = pool_stock(t, p)
     stored = {}
     for name, df in stages.items():
         path = f"{folder.rstrip('/')}/{name}"
@@ -90,14 +94,15 @@ def report_results(spark: SparkSession, t: InventoryTables, p: ReportParams,
     """
     flows = (stages or {}).get("flows")
     sales = (stages or {}).get("sales")
+    stock = (stages or {}).get("stock")
     return {
         "sales_data": lambda: ops.sales_data(t, p, sales),
-        "stock_data": lambda: ops.stock_data(t, p),
+        "stock_data": lambda: ops.stock_data(t, p, stock),
         "calendar": lambda: ops.calendar(spark, p),
         "daily_moves": lambda: ops.daily_moves(t, p, flows),
         "opening_stock": lambda: ops.opening_stock(t, p, flows),
         "active_days": lambda: ops.active_days(t, p, flows),
-        "adu_dii": lambda: ops.adu_dii(t, p, flows, sales),
+        "adu_dii": lambda: ops.adu_dii(t, p, flows, sales, stock),
     }
 
 

@@ -55,16 +55,16 @@ def test_report_results_from_stored_stages_match_direct_ones(spark, data_dir, sc
     t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
     p = ReportParams(end_date="2024-06-30 12:00:00", period_days=30)
     stages = store_shared_stages(t, p, os.path.join(scratch, "_stages"))
-    assert sorted(stages) == ["flows", "sales"]
+    assert sorted(stages) == ["flows", "sales", "stock"]
     staged = report_results(spark, t, p, stages)
     direct = report_results(spark, t, p)
     for name in REPORT_RESULTS:
         got, want = staged[name](), direct[name]()
         assert got.columns == want.columns, name
         assert got.collect() == want.collect(), name
-    # Built from the stored stages, the flagship no longer reads the ledger.
+    # Built from the stored stages, the flagship reads neither the ledger nor the snapshot.
     plan = staged["adu_dii"]()._jdf.queryExecution().optimizedPlan().toString()
-    assert "qty_done" not in plan
+    assert "qty_done" not in plan and "reserved_quantity" not in plan
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
