@@ -84,3 +84,28 @@ def test_partitioning_does_not_change_results(spark):
     one = sorted(ops.adu_dii(t, golden.PARAMS).collect())
     spread = dataclasses.replace(t, move_lines=t.move_lines.repartition(7), quants=t.quants.repartition(3))
     assert sorted(ops.adu_dii(spread, golden.PARAMS).collect()) == one
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lines=st.lists(line, min_size=0, max_size=25),
+    days=st.integers(1, 5),
+    shifts=st.lists(st.integers(0, 8 * 24), min_size=1, max_size=4),
+)
+def test_several_periods_equal_one_at_a_time(spark, lines, days, shifts):
+    from shelfwise.operators.ledger import period_flows, pool_flows
+    from shelfwise.operators.sales import period_sales, pool_sales
+
+    t = _tables(spark, lines)
+    # Periods ending a whole number of hours before END, so moves fall on their bounds.
+    periods = [ReportParams(end_date=END - timedelta(hours=h), period_days=days) for h in shifts]
+    flows = period_flows(t, periods).collect()
+    sales = period_sales(t, periods).collect()
+    cols = ("pool_id", "product_id", "day", "net_qty", "in_qty")
+    for k, q in enumerate(periods):
+        mine = sorted((tuple(r[c] for c in cols) for r in flows if r.period_id == k), key=repr)
+        alone = sorted((tuple(r[c] for c in cols) for r in pool_flows(t, q).collect()), key=repr)
+        assert mine == alone
+        assert all((r.first_day, r.last_day) == (q.first_day, q.last_day) for r in flows if r.period_id == k)
+        sold = sorted((r.pool_id, r.product_id, r.total_sold) for r in sales if r.period_id == k)
+        assert sold == sorted(tuple(r) for r in pool_sales(t, q).collect())
