@@ -188,7 +188,10 @@ def expand_daily(openings: DataFrame, flows: DataFrame, p: ReportParams) -> Data
             )
         ).alias("moves"),
     )
-    joined = openings.join(per_product, "product_id", "left")
+    # A shuffle join on product_id, never a broadcast: its output is then partitioned by
+    # product, so the dense grid made from it needs no further shuffle for the running sum;
+    # only the sparse per-product rows move, not period_days rows per product.
+    joined = openings.join(per_product.hint("merge"), "product_id", "left")
     grid = joined.select(
         "product_id",
         F.coalesce(F.col("opening_qty"), _zero()).alias("opening_qty"),

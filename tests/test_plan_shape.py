@@ -67,3 +67,12 @@ def test_ledger_check_does_not_shuffle_the_ledger(spark, data_dir):
     assert "Exchange" not in text.replace("BroadcastExchange", "")
     joins = [line for line in text.splitlines() if line.startswith("(") and "BroadcastHashJoin" in line]
     assert len(joins) == 4
+
+
+def test_daily_grid_is_not_shuffled(spark, data_dir):
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    df = ops.daily_balance(t, ReportParams(end_date="2024-06-30 12:00:00", period_days=90))
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    grid = next(i for i, line in enumerate(lines) if i > window and "Generate explode" in line)
+    assert not any("Exchange" in line for line in lines[window:grid])
