@@ -41,6 +41,18 @@ def test_report_run_records_a_failure_and_goes_on(spark, tables, scratch):
     assert failed.row_count == 0 and failed.status.startswith("ERROR: ")
 
 
+def test_report_run_goes_on_when_the_shared_stages_fail(spark, tables, scratch, monkeypatch):
+    from shelfwise.plans import report
+
+    def fail(*args, **kwargs):
+        raise OSError("stage folder not writable")
+
+    monkeypatch.setattr(report, "store_shared_stages", fail)
+    manifest = run_report(spark, tables, golden.PARAMS, scratch, "2024-03-10 13:00:00").collect()
+    assert all(r.status == "OK" for r in manifest)
+    assert {r.name: r.row_count for r in manifest}["adu_dii"] == 11
+
+
 def test_report_run_validates_parameters_first(spark, tables, scratch):
     with pytest.raises(ValueError):
         run_report(spark, tables, {"end_date": "2024-03-10 12:00:00", "period_days": 0}, scratch, "2024-03-10")
