@@ -19,6 +19,12 @@ into a stored table:
 
 State grows with the number of keys (products, or product days), never with
 the number of lines.
+
+The picking and product tables joined to the stream are static: their files
+are listed when the job starts. The default trigger (available-now) processes
+what has landed and stops, so each scheduled run sees the tables as they are
+then; a query left running on a processing-time trigger keeps the listing of
+its start, and headers or products added later count only after a restart.
 """
 
 from __future__ import annotations
