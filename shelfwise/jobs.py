@@ -190,7 +190,11 @@ def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """Ledger against snapshot; by default at the latest move, which the snapshot follows."""
     t = read_tables(spark, path)
     p = job_params(spark, t)
-    return ops.stock_reconciliation(t, p, setting(spark, "moment", latest_move(t)))
+    moment = setting(spark, "moment")
+    if moment is None:
+        # Without a set end time the period already ends at the latest move.
+        moment = latest_move(t) if setting(spark, "end_date") else p.end_date
+    return ops.stock_reconciliation(t, p, moment)
 
 
 def backdated_moves(spark: SparkSession, path: str) -> DataFrame:
