@@ -108,9 +108,10 @@ def _single_pool(t: InventoryTables, p: ReportParams, flows: DataFrame | None =
     return product_availability(t, p, flows=flows).drop("pool_id")
 
 
-def active_days(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
+def active_days(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None,
+                labels: DataFrame | None = None) -> DataFrame:
     """Days each eligible product with a template was available; 0 without moves."""
-    products = eligible_with_labels(t, p, require_template=True)
+    products = eligible_with_labels(t, p, require_template=True, labels=labels)
     joined = products.join(_single_pool(t, p, flows).select("product_id", "active_days"), "product_id", "left")
     return joined.select(
         "product_id",

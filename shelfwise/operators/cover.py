@@ -38,10 +38,10 @@ COVER_COLUMNS = (
 
 
 def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: InventoryTables,
-           p: ReportParams) -> DataFrame:
+           p: ReportParams, labels: DataFrame | None = None) -> DataFrame:
     """Join the unlabelled stages on ``keys``, attach labels and compute the measures."""
     reported = sales.join(stock, keys, "full").join(active, keys, "left")
-    labelled = label_products(reported, t, p, require_template=False)
+    labelled = label_products(reported, t, p, require_template=False, labels=labels)
     sold = F.coalesce(F.col("total_sold"), F.lit(0)).cast(SUM_QTY)
     current = F.coalesce(F.col("available_qty"), F.lit(0)).cast(SUM_QTY)
     days = F.coalesce(F.col("active_days"), F.lit(0)).cast("bigint")
@@ -63,19 +63,20 @@ def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: Inven
 
 def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None,
                flows: DataFrame | None = None, sales: DataFrame | None = None,
-               stock: DataFrame | None = None) -> DataFrame:
+               stock: DataFrame | None = None, labels: DataFrame | None = None) -> DataFrame:
     """ADU and DII per pool and product; ``location_id`` is the pool id.
 
-    ``flows``, ``sales`` and ``stock`` are the stages (:func:`pool_flows`,
-    :func:`pool_sales`, :func:`pool_stock`) of the same pools computed
-    beforehand; without them the ledger and the snapshot are read here.
+    ``flows``, ``sales``, ``stock`` and ``labels`` are the stages
+    (:func:`pool_flows`, :func:`pool_sales`, :func:`pool_stock`,
+    :func:`label_stage`) of the same pools computed beforehand; without them
+    the ledger, the snapshot and the catalogue are read here.
     """
     pools = pools or p.pools()
     keys = ["pool_id", "product_id"]
     sales = sales if sales is not None else pool_sales(t, p, pools)
     stock = (stock if stock is not None else pool_stock(t, p, pools)).select(*keys, "available_qty")
     active = product_availability(t, p, pools, flows).select(*keys, "active_days")
-    return _cover(sales, stock, active, keys, t, p)
+    return _cover(sales, stock, active, keys, t, p, labels)
 
 
 def period_cover(t: InventoryTables, periods) -> DataFrame:
@@ -96,9 +97,10 @@ def period_cover(t: InventoryTables, periods) -> DataFrame:
 
 
 def adu_dii(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None,
-            sales: DataFrame | None = None, stock: DataFrame | None = None) -> DataFrame:
+            sales: DataFrame | None = None, stock: DataFrame | None = None,
+            labels: DataFrame | None = None) -> DataFrame:
     """The flagship result, ordered by ADU descending (NULL last), then product."""
-    return pool_cover(t, p, flows=flows, sales=sales, stock=stock).orderBy(F.desc_nulls_last("adu_value"), "product_id")
+    return pool_cover(t, p, flows=flows, sales=sales, stock=stock, labels=labels).orderBy(F.desc_nulls_last("adu_value"), "product_id")
 
 
 def adu_dii_by_location(t: InventoryTables, p: ReportParams, location_ids) -> DataFrame:

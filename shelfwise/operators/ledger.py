@@ -198,10 +198,11 @@ def movement_legs(t: InventoryTables, p: ReportParams) -> DataFrame:
     )
 
 
-def daily_moves(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
+def daily_moves(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None,
+                labels: DataFrame | None = None) -> DataFrame:
     """Net flow and gross inflow per eligible product (with template) and day with moves."""
     flows = single_pool_flows(t, p, flows).where(F.col("day").isNotNull())
-    labelled = label_products(flows, t, p, require_template=True)
+    labelled = label_products(flows, t, p, require_template=True, labels=labels)
     return labelled.select(
         "product_id", "product_name", "internal_ref", "day", "net_qty", "in_qty"
     ).orderBy("product_id", "day")
@@ -216,9 +217,10 @@ def opening_rows(t: InventoryTables, p: ReportParams, flows: DataFrame | None =
     )
 
 
-def opening_stock(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> DataFrame:
+def opening_stock(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None,
+                  labels: DataFrame | None = None) -> DataFrame:
     """Pool balance rebuilt from all completed moves before the period start."""
-    labelled = label_products(opening_rows(t, p, flows), t, p, require_template=True)
+    labelled = label_products(opening_rows(t, p, flows), t, p, require_template=True, labels=labels)
     return labelled.select("product_id", "product_name", "internal_ref", "opening_qty").orderBy(
         F.desc_nulls_first("opening_qty"), "product_id"
     )

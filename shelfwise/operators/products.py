@@ -70,14 +70,37 @@ def product_labels(t: InventoryTables, locale: str = DEFAULT_LOCALE) -> DataFram
     )
 
 
+def label_stage(t: InventoryTables, p: ReportParams, locale: str = DEFAULT_LOCALE) -> DataFrame:
+    """Every eligible product with ``internal_ref``, ``product_name`` and ``has_template``.
+
+    Computed once, it can stand in for the catalogue in :func:`label_products`
+    and :func:`eligible_with_labels`, so several results of one run read the
+    products and parse the template names once.
+    """
+    names = template_display_names(t, locale)
+    return _eligible(t, p).join(names, F.col("product_tmpl_id") == names["template_id"], "left").select(
+        "product_id", "internal_ref", F.col("display_name").alias("product_name"),
+        F.col("template_id").isNotNull().alias("has_template"),
+    )
+
+
+def _from_stage(labels: DataFrame, require_template: bool) -> DataFrame:
+    kept = labels.where(F.col("has_template")) if require_template else labels
+    return kept.select("product_id", "product_name", "internal_ref")
+
+
 def eligible_with_labels(
-    t: InventoryTables, p: ReportParams, require_template: bool, locale: str = DEFAULT_LOCALE
+    t: InventoryTables, p: ReportParams, require_template: bool, locale: str = DEFAULT_LOCALE,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Eligible products with ``product_name`` and ``internal_ref``.
 
     With ``require_template`` a product whose template is missing is dropped;
-    otherwise it stays with a NULL name.
+    otherwise it stays with a NULL name. ``labels`` is :func:`label_stage`
+    computed beforehand.
     """
+    if labels is not None:
+        return _from_stage(labels, require_template)
     names = template_display_names(t, locale)
     how = "inner" if require_template else "left"
     return (
@@ -89,7 +112,7 @@ def eligible_with_labels(
 
 def label_products(
     df: DataFrame, t: InventoryTables, p: ReportParams, require_template: bool,
-    locale: str = DEFAULT_LOCALE,
+    locale: str = DEFAULT_LOCALE, labels: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the eligible products of a product-level ``df`` and attach labels.
 
@@ -97,7 +120,11 @@ def label_products(
     product and day), so this join is balanced even when one product carries
     a large share of the ledger. Eligibility is applied first, then the
     template lookup, so only the result's products reach the template join.
+    ``labels`` is :func:`label_stage` computed beforehand, joined instead.
     """
+    if labels is not None:
+        joined = df.join(_from_stage(labels, require_template), "product_id", "inner")
+        return joined.select(*[F.col(c) for c in df.columns], "internal_ref", "product_name")
     products = _eligible(t, p)
     names = template_display_names(t, locale)
     how = "inner" if require_template else "left"

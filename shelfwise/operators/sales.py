@@ -87,13 +87,15 @@ def pool_sales(t: InventoryTables, p: ReportParams, pools: Pools | None = None)
     )
 
 
-def sales_data(t: InventoryTables, p: ReportParams, sales: DataFrame | None = None) -> DataFrame:
+def sales_data(t: InventoryTables, p: ReportParams, sales: DataFrame | None = None,
+               labels: DataFrame | None = None) -> DataFrame:
     """Gross quantity each eligible product with a template sold in the period.
 
-    ``sales`` is :func:`pool_sales` computed (and stored) beforehand.
+    ``sales`` is :func:`pool_sales` and ``labels`` the product label stage,
+    computed (and stored) beforehand.
     """
     sales = (sales if sales is not None else pool_sales(t, p)).drop("pool_id")
-    labelled = label_products(sales, t, p, require_template=True)
+    labelled = label_products(sales, t, p, require_template=True, labels=labels)
     return labelled.select("product_id", "product_name", "internal_ref", "total_sold").orderBy(
         F.desc_nulls_first("total_sold"), "product_id"
     )

@@ -33,13 +33,15 @@ def pool_stock(t: InventoryTables, p: ReportParams, pools: Pools | None = None)
     return _stock_sums(quants, "pool_id", "product_id")
 
 
-def stock_data(t: InventoryTables, p: ReportParams, stock: DataFrame | None = None) -> DataFrame:
+def stock_data(t: InventoryTables, p: ReportParams, stock: DataFrame | None = None,
+               labels: DataFrame | None = None) -> DataFrame:
     """Current stock per eligible product with a template, pooled over the pool locations.
 
-    ``stock`` is :func:`pool_stock` computed (and stored) beforehand.
+    ``stock`` is :func:`pool_stock` and ``labels`` the product label stage,
+    computed (and stored) beforehand.
     """
     stock = (stock if stock is not None else pool_stock(t, p)).drop("pool_id")
-    labelled = label_products(stock, t, p, require_template=True)
+    labelled = label_products(stock, t, p, require_template=True, labels=labels)
     return labelled.select(
         "product_id", "product_name", "internal_ref", "on_hand_qty", "reserved_qty", "available_qty"
     ).orderBy(F.desc_nulls_first("on_hand_qty"), "product_id")

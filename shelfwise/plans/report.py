@@ -7,10 +7,11 @@ run. Only the row counts come back to the driver, through an observation on
 each write. The manifest and a table of the parameters are stored with the
 results.
 
-The ledger is read twice per run, not once per result, and the snapshot once:
-the daily pool flows, the pool sales and the pool stock, each aggregated to
-products before anything else, are stored under ``_stages`` in the run folder
-first, and every result that needs them reads the stored copy.
+The ledger is read twice per run, not once per result, and the snapshot and
+the catalogue once: the daily pool flows, the pool sales and the pool stock,
+each aggregated to products before anything else, and the labels of the
+eligible products are stored under ``_stages`` in the run folder first, and
+every result that needs them reads the stored copy.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfwise import operators as ops
 from shelfwise.functions.names import DEFAULT_LOCALE, display_name
+from shelfwise.operators.products import label_stage
 from shelfwise.operators.sales import pool_sales
 from shelfwise.operators.stock import pool_stock
 from shelfwise.params import ReportParams, parse_moment
@@ -55,19 +57,23 @@ RESULT_ORDER = {
 USES_FLOWS = ("daily_moves", "opening_stock", "active_days", "adu_dii")
 USES_SALES = ("sales_data", "adu_dii")
 USES_STOCK = ("stock_data", "adu_dii")
+USES_LABELS = ("sales_data", "stock_data", "daily_moves", "opening_stock", "active_days", "adu_dii")
 
 FORMATS = ("parquet", "csv", "orc", "json")
 CSV_NULL = "\\N"
 
 
 def store_shared_stages(t: InventoryTables, p: ReportParams, folder: str,
-                        results: tuple[str, ...] = REPORT_RESULTS) -> dict[str, DataFrame]:
+                        results: tuple[str, ...] = REPORT_RESULTS,
+                        locale: str = DEFAULT_LOCALE) -> dict[str, DataFrame]:
     """Compute once the stages that several results share, store them under
-    ``folder`` and return them read back, as ``flows``, ``sales`` and ``stock``.
+    ``folder`` and return them read back, as ``flows``, ``sales``, ``stock`` and
+    ``labels``.
 
     Each stage is one scan of the ledger (or the snapshot) aggregated to pool
-    and product (and day), so it is small next to its input; stored, it is
-    neither rescanned by every result nor recomputed when an executor is lost.
+    and product (and day), or the eligible products with their labels, so it
+    is small next to its input; stored, it is neither rescanned by every
+    result nor recomputed when an executor is lost.
     """
     spark = t.move_lines.sparkSession
     stages = {}
@@ -77,6 +83,8 @@ def store_shared_stages(t: InventoryTables, p: ReportParams, folder: str,
         stages["sales"] = pool_sales(t, p)
     if any(r in USES_STOCK for r in results):
         stages["stock"] = pool_stock(t, p)
+    if any(r in USES_LABELS for r in results):
+        stages["labels"] = label_stage(t, p, locale)
     stored = {}
     for name, df in stages.items():
         path = f"{folder.rstrip('/')}/{name}"
@@ -95,14 +103,15 @@ def report_results(spark: SparkSession, t: InventoryTables, p: ReportParams,
     flows = (stages or {}).get("flows")
     sales = (stages or {}).get("sales")
     stock = (stages or {}).get("stock")
+    labels = (stages or {}).get("labels")
     return {
-        "sales_data": lambda: ops.sales_data(t, p, sales),
-        "stock_data": lambda: ops.stock_data(t, p, stock),
+        "sales_data": lambda: ops.sales_data(t, p, sales, labels),
+        "stock_data": lambda: ops.stock_data(t, p, stock, labels),
         "calendar": lambda: ops.calendar(spark, p),
-        "daily_moves": lambda: ops.daily_moves(t, p, flows),
-        "opening_stock": lambda: ops.opening_stock(t, p, flows),
-        "active_days": lambda: ops.active_days(t, p, flows),
-        "adu_dii": lambda: ops.adu_dii(t, p, flows, sales, stock),
+        "daily_moves": lambda: ops.daily_moves(t, p, flows, labels),
+        "opening_stock": lambda: ops.opening_stock(t, p, flows, labels),
+        "active_days": lambda: ops.active_days(t, p, flows, labels),
+        "adu_dii": lambda: ops.adu_dii(t, p, flows, sales, stock, labels),
     }
 
 

@@ -59,24 +59,25 @@ def test_report_run_validates_parameters_first(spark, tables, scratch):
     assert not os.listdir(scratch)
 
 
-def test_report_results_from_stored_stages_match_direct_ones(spark, data_dir, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_results_from_stored_stages_match_direct_ones(spark, data_dir, scratch, folder):
     from shelfwise.params import ReportParams
     from shelfwise.plans.report import report_results, store_shared_stages
     from shelfwise.sources import read_tables
 
-    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    t = read_tables(spark, os.path.join(data_dir, folder))
     p = ReportParams(end_date="2024-06-30 12:00:00", period_days=30)
     stages = store_shared_stages(t, p, os.path.join(scratch, "_stages"))
-    assert sorted(stages) == ["flows", "sales", "stock"]
+    assert sorted(stages) == ["flows", "labels", "sales", "stock"]
     staged = report_results(spark, t, p, stages)
     direct = report_results(spark, t, p)
     for name in REPORT_RESULTS:
         got, want = staged[name](), direct[name]()
         assert got.columns == want.columns, name
         assert got.collect() == want.collect(), name
-    # Built from the stored stages, the flagship reads neither the ledger nor the snapshot.
+    # Built from the stored stages, the flagship reads none of the input tables.
     plan = staged["adu_dii"]()._jdf.queryExecution().optimizedPlan().toString()
-    assert "qty_done" not in plan and "reserved_quantity" not in plan
+    assert "qty_done" not in plan and "reserved_quantity" not in plan and "is_ondemand_product" not in plan
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
