@@ -277,7 +277,8 @@ def remove_repeats(docs: DataFrame, depth: int = 100, grams: Sequence[int] = (32
     runs = texts.select("doc", "copy", "text").mapInArrow(find_runs(depth, grams[0]), _RUN)
     for gram in (*grams[1:], depth):
         opened = texts.join(compared(runs), ["doc", "copy"])
-        runs = opened.select("doc", "text", "spans").mapInArrow(refine_runs(depth, gram), _RUN)
+        # With the columns of the last join, Spark shuffles the texts once for all joins.
+        runs = opened.select("doc", "row", "text", "spans").mapInArrow(refine_runs(depth, gram), _RUN)
     names = ["row", "n_bytes", "n_removed", "n_spans", "kept"]
     schema = texts.select("row").schema
     for name in names[1:4]:
