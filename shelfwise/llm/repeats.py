@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,12 @@ _COPY = 1 << 40
 _RUN = "key long, digits long, doc long, at long, n long, again boolean, inner boolean"
 
 
+def compressed(texts: pa.Array) -> pa.Array:
+    """Each text on its own; a third less to shuffle than Spark's own compression leaves."""
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array([pack(text.as_buffer()) for text in texts], pa.binary())
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     done = 1
@@ -156,6 +163,7 @@ def refine_runs(depth: int, gram: int):
     """Runs by the next digit, for the ``spans`` of each text that are still open."""
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             spans = batch.column("spans")
             row = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()))
@@ -174,7 +182,7 @@ def refine_runs(depth: int, gram: int):
                 for k in some:
                     if texts_row != row[k]:
                         texts_row = row[k]
-                        data = np.frombuffer(texts[int(texts_row)].as_buffer(), dtype=np.uint8)
+                        data = np.frombuffer(unpack(texts[int(texts_row)].as_buffer()), dtype=np.uint8)
                     begin = at[k] % _COPY
                     pieces.append(data[begin : begin + n[k] + depth - 1])
                 offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
@@ -216,12 +224,13 @@ def cut_repeats(depth: int, names: Sequence[str]):
     """Take the repeated spans out of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
                 out = []
                 for text, spans in zip(rows.column("text"), rows.column("spans").to_pylist()):
-                    data = text.as_buffer()
+                    data = unpack(text.as_buffer())
                     spans = sorted((s["at"] % _COPY, s["n"] + depth - 1) for s in spans or () if s["again"])
                     kept, end, removed, gaps = [], 0, 0, 0
                     reached = -1
@@ -234,8 +243,8 @@ def cut_repeats(depth: int, names: Sequence[str]):
                         elif at + length > reached:
                             removed += at + length - reached
                             end = reached = at + length
-                    kept.append(data[end:] if end < data.size else b"")
-                    out.append((data.size, removed, gaps, b"".join(bytes(k) for k in kept)))
+                    kept.append(data[end:] if end < len(data) else b"")
+                    out.append((len(data), removed, gaps, b"".join(kept)))
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
                 yield pa.RecordBatch.from_arrays([rows.column("row"), *columns], names=names)
@@ -275,6 +284,7 @@ def remove_repeats(docs: DataFrame, depth: int = 100, grams: Sequence[int] = (32
     texts = texts.withColumn("copy", copy.cast("int"))
 
     runs = texts.select("doc", "copy", "text").mapInArrow(find_runs(depth, grams[0]), _RUN)
+    texts = texts.withColumn("text", F.arrow_udf(compressed, "binary")("text"))
     for gram in (*grams[1:], depth):
         opened = texts.join(compared(runs), ["doc", "copy"])
         # With the columns of the last join, Spark shuffles the texts once for all joins.
