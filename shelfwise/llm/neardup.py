@@ -176,7 +176,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, tab
     linked in two steps. First each is checked against the smallest document of
     its tables, which settles large groups with one check per member. Then all
     pairs of a table that are still apart are checked, unless their sketches
-    differ by more than any linked pair's would (six standard deviations).
+    differ by about five standard deviations more than those of linked texts.
     Every link is confirmed on the whole sets of both texts.
 
     A text without words has no shingles and is linked with nothing; one with
