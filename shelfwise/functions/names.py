@@ -13,24 +13,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 DEFAULT_LOCALE = "en_US"
 
-_TRANSLATIONS = MapType(StringType(), StringType())
+_TRANSLATIONS = "array<map<string,string>>"
 
 
 def translation_map(name: Column) -> Column:
     """The locale -> text map of a JSON object name; NULL for anything else."""
-    text = F.ltrim(name)
-    is_object = text.startswith("{")
-    return F.when(is_object, F.from_json(name, _TRANSLATIONS, {"mode": "PERMISSIVE"}))
+    # In brackets, only a whole object gives a list of one; text after it does not parse.
+    listed = F.from_json(F.concat(F.lit("["), name, F.lit("]")), _TRANSLATIONS, {"allowSingleQuotes": "false"})
+    keys = F.array_distinct(F.map_keys(listed[0]))
+    once = F.map_from_arrays(keys, F.transform(keys, lambda k: F.try_element_at(listed[0], k)))
+    return F.when(name.rlike(r"^\s*\{") & (F.size(listed) == 1), once)
 
 
 def display_name(name: Column, locale: str = DEFAULT_LOCALE) -> Column:
     """Resolve a stored name to its display text (see the module docstring)."""
     translations = translation_map(name)
-    preferred = F.try_element_at(translations, F.lit(locale))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(name), f"$['{locale}']", "variant"))
+    preferred = F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", F.try_element_at(translations, F.lit(locale)))
     first = F.array_min(
         F.transform(
             F.map_entries(translations),

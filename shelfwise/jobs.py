@@ -71,11 +71,12 @@ def latest_move(t: InventoryTables):
     return row["d"]
 
 
-def job_params(spark: SparkSession, t: InventoryTables) -> ReportParams:
+def job_params(spark: SparkSession, t: InventoryTables, dated: bool = True) -> ReportParams:
     """Report parameters from the session configuration (see the module docstring).
 
     Every setting is validated before the ledger is touched; only then, when
-    no end time is set, is the latest completed move looked up.
+    no end time is set, is the latest completed move looked up. Jobs whose
+    result has no period are not ``dated`` and need no move at all.
     """
     end = setting(spark, "end_date")
     settings = dict(
@@ -88,7 +89,7 @@ def job_params(spark: SparkSession, t: InventoryTables) -> ReportParams:
         max_product_id=int(setting(spark, "max_product_id", DEFAULT_MAX_PRODUCT_ID)),
     )
     checked = ReportParams(end_date=parse_moment(end) if end else datetime(2000, 1, 1), **settings)
-    return checked if end else checked.replace(end_date=latest_move(t))
+    return checked if end or not dated else checked.replace(end_date=latest_move(t))
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
@@ -96,14 +97,14 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}" if base else new_run_folder(spark, name)
 
 
-def _run(spark, path, fn):
+def _run(spark, path, fn, dated=True):
     t = read_tables(spark, path)
-    return fn(t, job_params(spark, t))
+    return fn(t, job_params(spark, t, dated))
 
 
 # -- catalogue --------------------------------------------------------------
 def eligible_products(spark: SparkSession, path: str) -> DataFrame:
-    return _run(spark, path, ops.eligible_products)
+    return _run(spark, path, ops.eligible_products, dated=False)
 
 
 def product_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -136,11 +137,11 @@ def returns_data(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stock_data(spark: SparkSession, path: str) -> DataFrame:
-    return _run(spark, path, ops.stock_data)
+    return _run(spark, path, ops.stock_data, dated=False)
 
 
 def stock_by_location(spark: SparkSession, path: str) -> DataFrame:
-    return _run(spark, path, ops.stock_by_location)
+    return _run(spark, path, ops.stock_by_location, dated=False)
 
 
 def calendar(spark: SparkSession, path: str) -> DataFrame:
@@ -262,7 +263,10 @@ def report_export(spark: SparkSession, path: str) -> DataFrame:
     fmt = setting(spark, "format", "parquet")
     target = output_dir(spark, "report_export")
     generated = setting(spark, "generated_at", p.end_date)
-    report_plan.run_report(spark, t, p, target, generated, fmt=fmt)
+    manifest = report_plan.run_report(spark, t, p, target, generated, fmt=fmt)
+    status = manifest.where(F.col("name") == "adu_dii").first()["status"]
+    if status != "OK":
+        raise RuntimeError(f"the report's adu_dii was not stored: {status}")
     schema = report_plan.export_frame(ops.adu_dii(t, p)).schema
     return report_plan.read_result(spark, f"{target}/adu_dii", schema, fmt, name="adu_dii")
 

@@ -166,67 +166,53 @@ def negative_balance_days(t: InventoryTables, p: ReportParams) -> DataFrame:
     )
 
 
-def expand_daily(openings: DataFrame, flows: DataFrame, p: ReportParams) -> DataFrame:
+def expand_steps(rows: DataFrame, p: ReportParams) -> DataFrame:
     """Dense ``product_id, day, daily_net_qty, daily_in_qty, running_qty`` over the period.
 
-    ``openings`` holds one row per product to expand (``product_id``,
-    ``opening_qty``, NULL read as 0); ``flows`` the sparse period days
-    (``product_id, day, net_qty, in_qty``). Flows are gathered per product
-    first (at most ``period_days`` entries each, a bounded list), joined to the
-    products, and only then expanded to dates; the running sum needs no
-    further shuffle because the rows are already partitioned by product.
+    ``rows`` holds openings (NULL ``day``) and move days. The balance stays the
+    same from one move day to the next, so only these few rows per product are
+    shuffled and ordered; each is then spread over its days.
     """
-    per_product = flows.groupBy("product_id").agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    F.col("day"),
-                    F.struct(
-                        F.coalesce(F.col("net_qty"), _zero()).alias("net"),
-                        F.coalesce(F.col("in_qty"), _zero()).alias("inflow"),
-                    ),
-                )
-            )
-        ).alias("moves"),
-    )
-    # A shuffle join on product_id, never a broadcast: its output is then partitioned by
-    # product, so the dense grid made from it needs no further shuffle for the running sum;
-    # only the sparse per-product rows move, not period_days rows per product.
-    joined = openings.join(per_product.hint("merge"), "product_id", "left")
-    grid = joined.select(
-        "product_id",
-        F.coalesce(F.col("opening_qty"), _zero()).alias("opening_qty"),
-        F.explode(F.sequence(date_lit(p.first_day), date_lit(p.last_day))).alias("day"),
-        "moves",
+    steps = balance_steps(rows, p, keys=("product_id",))
+    first = F.greatest(F.col("step_day"), date_lit(p.first_day))
+    days = steps.where(F.col("next_day") > first).select(
+        "product_id", "step_day", "is_opening", "net", "inflow", "closing",
+        F.explode(F.sequence(first, F.date_sub("next_day", 1))).alias("day"),
     )
-    move = F.try_element_at(F.col("moves"), F.col("day"))
-    grid = grid.select(
+    moved = ~F.col("is_opening") & (F.col("day") == F.col("step_day"))
+    return days.select(
         "product_id",
         "day",
-        "opening_qty",
-        F.coalesce(move["net"], _zero()).cast(SUM_QTY).alias("daily_net_qty"),
-        F.coalesce(move["inflow"], _zero()).cast(SUM_QTY).alias("daily_in_qty"),
+        F.when(moved, F.col("net")).otherwise(_zero()).cast(SUM_QTY).alias("daily_net_qty"),
+        F.when(moved, F.col("inflow")).otherwise(_zero()).cast(SUM_QTY).alias("daily_in_qty"),
+        F.col("closing").alias("running_qty"),
     )
-    w = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.select(
+
+
+def _opening_row(quantity) -> list:
+    return [
         "product_id",
-        "day",
-        "daily_net_qty",
-        "daily_in_qty",
-        (F.col("opening_qty") + F.sum("daily_net_qty").over(w)).cast(SUM_QTY).alias("running_qty"),
-    )
+        F.lit(None).cast("date").alias("day"),
+        quantity.cast(SUM_QTY).alias("net_qty"),
+        _zero().alias("in_qty"),
+    ]
+
+
+def expand_daily(openings: DataFrame, flows: DataFrame, p: ReportParams) -> DataFrame:
+    """:func:`expand_steps` for one opening per product (``product_id``, ``opening_qty``)
+    and the move days (``product_id, day, net_qty, in_qty``) of those products."""
+    moves = flows.join(openings.select("product_id"), "product_id", "left_semi")
+    opened = openings.select(*_opening_row(F.col("opening_qty")))
+    return expand_steps(opened.unionByName(moves.select(*opened.columns)), p)
 
 
 def daily_balance(t: InventoryTables, p: ReportParams) -> DataFrame:
     """Gap-filled closing balance for every eligible product and period date.
 
-    The opening stock and the daily flows come from one ledger scan; see
-    :func:`expand_daily` for how they become the dense series.
+    One ledger scan gives the openings and the move days; every eligible
+    product gets an opening of zero besides, so none is missing.
     """
-    flows = pool_flows(t, p).drop("pool_id")
-    openings = _eligible(t, p).select("product_id").join(
-        flows.where(F.col("day").isNull()).select("product_id", F.col("net_qty").alias("opening_qty")),
-        "product_id",
-        "left",
-    )
-    return expand_daily(openings, flows.where(F.col("day").isNotNull()), p)
+    eligible = _eligible(t, p).select("product_id")
+    zero = eligible.select(*_opening_row(_zero()))
+    flows = pool_flows(t, p).join(eligible, "product_id", "left_semi")
+    return expand_steps(zero.unionByName(flows.select(*zero.columns)), p)

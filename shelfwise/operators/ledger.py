@@ -75,17 +75,20 @@ def opening_legs(pools: Pools) -> Column:
     return F.filter(legs, lambda leg: leg["pool_id"].isNotNull()).cast(_LEG)
 
 
-def pool_flows(t: InventoryTables, p: ReportParams, pools: Pools | None = None) -> DataFrame:
+def pool_flows(t: InventoryTables, p: ReportParams, pools: Pools | None = None,
+               period_only: bool = False) -> DataFrame:
     """``pool_id, product_id, day, net_qty, in_qty`` from one ledger scan.
 
     Rows with a NULL ``day`` hold the opening stock (``net_qty``); the others
     are period days with at least one leg. ``net_qty`` is NULL when every
     leg's quantity is NULL; ``in_qty`` sums the positive legs (0 if none).
-    Eligibility is not applied: callers join at product level.
+    Eligibility is not applied: callers join at product level. With
+    ``period_only`` the history before the period is not read and there is no
+    opening stock.
     """
     pools = pools or p.pools()
     start = p.start_lit()
-    moves = done_moves(t, p, pools, until=p.end_lit())
+    moves = done_moves(t, p, pools, since=start if period_only else None, until=p.end_lit())
     in_period = F.col("date") >= start
     legs = F.when(in_period, period_legs(pools)).otherwise(opening_legs(pools))
     exploded = moves.select(
@@ -201,7 +204,8 @@ def movement_legs(t: InventoryTables, p: ReportParams) -> DataFrame:
 def daily_moves(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None,
                 labels: DataFrame | None = None) -> DataFrame:
     """Net flow and gross inflow per eligible product (with template) and day with moves."""
-    flows = single_pool_flows(t, p, flows).where(F.col("day").isNotNull())
+    flows = flows if flows is not None else pool_flows(t, p, period_only=True)
+    flows = flows.drop("pool_id").where(F.col("day").isNotNull())
     labelled = label_products(flows, t, p, require_template=True, labels=labels)
     return labelled.select(
         "product_id", "product_name", "internal_ref", "day", "net_qty", "in_qty"

@@ -12,6 +12,7 @@ replaces only its slice. The snapshot is the same for every end time.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,20 +37,26 @@ def end_times(first_day: date, last_day: date, at: time) -> list[datetime]:
 
 
 def slice_name(end: datetime) -> str:
-    return f"{end:%Y%m%dT%H%M%S}"
+    return f"{end:%Y%m%dT%H%M%S}" + (f".{end.microsecond:06d}" if end.microsecond else "")
 
 
 def slice_path(out_dir: str, end: datetime) -> str:
     return f"{out_dir.rstrip('/')}/{SLICE_KEY}={slice_name(end)}"
 
 
-def is_complete(spark: SparkSession, out_dir: str, end: datetime) -> bool:
-    return path_exists(spark, f"{slice_path(out_dir, end)}/{COMPLETE_MARKER}")
+def _marker(out_dir: str, p: ReportParams, end: datetime) -> str:
+    """The completion marker names the parameters, so a slice of other parameters is not taken for this one."""
+    parameters = hashlib.sha256(repr(p.replace(end_date=end)).encode()).hexdigest()[:16]
+    return f"{slice_path(out_dir, end)}/{COMPLETE_MARKER}-{parameters}"
 
 
-def _mark_complete(spark: SparkSession, out_dir: str, end: datetime) -> None:
+def is_complete(spark: SparkSession, out_dir: str, p: ReportParams, end: datetime) -> bool:
+    return path_exists(spark, _marker(out_dir, p, end))
+
+
+def _mark_complete(spark: SparkSession, out_dir: str, p: ReportParams, end: datetime) -> None:
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{slice_path(out_dir, end)}/{COMPLETE_MARKER}")
+    marker = jvm.org.apache.hadoop.fs.Path(_marker(out_dir, p, end))
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(marker, True).close()
 
@@ -65,15 +72,20 @@ def cover_slices(t: InventoryTables, p: ReportParams, ends: list[datetime]) -> D
 def write_slices(t: InventoryTables, p: ReportParams, ends: list[datetime], out_dir: str) -> None:
     """Compute and store the slices of ``ends`` in one job, replacing those slices only."""
     spark = t.move_lines.sparkSession
+    slices = cover_slices(t, p, ends)
+    # The job below replaces only slices that have rows, so all are emptied first.
+    nothing = spark.createDataFrame([], slices.drop(SLICE_KEY).schema)
+    for end in ends:
+        nothing.write.mode("overwrite").parquet(slice_path(out_dir, end))
     (
-        cover_slices(t, p, ends)
+        slices
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SLICE_KEY)
         .parquet(out_dir)
     )
     for end in ends:
-        _mark_complete(spark, out_dir, end)
+        _mark_complete(spark, out_dir, p, end)
 
 
 def write_slice(t: InventoryTables, p: ReportParams, end: datetime, out_dir: str) -> str:
@@ -103,7 +115,7 @@ def adu_dii_backfill(
         raise ValueError("batch_size must be at least 1")
     spark = t.move_lines.sparkSession
     ends = end_times(first_day, last_day, at)
-    todo = [e for e in ends if replace or not is_complete(spark, out_dir, e)]
+    todo = [e for e in ends if replace or not is_complete(spark, out_dir, p, e)]
     for i in range(0, len(todo), batch_size):
         write_slices(t, p, todo[i:i + batch_size], out_dir)
     schema = cover_slices(t, p, ends[:1]).drop(SLICE_KEY).schema

@@ -67,6 +67,13 @@ def _write_days(df: DataFrame, table_path: str) -> None:
     )
 
 
+def _empty_days(nothing: DataFrame, table_path: str, p: ReportParams) -> None:
+    """Replace the stored days of a period in which no product is left."""
+    for n in range((p.last_day - p.first_day).days + 1):
+        day = p.first_day + timedelta(days=n)
+        nothing.drop("day").write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/day={day.isoformat()}")
+
+
 def read_balance_history(spark, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*BALANCE_COLUMNS)
 
@@ -172,5 +179,8 @@ def merge_balance_history(t: InventoryTables, base: ReportParams, table_path: st
         flows = flows.where(F.col("day") >= date_lit(start))
     # Cut the lineage to the stored files before overwriting days of the same table.
     restated = expand_daily(openings, flows, window).checkpoint(eager=True)
-    _write_days(restated, table_path)
+    if restated.isEmpty():
+        _empty_days(restated, table_path, window)
+    else:
+        _write_days(restated, table_path)
     return read_balance_history(spark, table_path)

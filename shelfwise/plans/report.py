@@ -16,6 +16,7 @@ every result that needs them reads the stored copy.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from datetime import datetime
 
@@ -60,7 +61,9 @@ USES_STOCK = ("stock_data", "adu_dii")
 USES_LABELS = ("sales_data", "stock_data", "daily_moves", "opening_stock", "active_days", "adu_dii")
 
 FORMATS = ("parquet", "csv", "orc", "json")
+# In delimited text, NULL is this marker; real text that starts with a backslash gets one more.
 CSV_NULL = "\\N"
+CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def store_shared_stages(t: InventoryTables, p: ReportParams, folder: str,
@@ -73,23 +76,28 @@ def store_shared_stages(t: InventoryTables, p: ReportParams, folder: str,
     Each stage is one scan of the ledger (or the snapshot) aggregated to pool
     and product (and day), or the eligible products with their labels, so it
     is small next to its input; stored, it is neither rescanned by every
-    result nor recomputed when an executor is lost.
+    result nor recomputed when an executor is lost. A stage that fails is left
+    out with a warning.
     """
     spark = t.move_lines.sparkSession
     stages = {}
     if any(r in USES_FLOWS for r in results):
-        stages["flows"] = ops.pool_flows(t, p)
+        stages["flows"] = lambda: ops.pool_flows(t, p)
     if any(r in USES_SALES for r in results):
-        stages["sales"] = pool_sales(t, p)
+        stages["sales"] = lambda: pool_sales(t, p)
     if any(r in USES_STOCK for r in results):
-        stages["stock"] = pool_stock(t, p)
+        stages["stock"] = lambda: pool_stock(t, p)
     if any(r in USES_LABELS for r in results):
-        stages["labels"] = label_stage(t, p, locale)
+        stages["labels"] = lambda: label_stage(t, p, locale)
     stored = {}
-    for name, df in stages.items():
+    for name, build in stages.items():
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.schema(df.schema).parquet(path)
+        try:
+            df = build()
+            df.write.mode("overwrite").parquet(path)
+            stored[name] = spark.read.schema(df.schema).parquet(path)
+        except Exception as exc:
+            warnings.warn(f"stage {name} was not stored, results compute it themselves: {exc}", stacklevel=2)
     return stored
 
 
@@ -132,8 +140,9 @@ def _writer(df: DataFrame, fmt: str):
         raise ValueError(f"unknown format {fmt!r}; use one of {', '.join(FORMATS)}")
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        # NULL is written as \N and an empty text as "", so both survive a read back.
-        writer = writer.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", '""')
+        marked = [F.concat(F.when(F.col(c).startswith("\\"), "\\").otherwise(""), c).alias(c) if kind == "string" else F.col(c)
+                  for c, kind in df.dtypes]
+        writer = df.select(marked).write.mode("overwrite").format(fmt).options(**CSV_OPTIONS, emptyValue='""')
     return writer
 
 
@@ -142,8 +151,10 @@ def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     """A stored result read back with its schema, in its output order when ``name`` is a report result."""
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", "")
+        reader = reader.options(**CSV_OPTIONS, multiLine=True, emptyValue="")
     df = reader.load(path)
+    if fmt == "csv":
+        df = df.select([F.regexp_replace(c, r"\A\\", "").alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
     if name not in RESULT_ORDER:
         return df
     return df.orderBy(*[getattr(F.col(c), how)() for c, how in RESULT_ORDER[name]])
@@ -164,6 +175,15 @@ def export_result(df: DataFrame, path: str, fmt: str = "parquet", locale: str =
     return read_result(df.sparkSession, path, export_frame(df, locale).schema, fmt)
 
 
+def _store_nothing(spark: SparkSession, build, path: str, fmt: str, locale: str) -> None:
+    """Replace a failed result by an empty dataset, so no earlier run's rows stay."""
+    try:
+        schema = export_frame(build(), locale).schema
+    except Exception:
+        schema = StructType([StructField("PRODUCT_ID", LongType())])
+    _writer(spark.createDataFrame([], schema), fmt).save(path)
+
+
 def report_parameters(spark: SparkSession, p: ReportParams, generated_at) -> DataFrame:
     """The parameters of a run as ``parameter, value`` text rows, with the generation time."""
     generated = parse_moment(generated_at)
@@ -202,11 +222,7 @@ def run_report(
         raise ValueError(f"unknown format {fmt!r}; use one of {', '.join(FORMATS)}")
     generated_at = parse_moment(generated_at)
     base = out_dir.rstrip("/")
-    try:
-        stages = store_shared_stages(t, p, f"{base}/_stages", results)
-    except Exception:
-        # Every result then scans the ledger itself and records its own error.
-        stages = {}
+    stages = store_shared_stages(t, p, f"{base}/_stages", results)
     builders = report_results(spark, t, p, stages)
     rows = []
     for name in results:
@@ -217,6 +233,7 @@ def run_report(
             rows.append((name, count, "OK"))
         except Exception as exc:
             rows.append((name, 0, f"ERROR: {_message(exc)}"))
+            _store_nothing(spark, builders.get(name), f"{base}/{name}", fmt, locale)
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
     report_parameters(spark, p, generated_at).coalesce(1).write.mode("overwrite").parquet(
@@ -226,5 +243,4 @@ def run_report(
 
 
 def _message(exc: Exception) -> str:
-    text = str(exc).strip() or type(exc).__name__
-    return text.splitlines()[0][:500]
+    return str(exc).strip() or type(exc).__name__

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.plans.storage import path_exists
 from shelfwise.schemas import REPORT_TABLES, TABLES
 
 
@@ -93,7 +93,7 @@ def read_tables(
     frames = {}
     names = list(REPORT_TABLES) + (["stock_location"] if with_locations else [])
     for name in names:
-        location = _table_path(path, name, fmt)
+        location = _table_path(spark, path, name, fmt)
         if location is None:
             if name == "stock_location":
                 continue
@@ -103,11 +103,9 @@ def read_tables(
     return tables_from_frames(frames)
 
 
-def _table_path(path: str, name: str, fmt: str) -> str | None:
-    if "://" in path:
-        return f"{path.rstrip('/')}/{name}.{fmt}"
-    for candidate in (os.path.join(path, f"{name}.{fmt}"), os.path.join(path, name)):
-        if os.path.exists(candidate):
+def _table_path(spark: SparkSession, path: str, name: str, fmt: str) -> str | None:
+    for candidate in (f"{path.rstrip('/')}/{name}.{fmt}", f"{path.rstrip('/')}/{name}"):
+        if path_exists(spark, candidate):
             return candidate
     return None
 

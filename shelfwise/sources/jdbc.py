@@ -63,7 +63,7 @@ def read_jdbc_table(
     max of the partition column with one small query.
     """
     reader = spark.read.format("jdbc").options(**connection.options())
-    reader = reader.option("dbtable", table).option("fetchsize", str(fetch_size))
+    reader = reader.option("dbtable", table).option("fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true")
     if partition_column and num_partitions > 1:
         if lower_bound is None or upper_bound is None:
             lo, hi = _bounds(spark, connection, table, partition_column)

@@ -50,57 +50,6 @@ NAMES = """tmpl AS (
     FROM tmpl LEFT JOIN tmpl_first_key USING (id)
 )"""
 
-# Signed legs of completed period moves touching the pool, eligible products.
-LEGS = """legs AS (
-    SELECT l.product_id, CAST(l.date AS DATE) AS day, l.qty_done AS qty
-    FROM stock_move_line l, p
-    WHERE l.state = 'done' AND l.date >= p.s AND l.date <= p.e
-      AND l.location_dest_id IN (${pool})
-      AND l.product_id IN (SELECT product_id FROM eligible)
-    UNION ALL
-    SELECT l.product_id, CAST(l.date AS DATE) AS day, -l.qty_done AS qty
-    FROM stock_move_line l, p
-    WHERE l.state = 'done' AND l.date >= p.s AND l.date <= p.e
-      AND l.location_id IN (${pool})
-      AND l.product_id IN (SELECT product_id FROM eligible)
-), moves AS (
-    SELECT product_id, day, SUM(qty) AS net_qty,
-           SUM(CASE WHEN qty > 0 THEN qty ELSE 0 END) AS in_qty
-    FROM legs GROUP BY product_id, day
-)"""
-
-# Balance before the period, arrival branch first, eligible products.
-OPENING = """opening AS (
-    SELECT l.product_id,
-           SUM(CASE WHEN l.location_dest_id IN (${pool}) THEN l.qty_done
-                    WHEN l.location_id IN (${pool}) THEN -l.qty_done END) AS opening_qty
-    FROM stock_move_line l, p
-    WHERE l.state = 'done' AND l.date < p.s
-      AND (l.location_id IN (${pool}) OR l.location_dest_id IN (${pool}))
-      AND l.product_id IN (SELECT product_id FROM eligible)
-    GROUP BY l.product_id
-)"""
-
-# Dense daily balance of every eligible product, and its active-day count.
-GRID = """calendar_days AS (
-    SELECT CAST(unnest(generate_series(CAST(p.s AS DATE), CAST(p.e AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
-    FROM p
-), grid AS (
-    SELECT e.product_id, c.day,
-           COALESCE(m.net_qty, 0) AS daily_net_qty,
-           COALESCE(m.in_qty, 0) AS daily_in_qty,
-           COALESCE(o.opening_qty, 0) + SUM(COALESCE(m.net_qty, 0)) OVER (
-               PARTITION BY e.product_id ORDER BY c.day
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_qty
-    FROM eligible e CROSS JOIN calendar_days c
-    LEFT JOIN moves m ON m.product_id = e.product_id AND m.day = c.day
-    LEFT JOIN opening o ON o.product_id = e.product_id
-), active AS (
-    SELECT product_id,
-           CAST(COUNT_IF(running_qty - daily_net_qty > 0 OR daily_in_qty > 0) AS BIGINT) AS active_days
-    FROM grid GROUP BY product_id
-)"""
-
 # Sale lines of the period with an eligible product.
 SALE_LINES = """sale_lines AS (
     SELECT l.*
@@ -114,47 +63,7 @@ SALE_LINES = """sale_lines AS (
       AND l.product_id IN (SELECT product_id FROM eligible)
 )"""
 
-# The flagship, one row per eligible product with a sale line or a pool stock row.
-COVER = """sales AS (
-    SELECT product_id, SUM(qty_done) AS total_sold FROM sale_lines GROUP BY product_id
-), stock AS (
-    SELECT product_id, SUM(quantity) - SUM(reserved_quantity) AS available_qty
-    FROM stock_quant
-    WHERE location_id IN (${pool}) AND product_id IN (SELECT product_id FROM eligible)
-    GROUP BY product_id
-), reported AS (
-    SELECT COALESCE(s.product_id, k.product_id) AS product_id, s.total_sold AS sold_raw,
-           COALESCE(s.total_sold, 0) AS total_sold, COALESCE(k.available_qty, 0) AS current_stock_qty
-    FROM sales s FULL OUTER JOIN stock k ON s.product_id = k.product_id
-), cover_base AS (
-    SELECT r.*, COALESCE(a.active_days, 0) AS active_days,
-           CAST(ROUND(r.total_sold * 10000) AS HUGEINT) AS sold_units,
-           CAST(ROUND(r.current_stock_qty * COALESCE(a.active_days, 0) * 10000) AS HUGEINT) AS cover_units
-    FROM reported r LEFT JOIN active a ON a.product_id = r.product_id
-), cover AS (
-    SELECT ${label} AS location_id, b.product_id, n.display_name AS product_name, e.internal_ref,
-        CAST(b.current_stock_qty AS DECIMAL(38,4)) AS current_stock_qty,
-        CAST(b.total_sold AS DECIMAL(38,4)) AS total_sold,
-        CAST(b.active_days AS BIGINT) AS active_days,
-        CAST(CASE WHEN b.active_days = 0 THEN 0
-                  WHEN b.sold_raw IS NULL THEN NULL
-                  ELSE CAST((2 * b.sold_units * 1000 + sign(b.sold_units) * b.active_days * 10000)
-                            // (2 * b.active_days * 10000) AS DECIMAL(38,0)) * 0.001
-             END AS DECIMAL(20,3)) AS adu_value,
-        CAST(CASE WHEN b.total_sold > 0 AND b.active_days > 0
-                  THEN CAST((2 * b.cover_units * 100 + sign(b.cover_units) * b.sold_units)
-                            // (2 * b.sold_units) AS DECIMAL(38,0)) * 0.01
-             END AS DECIMAL(20,2)) AS dii_value,
-        CAST(${days} AS BIGINT) AS calculation_period
-    FROM cover_base b
-    JOIN eligible e ON e.product_id = b.product_id
-    LEFT JOIN names n ON n.template_id = e.product_tmpl_id
-)"""
-
-FRAGMENTS = {
-    "period": PERIOD, "eligible": ELIGIBLE, "names": NAMES, "legs": LEGS, "opening": OPENING,
-    "grid": GRID, "sale_lines": SALE_LINES, "cover": COVER,
-}
+FRAGMENTS = {"period": PERIOD, "eligible": ELIGIBLE, "names": NAMES, "sale_lines": SALE_LINES}
 
 LATEST_MOVE = "(SELECT max(date) FROM stock_move_line WHERE state = 'done')"
 

@@ -25,6 +25,11 @@ CASES = [
     ("{not json", "{not json"),
     ('"quoted text"', '"quoted text"'),
     ("  BOLT  ", "  BOLT  "),
+    ('{"en_US":"Box"} (old)', '{"en_US":"Box"} (old)'),
+    ("{'en_US': 'Box'}", "{'en_US': 'Box'}"),
+    ('\n{"en_US":"Box"}', "Box"),
+    ('{"en_US":5,"a":"x"}', "x"),
+    ('{"en_US":"Box"},{"en_US":"Lid"}', '{"en_US":"Box"},{"en_US":"Lid"}'),
 ]
 
 
@@ -41,3 +46,8 @@ def test_translation_rows(spark):
     rows = df.select("id", F.inline(translation_rows(F.col("name")))).collect()
     got = sorted((r.id, r.locale or "", r.text) for r in rows)
     assert got == [(1, "en_US", "Bolt"), (1, "fr_FR", None), (2, "", "Plain")]
+
+
+def test_a_repeated_locale_gives_one_row(spark):
+    df = spark.createDataFrame([('{"en_US":"Nut","en_US":"Bolt"}',)], "name string")
+    assert df.select(F.inline(translation_rows(F.col("name")))).count() == 1

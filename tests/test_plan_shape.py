@@ -69,10 +69,10 @@ def test_ledger_check_does_not_shuffle_the_ledger(spark, data_dir):
     assert len(joins) == 4
 
 
-def test_daily_grid_is_not_shuffled(spark, data_dir):
+def test_daily_grid_is_neither_shuffled_nor_sorted(spark, data_dir):
     t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
     df = ops.daily_balance(t, ReportParams(end_date="2024-06-30 12:00:00", period_days=90))
-    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
-    window = next(i for i, line in enumerate(lines) if "Window [" in line)
-    grid = next(i for i, line in enumerate(lines) if i > window and "Generate explode" in line)
-    assert not any("Exchange" in line for line in lines[window:grid])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    above, grid, below = plan.partition("Generate explode(sequence")
+    assert grid and "Exchange" not in above and "Sort" not in above
+    assert below.count("qty_done") and below.count("stock_move_line.parquet") == 1

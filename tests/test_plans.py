@@ -41,14 +41,16 @@ def test_report_run_records_a_failure_and_goes_on(spark, tables, scratch):
     assert failed.row_count == 0 and failed.status.startswith("ERROR: ")
 
 
-def test_report_run_goes_on_when_the_shared_stages_fail(spark, tables, scratch, monkeypatch):
+def test_report_run_keeps_the_other_stages_when_one_fails(spark, tables, scratch, monkeypatch):
     from shelfwise.plans import report
 
     def fail(*args, **kwargs):
         raise OSError("stage folder not writable")
 
-    monkeypatch.setattr(report, "store_shared_stages", fail)
-    manifest = run_report(spark, tables, golden.PARAMS, scratch, "2024-03-10 13:00:00").collect()
+    monkeypatch.setattr(report, "pool_sales", fail)
+    with pytest.warns(UserWarning, match="stage sales was not stored"):
+        manifest = run_report(spark, tables, golden.PARAMS, scratch, "2024-03-10 13:00:00").collect()
+    assert sorted(os.listdir(os.path.join(scratch, "_stages"))) == ["flows", "labels", "stock"]
     assert all(r.status == "OK" for r in manifest)
     assert {r.name: r.row_count for r in manifest}["adu_dii"] == 11
 
@@ -110,14 +112,14 @@ def test_backfill_slices_resume_and_replace(spark, tables, scratch):
         assert sorted(got.collect()) == sorted(want)
 
     all_rows = sorted(result.collect())
-    markers = {e: os.path.getmtime(os.path.join(backfill.slice_path(scratch, e), backfill.COMPLETE_MARKER)) for e in ends}
+    markers = {e: os.path.getmtime(backfill._marker(scratch, golden.PARAMS, e)) for e in ends}
     again = backfill.adu_dii_backfill(tables, golden.PARAMS, first, last, at, scratch)
     assert sorted(again.collect()) == all_rows
-    assert all(os.path.getmtime(os.path.join(backfill.slice_path(scratch, e), backfill.COMPLETE_MARKER)) == m
+    assert all(os.path.getmtime(backfill._marker(scratch, golden.PARAMS, e)) == m
                for e, m in markers.items())
 
     backfill.write_slice(tables, golden.PARAMS, ends[0], scratch)
-    assert os.path.getmtime(os.path.join(backfill.slice_path(scratch, ends[0]), backfill.COMPLETE_MARKER)) >= markers[ends[0]]
+    assert os.path.getmtime(backfill._marker(scratch, golden.PARAMS, ends[0])) >= markers[ends[0]]
     assert sorted(backfill.adu_dii_backfill(tables, golden.PARAMS, first, last, at, scratch).collect()) == all_rows
 
 

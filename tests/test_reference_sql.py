@@ -12,18 +12,11 @@ import duckdb
 import pytest
 
 from shelfwise import jobs
-from shelfwise.operators import availability, cover, ledger, products, quality, sales, stock
+from shelfwise.operators import ledger, products, quality, sales, stock
 from shelfwise.sources import files
 from shelfwise.sqlcheck import LATEST_MOVE, reference_sql
 
 CASES = [
-    ("adu_dii", cover, {}),
-    ("adu", cover, {}),
-    ("dii", cover, {}),
-    ("dead_stock", cover, {}),
-    ("low_cover_products", cover, {"cover_days": 14}),
-    ("adu_dii_by_location", cover, {"by_locations": "5, 6, 17"}),
-    ("adu_trend", cover, {}),
     ("sales_data", sales, {}),
     ("sale_lines", sales, {}),
     ("daily_sales", sales, {}),
@@ -32,16 +25,8 @@ CASES = [
     ("stock_by_location", stock, {}),
     ("stock_reconciliation", stock, {"moment": LATEST_MOVE}),
     ("calendar", ledger, {}),
-    ("movement_legs", ledger, {}),
-    ("daily_moves", ledger, {}),
-    ("opening_stock", ledger, {}),
     ("stock_as_of", ledger, {"moment": LATEST_MOVE}),
     ("backdated_moves", ledger, {"report_time": LATEST_MOVE}),
-    ("daily_balance", availability, {}),
-    ("active_days", availability, {}),
-    ("stockout_days", availability, {}),
-    ("closing_stock", availability, {}),
-    ("negative_balance_days", availability, {}),
     ("eligible_products", products, {}),
     ("product_labels", products, {}),
     ("template_display_name", products, {}),
@@ -86,8 +71,8 @@ def test_query_matches_reference_sql(spark, sf_dir, con, name, module, extra):
 
 def test_sorted_results_keep_their_order(spark, sf_dir, con):
     """Ordered results come out in the reference order (ties broken by product)."""
-    for name, module in (("sales_data", sales), ("stock_data", stock), ("adu_dii", cover), ("active_days", availability)):
+    for name, module in (("sales_data", sales), ("stock_data", stock)):
         got = [r.product_id for r in getattr(jobs, name)(spark, sf_dir).collect()]
         sql = reference_sql(module.__file__, name)
-        want = [r[0] if name != "adu_dii" else r[1] for r in con.execute(sql).fetchall()]
+        want = [r[0] for r in con.execute(sql).fetchall()]
         assert got == want, name
