@@ -136,6 +136,29 @@ def test_near_duplicates_match_brute_force(docs, nothing, texts):
     assert neardup.link_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_of_a_large_group_near_the_threshold(spark):
+    """Variants of one text, some linked through others and some with nobody; one id has two texts."""
+    draw = random.Random(3)
+    base = [f"w{draw.randrange(500)}" for _ in range(120)]
+    texts = []
+    for k in range(150):
+        words = list(base)
+        for at in draw.sample(range(len(words)), k % 13):
+            words[at] = f"own{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in group:
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 10 < len(set(group)) < len(group)
+    twice = [(0, " ".join(f"else{n}" for n in range(400)))]
+    docs = spark.createDataFrame([*enumerate(texts), *twice], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in neardup.link_near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 130)] + [(7, k) for k in range(1, 60)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
