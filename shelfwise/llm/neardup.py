@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ class Tables:
 
 #: Bits that tell a minimum's value roughly; two sets agree in (1 + similarity) / 2 of them.
 SKETCH_BITS = 128
+#: 64-bit words of a set's parity: each shingle flips one bit, so two sets differ in at least as many
+#: shingles as their parities do in bits.
+PARITY_WORDS = 16
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +77,7 @@ def _chain(words: np.ndarray) -> np.uint64:
 
 
 def signatures(docs: DataFrame, words: int, tables: Tables) -> DataFrame:
-    """Per document: shingles, an identity of the whole set, the table key parts and a sketch."""
+    """Per document: shingles, an identity of the whole set, the table key parts, a sketch and the parity."""
     seeds = mix(np.arange(1, max(tables.minima, SKETCH_BITS) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -105,37 +110,65 @@ def signatures(docs: DataFrame, words: int, tables: Tables) -> DataFrame:
                     k += length
                 groups.append(np.stack(part, axis=1).view(np.int64))
             identity = [per_text(mix(shingle * seeds[k]), np.add) for k in (0, 1)]
+            bit = np.uint64(1) << (shingle & np.uint64(63))
+            word = (shingle >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+            parity = [per_text(np.where(word == k, bit, np.uint64(0)), np.bitwise_xor) for k in range(PARITY_WORDS)]
+            groups.append(np.stack(parity, axis=1).view(np.int64))
             columns.append((size, *identity, *sketch, *groups))
         n = len(texts)
-        size, id1, id2, s1, s2, left, right = (
-            [np.concatenate(c) for c in zip(*columns)] if columns else [np.zeros(0, np.int64)] * 7
+        size, id1, id2, s1, s2, left, right, parity = (
+            [np.concatenate(c) for c in zip(*columns)] if columns else [np.zeros(0, np.int64)] * 8
         )
         longs = [pa.array(c.astype(np.int64, copy=False) if c.dtype != np.uint64 else c.view(np.int64)) for c in (size, id1, id2, s1, s2)]
         lists = [
             pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * m), pa.array(keys.ravel()))
-            for keys, m in ((left, tables.left), (right, tables.right))
+            for keys, m in ((left, tables.left), (right, tables.right), (parity, PARITY_WORDS))
         ]
-        return pa.StructArray.from_arrays([*longs, *lists], names=["n_shingles", "id1", "id2", "s1", "s2", "left", "right"])
+        names = ["n_shingles", "id1", "id2", "s1", "s2", "left", "right", "parity"]
+        return pa.StructArray.from_arrays([*longs, *lists], names=names)
 
-    kind = "struct<n_shingles:long,id1:long,id2:long,s1:long,s2:long,left:array<long>,right:array<long>>"
+    kind = (
+        "struct<n_shingles:long,id1:long,id2:long,s1:long,s2:long,left:array<long>,right:array<long>,parity:array<long>>"
+    )
     return docs.select("doc_id", F.arrow_udf(sign, kind)("text").alias("s")).select("doc_id", "s.*")
 
 
 def table_rows(signed: DataFrame) -> DataFrame:
-    """One row per document and table: the table's key, the id and the sketch."""
+    """One row per document and table: the table's key and place (i, j), and the id."""
     left = F.posexplode("left").alias("i", "l")
     right = F.posexplode("right").alias("j", "r")
-    return signed.select("doc_id", "s1", "s2", "right", left).select(
-        "doc_id", "s1", "s2", "i", "l", right
-    ).select(F.xxhash64("i", "j", "l", "r").alias("key"), "doc_id", "s1", "s2")
+    return signed.select("doc_id", "right", left).select("doc_id", "i", "l", right).select(
+        F.xxhash64("i", "j", "l", "r").alias("key"), F.col("i").cast("byte"), F.col("j").cast("byte"), "doc_id"
+    )
+
+
+def differing_bits(pairs: Iterable[tuple[Column, Column]]) -> Column:
+    return reduce(add, [F.bit_count(a.bitwiseXOR(b)) for a, b in pairs])
 
 
-def differing_bits(a: str, b: str) -> Column:
-    return F.bit_count(F.col(f"{a}.s1").bitwiseXOR(F.col(f"{b}.s1"))) + F.bit_count(
-        F.col(f"{a}.s2").bitwiseXOR(F.col(f"{b}.s2"))
+def may_be_linked(x: str, y: str, percent: int) -> Column:
+    """Whether two documents can be similar enough, by their sketches and parities.
+
+    Sketches may differ by about five standard deviations more than those of
+    linked texts do. Parities never rule out a link: they differ in no more bits
+    than the sets do in shingles, and linked sets differ in few for their sizes.
+    They tell most for texts of up to about a thousand words, sketches for others.
+    """
+    agreeing = (1 + percent / 100) / 2
+    slack = 6 * (SKETCH_BITS * agreeing * (1 - agreeing)) ** 0.5
+    sketches = differing_bits((F.col(f"{x}.{s}"), F.col(f"{y}.{s}")) for s in ("s1", "s2"))
+    parities = differing_bits((F.col(f"{x}.parity")[k], F.col(f"{y}.parity")[k]) for k in range(PARITY_WORDS))
+    sizes = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
+    return (sketches <= int(SKETCH_BITS * (1 - agreeing) + slack)) & (
+        parities * (100 + percent) <= sizes * (100 - percent)
     )
 
 
+def first_in_common(x: str, y: str, side: str) -> Column:
+    """The first place at which both documents have the same key part."""
+    return F.array_position(F.zip_with(f"{x}.{side}", f"{y}.{side}", lambda a, b: a == b), True) - 1
+
+
 def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     with_texts = (
@@ -175,8 +208,8 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, tab
     first document of each set goes on. Those that share a table are then
     linked in two steps. First each is checked against the smallest document of
     its tables, which settles large groups with one check per member. Then all
-    pairs of a table that are still apart are checked, unless their sketches
-    differ by about five standard deviations more than those of linked texts.
+    pairs of a table that are still apart are checked, each in the first table
+    that both share, unless :func:`may_be_linked` rules them out.
     Every link is confirmed on the whole sets of both texts.
 
     A text without words has no shingles and is linked with nothing; one with
@@ -190,7 +223,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, tab
     first = (
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("n_shingles", "id1", "id2")
-        .agg(F.min_by(F.struct("doc_id", "s1", "s2", "left", "right"), "doc_id").alias("d"), F.count("*").alias("copies"))
+        .agg(F.min_by(F.struct("doc_id", "s1", "s2", "left", "right", "parity"), "doc_id").alias("d"), F.count("*").alias("copies"))
     )
     classes = stored(first.select("n_shingles", "id1", "id2", "d.*", "copies"), "classes")
 
@@ -207,18 +240,22 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, tab
     links = stored(verified(nearest.toDF("a", "b"), texts, words, percent), "links")
     groups = connected_components(links)
 
-    agreeing = (1 + percent / 100) / 2
-    slack = 6 * (SKETCH_BITS * agreeing * (1 - agreeing)) ** 0.5
-    most_differing = int(SKETCH_BITS * (1 - agreeing) + slack)
     placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", "s1", "s2", F.coalesce("component", "doc_id").alias("component")
+        "key", "i", "j", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = stored(placed.join(split.select("key"), "key"), "open-tables")
+    details = classes.select("doc_id", "n_shingles", "s1", "s2", "left", "right", "parity")
+    placed = stored(placed.join(split.select("key"), "key").join(details, "doc_id"), "open-tables")
     apart = (
         placed.alias("x")
-        .join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-              & (differing_bits("x", "y") <= most_differing))
+        .join(
+            placed.alias("y"),
+            (F.col("x.key") == F.col("y.key"))
+            & (F.col("x.component") < F.col("y.component"))
+            & may_be_linked("x", "y", percent)
+            & (F.col("x.i") == first_in_common("x", "y", "left"))
+            & (F.col("x.j") == first_in_common("x", "y", "right")),
+        )
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
     )
