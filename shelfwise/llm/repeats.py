@@ -208,12 +208,11 @@ def compared(runs: DataFrame) -> DataFrame:
     equal: the first run of each kind stays open. All other runs are unique and
     are dropped.
     """
-    place = F.struct("doc", "at")
     by_digit = Window.partitionBy("key")
+    by_place = Window.partitionBy("key", "digits").orderBy("doc", "at")
     return (
-        runs.withColumn("first", F.min(place).over(Window.partitionBy("key", "digits")))
-        .withColumn("open", F.col("inner") | (F.min("digits").over(by_digit) < F.max("digits").over(by_digit)))
-        .withColumn("again", F.col("again") | (place > F.col("first")))
+        runs.withColumn("open", F.col("inner") | (F.min("digits").over(by_digit) < F.max("digits").over(by_digit)))
+        .withColumn("again", F.col("again") | (F.row_number().over(by_place) > 1))
         .where("again OR open")
         .groupBy("doc", F.expr(f"at div {_COPY}").cast("int").alias("copy"))
         .agg(F.collect_list(F.struct("at", "n", "again")).alias("spans"))
