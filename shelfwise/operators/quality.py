@@ -53,14 +53,16 @@ def catalog_validation(t: InventoryTables) -> DataFrame:
     )
     shared = (
         products.where(F.col("code_key").isNotNull())
-        .groupBy("code_key")
+        .groupBy(F.col("code_key").alias("shared_key"))
         .agg(F.count(F.lit(1)).alias("code_uses"))
         .where(F.col("code_uses") > 1)
     )
     templates = t.templates.select(F.col("id").alias("template_id"), F.lit(True).alias("has_template"))
+    # Products without a code get a key each, so they spread over all tasks; no trimmed code starts with a space.
+    own_key = F.concat(F.lit(" "), F.col("id").cast("string"))
     checked = products.join(
         templates, F.col("product_tmpl_id") == F.col("template_id"), "left"
-    ).join(shared, "code_key", "left")
+    ).join(shared, F.coalesce("code_key", own_key) == F.col("shared_key"), "left")
     reason = (
         F.when(F.col("has_template").isNull(), F.lit("missing_template"))
         .when(F.col("active").isNull(), F.lit("null_active"))
