@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: One hash feeds two words of the sum, and each word holds two lanes of 16 random bits.
+#: One hash feeds two words of the sum, and each word holds two lanes of 8 random bits.
 HASHES = 16
 _WORDS = 2 * HASHES
-_HALVES = 0x0000FFFF0000FFFF
-#: Words are summed modulo this power of two.
+_HALVES = 0x000000FF000000FF
+#: Words are summed modulo this power of two, so the lower lane wraps at 2**32 and the upper one at 2**30.
 MODULUS = 1 << 62
-_MEAN = 0xFFFF / 2
+_MEAN = 0xFF / 2
 #: A sentence or what a line has left, at most 16 words.
 PARAGRAPH = r"\S+(?:[^\S\n]+\S+){0,15}?(?:(?<=[.!?])(?=\s)|(?=\s*\n)|\s*$)|\S+(?:[^\S\n]+\S+){0,15}"
 #: Documents are dealt to at most this many ranges of ids, each of at least MIN_RANGE_DOCS.
@@ -54,15 +54,23 @@ def likeness(one: Column, other: Column) -> Column:
     """How alike two texts are, from 0 to 1, judged by their fingerprints alone.
 
     Lanes without their mean act as random projections of the two sets of
-    paragraphs, so their correlation estimates the share that both have.
+    paragraphs, so their correlation estimates the share that both have. Sums
+    of long texts wrap, but what is left without the mean is small and is found
+    again, unless one paragraph occurs more than four million times.
     """
 
     def lanes(print_: Column) -> Column:
         mean = print_[0] * _MEAN
+
+        def centred(lane: Column, size: int) -> Column:
+            return lane - mean - F.rint((lane - mean) / size) * size
+
         return F.flatten(
             F.transform(
                 F.slice(print_, 2, _WORDS),
-                lambda w: F.array(w.bitwiseAND(F.lit(0xFFFFFFFF)) - mean, F.shiftright(w, 32) - mean),
+                lambda w: F.array(
+                    centred(w.bitwiseAND(F.lit(0xFFFFFFFF)), 1 << 32), centred(F.shiftright(w, 32), MODULUS >> 32)
+                ),
             )
         )
 

@@ -267,3 +267,13 @@ def test_fingerprints(docs, nothing, texts):
 def test_fingerprint_ignores_the_order_of_paragraphs(spark):
     df = spark.createDataFrame([("One line.\nAnother one.",), ("Another one.\nOne line.",)], "text string")
     assert df.select(fingerprint.as_text(fingerprint.paragraph_sum(F.col("text")))).distinct().count() == 1
+
+
+def test_likeness_of_very_long_texts(spark):
+    distinct = "".join(f"row {n}\n" for n in range(40_000))
+    texts = [distinct, "A short one.", "0\n" * 40_000, "Another short one."]
+    rows = fingerprint.fingerprints(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    near = {r.doc_id: (r.near_edited, r.near_next) for r in rows}
+    # Half of the distinct lines stay, which makes 0.7; equal lines stay alike however many there are.
+    assert 0.6 < near[0][0] < 0.8 and near[2][0] > 0.99
+    assert near[0][1] < 0.4 and near[2][1] < 0.4
