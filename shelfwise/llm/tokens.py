@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable
 
 #: How this family of vocabularies splits a text before merging bytes.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space so long that ``tiktoken`` may run out of stack; it fails at about ten times this length.
+_LONG_SPACE = 100_000
 
 
 def _bytes_of_letters() -> dict[str, int]:
@@ -20,8 +23,9 @@ def text_encoder(tokenizer_file: str) -> Callable[[str | None], array]:
     """A function from a text to its token ids, those of the file's own tokenizer.
 
     The vocabulary is read from the file; ``tiktoken`` merges the bytes, which
-    takes a quarter of the time. A NULL text has no ids, and special tokens
-    written out in a text are ordinary text.
+    takes a quarter of the time. Texts in which a special token is written out,
+    which has an id of its own, or with very long white space go to the
+    tokenizer itself. A NULL text has no ids.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -34,5 +38,13 @@ def text_encoder(tokenizer_file: str) -> Callable[[str | None], array]:
         for token, rank in tokenizer.get_vocab().items()
         if token not in special
     }
-    encode = tiktoken.Encoding("file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: array("I", encode(text or ""))
+    fast = tiktoken.Encoding("file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    long_space = re.compile(rf"(?<!\s)\s{{{_LONG_SPACE}}}")
+
+    def encode(text: str | None) -> array:
+        text = text or ""
+        if any(token in text for token in special) or (len(text) >= _LONG_SPACE and long_space.search(text)):
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids)
+        return array("I", fast(text))
+
+    return encode

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import cleaning, fingerprint, lengths, mixing, neardup, packing, queries, repeats, toxicity, urls, warc
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.tokens import text_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, start string, epoch int"
@@ -60,7 +61,6 @@ def test_packing_round_trip(docs, nothing, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(docs, queries.tokenizer_file(), length=64).collect()
     sequences = {}
     for k, text in enumerate(texts):
@@ -80,6 +80,14 @@ def test_packing_round_trip(docs, nothing, texts):
     assert packing.pack(nothing, queries.tokenizer_file()).count() == 0
 
 
+@pytest.mark.parametrize("text", ["One.<|endoftext|>Two.", f"a{' ' * 1_000_000}b", "\n \t" * 400_000, " " * 99_999 + "c"])
+def test_tokens_are_those_of_the_tokenizer(text):
+    from tokenizers import Tokenizer
+
+    want = Tokenizer.from_file(queries.tokenizer_file()).encode(text).ids
+    assert text_encoder(queries.tokenizer_file())(text).tolist() == want
+
+
 def test_length_histogram(docs, nothing):
     sizes = [r.n_tokens for r in lengths.token_counts(docs, queries.tokenizer_file()).collect()]
     rows = lengths.length_histogram(docs, queries.tokenizer_file()).collect()
