@@ -14,6 +14,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What a page says about its address: a canonical link, or a redirect in its head.
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+#: What relative links of a page start from, if not from its address.
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+_SCHEME = r"\A[A-Za-z][A-Za-z0-9+.\-]*:"
 #: Query parameters that only track where a visitor came from.
 _TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
 
@@ -43,6 +46,35 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` carried out."""
+    closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(F.substr(closed, F.lit(2)), "/")
+    whole = F.concat(F.lit("/"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/"))
+    return F.when(path.contains("/."), whole).otherwise(path)
+
+
+def absolute_url(target: Column, page: Column) -> Column:
+    """The address that ``target`` means in a page; NULL if it stays in the page or is no web address."""
+    own = F.regexp_extract(target, r"(?s)\A([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"(?s)\A[^?#]*(.*)", 1)
+    site = F.regexp_extract(page, r"(?s)\A(.*?://[^/?#]*)", 1)
+    folder = F.regexp_replace(path_of(page), r"[^/]*\z", "")
+    path = F.when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
+    return (
+        F.when(target.rlike(_SCHEME + "//"), target)
+        .when((target == "") | target.startswith("#") | target.rlike(_SCHEME), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)\A(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(site, path_of(page), target))
+        .otherwise(F.concat(site, without_dots(path), rest))
+    )
+
+
 def canonical_url(url: Column) -> Column:
     """The address that sites redirect this one to as a rule.
 
@@ -71,7 +103,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     A rule that fits an address decides on it. Any other address takes part in
     the fate of its aliases: addresses linked by a canonical link, by a redirect
     in the page or by the usual redirects of sites (see :func:`canonical_url`)
-    form a group, and one blocked address blocks the group. An explicit allow
+    form a group, and one blocked address blocks the group. Relative links start
+    from the page's address or its ``base``. An explicit allow
     comes before that: it keeps the addresses that it fits. The rest is allowed.
 
     ``rules`` is a short list written into the query. Only addresses that differ
@@ -86,9 +119,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     address = F.concat(F.lit("//"), canonical_url(F.col("url")))
     targets = [F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REDIRECT)]
-    absolute = F.filter(F.array(*targets), lambda t: t.contains("://"))
+    base = F.coalesce(absolute_url(F.regexp_extract("html", _BASE, 1), F.col("url")), F.col("url"))
+    absolute = F.array_compact(F.transform(F.array(*targets), lambda t: absolute_url(t, base)))
     links = judged.where("host <> ''").select(
-        F.col("url").alias("a"), F.explode(F.concat(F.array(address), F.coalesce(absolute, F.array().cast("array<string>")))).alias("b")
+        F.col("url").alias("a"), F.explode(F.concat(F.array(address), absolute)).alias("b")
     )
     # An address that only one page leads to links nothing, unless it is judged itself.
     named = links.where(F.col("b").contains("://") & ~F.col("b").startswith("//"))

@@ -204,6 +204,29 @@ def test_url_filters(spark):
     assert urls.filter_urls(df.limit(0), rules).count() == 0
 
 
+def test_relative_links_of_pages(spark):
+    rules = [urls.rule("block", "bad.org/x/")]
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        ("https://bad.org/a/b/1?q#f", link.format("/x/1")),
+        ("https://bad.org/a/b/2", refresh.format("../../x/2")),
+        ("https://bad.org/3", refresh.format("x/3")),
+        ("https://bad.org", link.format("./x/./4?from=http://other.net/")),
+        ("https://mirror.net/5", link.format("//bad.org/x/5")),
+        ("https://mirror.net/6", '<base href="//bad.org/x/">' + refresh.format("6")),
+        ("https://good.org/7", link.format("/x/7")),
+        ("https://good.org/8", link.format("#top") + refresh.format("mailto:bad.org/x/8")),
+        ("https://good.org/9", None),
+    ]
+    df = spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in urls.filter_urls(df, rules).collect()}
+    assert got == {k: "block" if k < 6 else "allow" for k in range(len(pages))}
+    cases = [("?p=2", "http://a/b/c?p=2"), ("../../d/..", "http://a/"), ("d#e", "http://a/b/d#e"), ("HTTP://z", "HTTP://z")]
+    links = spark.createDataFrame(cases, "target string, want string")
+    for r in links.select("want", urls.absolute_url(F.col("target"), F.lit("http://a/b/c?q")).alias("got")).collect():
+        assert r.got == r.want
+
+
 def test_quality_counts_match_brute_force(docs, nothing, texts):
     for r in cleaning.judge_quality(docs).collect():
         text = texts[r.doc_id] or ""
