@@ -32,10 +32,8 @@ BOILERPLATE = re.compile(
     rb"|accept (?:all )?cookies|enable javascript|subscribe to our newsletter"
 )
 
-_RESULT = (
-    "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,"
-    "line_chars:long,kept_chars:long>"
-)
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "line_chars", "kept_chars"]
+_RESULT = f"struct<{','.join(f'{name}:long' for name in _COUNTS)},text:string>"
 
 
 @dataclass(frozen=True)
@@ -73,8 +71,25 @@ def line_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return start, ends
 
 
-def measure(block: Block, rules: LineRules) -> list[np.ndarray]:
-    """The columns of ``_RESULT`` for every text of a block."""
+def without_lines(block: Block, start: np.ndarray, end: np.ndarray, failed: np.ndarray) -> list[bytes]:
+    """Each text's lines that have not failed, joined by line feeds; the spans are those of all lines."""
+    text = np.repeat(np.arange(len(block)), block.totals(block.data == 10) + 1)
+    first = np.ones(len(text), dtype=bool)
+    first[1:] = text[1:] != text[:-1]
+    # A line goes with the line feed before it; the first line that is left needs none either.
+    left = np.flatnonzero(~failed)
+    leads = left[np.unique(text[left], return_index=True)[1]]
+    leads = leads[~first[leads]]
+    edges = np.zeros(len(block.data) + 1, dtype=np.int64)
+    np.add.at(edges, np.concatenate((start[failed] - ~first[failed], start[leads] - 1)), 1)
+    np.add.at(edges, np.concatenate((end[failed], start[leads])), -1)
+    stays = np.cumsum(edges[:-1]) == 0
+    data, size = block.data[stays].tobytes(), np.concatenate(([0], np.cumsum(block.totals(stays)))).tolist()
+    return [data[a:b] for a, b in zip(size[:-1], size[1:])]
+
+
+def measure(block: Block, rules: LineRules) -> tuple[list[np.ndarray], list[bytes]]:
+    """The counts for every text of a block, and what is left of it without failed lines."""
     data, texts = block.data, len(block)
     start, end = word_spans(block)
     text_of_word = block.text_of(start)
@@ -82,7 +97,7 @@ def measure(block: Block, rules: LineRules) -> list[np.ndarray]:
     word_chars = span_totals(character, start, end)
     n_words = np.bincount(text_of_word, minlength=texts)
 
-    first, last = line_spans(block)
+    first, last = lines = line_spans(block)
     first_word = np.searchsorted(start, first)
     words = np.searchsorted(start, last) - first_word
     filled = words > 0
@@ -113,7 +128,9 @@ def measure(block: Block, rules: LineRules) -> list[np.ndarray]:
         failed[np.maximum(np.searchsorted(first, notices, side="right") - 1, 0)] = True
     of_words = np.concatenate(([0], np.cumsum(word_chars)))
     chars = of_words[first_word + words] - of_words[first_word]
-    return [
+    failed_lines = np.zeros(len(filled), dtype=bool)
+    failed_lines[filled] = failed
+    counts = [
         n_words,
         np.bincount(text_of_word, weights=word_chars, minlength=texts),
         block.totals(SYMBOLS[data]),
@@ -122,6 +139,7 @@ def measure(block: Block, rules: LineRules) -> list[np.ndarray]:
         np.bincount(text_of_line, weights=chars, minlength=texts),
         np.bincount(text_of_line, weights=np.where(failed, 0, chars), minlength=texts),
     ]
+    return counts, without_lines(block, *lines, failed_lines)
 
 
 def text_measures(rules: LineRules):
@@ -130,28 +148,29 @@ def text_measures(rules: LineRules):
     @F.arrow_udf(_RESULT)
     def measures(texts: pa.Array) -> pa.Array:
         parts = [measure(block, rules) for block in blocks(texts)]
-        names = [f.split(":")[0] for f in _RESULT[7:-1].split(",")]
-        columns = [np.concatenate(c).astype(np.int64) for c in zip(*parts)] or [np.zeros(0, np.int64)] * len(names)
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=names)
+        columns = [np.concatenate(c).astype(np.int64) for c in zip(*(counts for counts, _ in parts))]
+        columns = columns or [np.zeros(0, np.int64)] * len(_COUNTS)
+        left = pa.array([text for _, texts_left in parts for text in texts_left], pa.binary()).cast(pa.string(), safe=False)
+        return pa.StructArray.from_arrays([*map(pa.array, columns), left], names=[*_COUNTS, "text"])
 
     return measures
 
 
 def judge_quality(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """Counts, the basic verdict and the final verdict for every row of ``docs`` (doc_id, text).
+    """Counts, verdicts and the cleaned text for every row of ``docs`` (doc_id, text).
 
     Words are runs of characters other than ASCII white space. A line fails if
     it repeats an earlier line of its text, is full of symbols, menu bars,
     exclamation marks or words said twice, is written in capitals, or holds a
-    site notice. Failed
-    lines are taken out, and a document is kept only if the rest holds at least
-    ``min_kept_share`` of the characters in its words.
+    site notice. Failed lines are taken out, which leaves ``text``, and a
+    document is kept only if that holds at least ``min_kept_share`` of the
+    characters in its words.
 
     ``base_failed`` marks texts of fewer than 20 words and texts with more than
     30 of 100 words inside eight-word runs that they repeat; such texts are
     never kept.
 
-    A NULL or empty text has no words and fails. Repeated rows are judged each
+    A NULL or empty text has no words and fails; its cleaned text is empty. Repeated rows are judged each
     on their own. Columns other than doc_id and text are ignored.
     """
     m = F.col("m")
@@ -163,5 +182,6 @@ def judge_quality(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
             *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
             base_failed.alias("base_failed"),
             (~base_failed & (m.kept_chars >= rules.min_kept_share * m.line_chars)).alias("kept"),
+            m.text.alias("text"),
         )
     )

@@ -71,7 +71,7 @@ def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.judge_quality(table(spark, folder, "documents"))
+    return cleaning.judge_quality(table(spark, folder, "documents")).drop("text")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

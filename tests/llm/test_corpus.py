@@ -244,6 +244,25 @@ def test_quality_counts_match_brute_force(docs, nothing, texts):
     assert cleaning.judge_quality(nothing).count() == 0
 
 
+def test_failed_lines_are_taken_out(spark, docs, texts):
+    # Made-up pages with site notices, menu bars and repeated lines.
+    notice, menu = "© Nobody. All rights reserved.", "Home | News | About"
+    cases = [
+        (f"{menu}\nA été line.\n\n{notice}\nThe end.", "A été line.\n\nThe end."),
+        (f"One.\nTwo.\nOne.\n{notice}", "One.\nTwo."),
+        (f"{notice}\n", ""),
+        (f"{menu}\n{notice}", ""),
+        ("\n", "\n"),
+        ("", ""),
+        (None, ""),
+        (f"{notice}\n\nLast.\n", "\nLast.\n"),
+    ]
+    df = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.text for r in cleaning.judge_quality(df).collect()} == {k: want for k, (_, want) in enumerate(cases)}
+    for r in cleaning.judge_quality(docs).where("n_dup_lines = 0 AND n_symbols = 0 AND kept").collect():
+        assert r.text == texts[r.doc_id]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/1", "same"), (2, "http://a/2\n", "same"), (3, None, None), (4, "http://a/é", ""), (5, "u", "<p>ß</p>")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
