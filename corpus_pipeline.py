@@ -22,9 +22,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = neardup.link_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, a NULL id last.
+
+    Rows are told apart by a stored key of their own, as ids may be missing or repeat.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    linked = neardup.link_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"]
+    kept = (
+        linked.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(rows.select("_row", F.col("doc_id").alias("id")), "_row")
+        .groupBy("component_id")
+        .agg(first.alias("_row"))
+        .select("_row")
+    )
+    return rows.join(stored(kept, "near-duplicates"), "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

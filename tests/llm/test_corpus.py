@@ -17,6 +17,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import cleaning, fingerprint, lengths, mixing, neardup, packing, queries, repeats, toxicity, urls, warc
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.tokens import text_encoder
@@ -167,6 +168,14 @@ def test_near_duplicates_of_a_large_group_near_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in neardup.link_near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    one, other = (" ".join(f"{w}{n}" for n in range(30)) for w in "ab")
+    rows = [(5, one), (5, one), (None, one), (3, one), (5, other), (None, other), (None, "alone"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(3, one), (5, other), (None, "alone"), (7, None)], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 130)] + [(7, k) for k in range(1, 60)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
