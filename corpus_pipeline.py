@@ -41,8 +41,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur before out of the texts; characters cut in half go as well."""
-    left = repeats.remove_repeats(docs)
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    left = repeats.remove_repeats(docs, whole_characters=True)
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     columns = {c: F.col(f"row.`{c}`") for c in docs.columns if c != "text"}
     columns |= {"text": text, "n_chars": F.char_length(text).cast("long")}
     return left.select(*[columns[c].alias(c) for c in docs.columns])

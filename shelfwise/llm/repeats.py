@@ -219,7 +219,21 @@ def compared(runs: DataFrame) -> DataFrame:
     )
 
 
-def cut_repeats(depth: int, names: Sequence[str]):
+def whole(piece: bytes, cut_before: bool, cut_after: bool) -> bytes:
+    """UTF-8 bytes without the parts of characters that were cut in half at either end."""
+    begin, end = 0, len(piece)
+    while cut_before and begin < min(end, 3) and piece[begin] & 0xC0 == 0x80:
+        begin += 1
+    if cut_after:
+        for at in range(end - 1, max(begin, end - 3) - 1, -1):
+            if piece[at] & 0xC0 != 0x80:
+                size = 1 + (piece[at] >= 0xC0) + (piece[at] >= 0xE0) + (piece[at] >= 0xF0)
+                end = at if at + size > end else end
+                break
+    return piece[begin:end]
+
+
+def cut_repeats(depth: int, names: Sequence[str], whole_characters: bool):
     """Take the repeated spans out of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +257,8 @@ def cut_repeats(depth: int, names: Sequence[str]):
                             removed += at + length - reached
                             end = reached = at + length
                     kept.append(data[end:] if end < len(data) else b"")
+                    if whole_characters and gaps:
+                        kept = [whole(piece, k > 0, k < gaps) for k, piece in enumerate(kept)]
                     out.append((len(data), removed, gaps, b"".join(kept)))
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
@@ -251,14 +267,17 @@ def cut_repeats(depth: int, names: Sequence[str]):
     return cut
 
 
-def remove_repeats(docs: DataFrame, depth: int = 100, grams: Sequence[int] = (32, 88)) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, depth: int = 100, grams: Sequence[int] = (32, 88), whole_characters: bool = False
+) -> DataFrame:
     """Remove from every text the bytes of each ``depth``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller doc_id or before in the same one.
     Texts are judged as they come, as UTF-8 bytes; matches may overlap but never
     cross from one text into the next. Returns the columns of ``docs`` as struct
     ``row``, ``n_bytes``, ``n_removed``, the number of removed runs ``n_spans``
-    and the bytes that are left as ``kept``.
+    and the bytes that are left as ``kept``; with ``whole_characters``, what a cut
+    leaves of a character goes as well.
 
     All suffixes are sorted by their first ``depth`` bytes, most significant
     digit first; groups of equal ones are the repeated strings. Each pass sorts
@@ -295,5 +314,5 @@ def remove_repeats(docs: DataFrame, depth: int = 100, grams: Sequence[int] = (32
     return (
         texts.join(compared(runs), ["doc", "copy"], "left")
         .select("row", "text", "spans")
-        .mapInArrow(cut_repeats(depth, names), schema.add("kept", "binary"))
+        .mapInArrow(cut_repeats(depth, names, whole_characters), schema.add("kept", "binary"))
     )

@@ -126,6 +126,16 @@ def test_repeated_rows_count_one_after_the_other(docs, texts):
     assert removed == sum(r[1] for r in without_repeats(both, 100))
 
 
+def test_cut_passages_leave_whole_characters(spark):
+    # Made-up texts with a replacement character of their own; 艀, 艁, 艂 and 鉀 share bytes.
+    passage = "".join(f"{n} " for n in range(60))
+    texts = ["Odd \ufffd sign.", f"x艀{passage}艀y", f"\ufffd艁é{passage}艁\ufffd", f"z鉀{passage}艂"]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    rows = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    want = [*texts[:2], "\ufffd艁é\ufffd", "z"]
+    assert {r.doc_id: (r.text, r.n_chars) for r in rows} == {k: (t, len(t)) for k, t in enumerate(want)}
+
+
 def shingles(text: str | None) -> set:
     words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
