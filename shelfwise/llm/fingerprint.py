@@ -45,6 +45,16 @@ def paragraph_sum(text: Column) -> Column:
     )
 
 
+def with_paragraphs(print_: Column, change: Column) -> Column:
+    """The fingerprint of a text after it gets the paragraphs whose sum is ``change``."""
+    return F.zip_with(print_, change, lambda x, y: (x + y).bitwiseAND(F.lit(MODULUS - 1)))
+
+
+def without_paragraphs(print_: Column, change: Column) -> Column:
+    """The fingerprint of a text after it loses the paragraphs whose sum is ``change``."""
+    return F.zip_with(print_, change, lambda x, y: (x - y).bitwiseAND(F.lit(MODULUS - 1)))
+
+
 def as_text(print_: Column) -> Column:
     """A fingerprint in hexadecimal digits."""
     return F.array_join(F.transform(print_, lambda w: F.lpad(F.hex(w), 16, "0")), "")

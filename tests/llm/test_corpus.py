@@ -346,3 +346,14 @@ def test_likeness_of_very_long_texts(spark):
     # Half of the distinct lines stay, which makes 0.7; equal lines stay alike however many there are.
     assert 0.6 < near[0][0] < 0.8 and near[2][0] > 0.99
     assert near[0][1] < 0.4 and near[2][1] < 0.4
+
+
+def test_fingerprints_are_updated_by_paragraph(spark):
+    texts = ("One line.\nAnother one.\nThe last.", "Another one.", "One line.\nThe last.")
+    df = spark.createDataFrame([texts], "whole string, part string, rest string")
+    whole, part, rest = (fingerprint.paragraph_sum(F.col(c)) for c in df.columns)
+    changed = df.select(
+        (fingerprint.without_paragraphs(whole, part) == rest).alias("less"),
+        (fingerprint.with_paragraphs(rest, part) == whole).alias("more"),
+    )
+    assert tuple(changed.first()) == (True, True)
