@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import cleaning, fingerprint, lengths, mixing, neardup, packing, repeats, toxicity, urls, warc
+from shelfwise.llm import cleaning, fingerprint, lengths, mixing, neardup, packing, pieces, repeats, toxicity, urls, warc
 from shelfwise.plans.storage import new_run_folder
 
 #: Hosts whose addresses may or may not be used; longer entries win.
@@ -38,6 +38,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def mixture(docs: DataFrame) -> DataFrame:
     """Documents mixed to the target weights of their domain, language and source."""
     domain = F.when(F.col("source").isin(CRAWL_SOURCES), "crawl").otherwise("collections")
@@ -93,3 +98,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprint.fingerprints(table(spark, folder, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every text's SentencePiece ids and of the text they decode to."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    decoded = pieces.decode_ids(pieces.encode_texts(docs, piece_model()).drop("text"), piece_model())
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
