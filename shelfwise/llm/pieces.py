@@ -8,9 +8,11 @@ The words of each batch are then checked against the ``sentencepiece`` library.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,11 @@ from pyspark.sql.types import ArrayType, IntegerType
 from shelfwise.llm.textblocks import blocks
 
 #: Texts are encoded in blocks of about this many bytes, which share their distinct words.
-BLOCK_BYTES = 1 << 26
+BLOCK_BYTES = 1 << 25
+#: Longer words are merged one by one.
+LONG = 64
+#: Texts are decoded from about this many ids at a time.
+DECODED_IDS = 1 << 20
 #: Stands for a space inside pieces.
 SPACE = "▁"
 
@@ -59,15 +65,19 @@ def split_words(data: np.ndarray, text_offsets: np.ndarray, cut: np.ndarray) ->
     return words.dictionary_encode(), np.searchsorted(edges, text_offsets)
 
 
-def expand(lists: list, index: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """``lists[i]`` for every i of ``index``, end to end, and where each starts; the last entry is the total."""
-    sizes = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-    flat = np.fromiter((x for items in lists for x in items), dtype=kind, count=int(sizes.sum()))
-    first = np.cumsum(sizes) - sizes
-    taken = sizes[index]
-    offsets = np.zeros(len(index) + 1, dtype=np.int64)
-    np.cumsum(taken, out=offsets[1:])
-    return flat[np.repeat(first[index] - offsets[:-1], taken) + np.arange(offsets[-1])], offsets
+def expand(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values[offsets[i]:offsets[i + 1]]`` for every i of ``index``, end to end, and the offsets of the result."""
+    taken = np.diff(offsets)[index]
+    out = np.zeros(len(index) + 1, dtype=np.int64)
+    np.cumsum(taken, out=out[1:])
+    return values[np.repeat(offsets[index] - out[:-1], taken) + np.arange(out[-1])], out
+
+
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all lists end to end, and their offsets."""
+    offsets = np.zeros(len(lists) + 1, dtype=np.int64)
+    np.cumsum(np.fromiter(map(len, lists), dtype=np.int64, count=len(lists)), out=offsets[1:])
+    return np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=int(offsets[-1])), offsets
 
 
 class PieceVocabulary:
@@ -87,66 +97,133 @@ class PieceVocabulary:
             raise ValueError(f"{model_file} rewrites characters or spaces before encoding")
         special = [sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) for i in range(len(sp))]
         pieces = [sp.id_to_piece(i).replace(SPACE, " ") for i in range(len(sp))]
+        self.size = len(sp)
         self.id_of = {p: i for i, p in enumerate(pieces) if not special[i]}
-        self.cost = {p: -sp.get_score(i) for p, i in self.id_of.items()}
+        self.cost = np.array([-sp.get_score(i) for i in range(len(sp))])
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes_of = [
-            bytes([int(sp.id_to_piece(i)[1:-1], 16)]) if sp.is_byte(i) else b"" if special[i] else p.encode()
-            for i, p in enumerate(pieces)
-        ]
         self.joinable = joinable(p.encode() for p in self.id_of)
         if self.joinable[:0x80, 0x0A].any() or self.joinable[0x0A, :0x80].any():
             raise ValueError(f"{model_file} has pieces that hold line ends")
-
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word, its spaces included: the best-scored pair of neighbours joins first, ties from the left."""
-        symbols: list[str | None] = list(word)
-        cost = self.cost
-        agenda = [
-            (cost[pair], i, pair) for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in cost
-        ]
-        if agenda:
-            heapify(agenda)
-            end = len(symbols)
-            after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-            while agenda:
-                _, i, joined = heappop(agenda)
-                j = after[i]
-                if symbols[i] is None or j == end or symbols[i] + symbols[j] != joined:
-                    continue
-                symbols[i], symbols[j] = joined, None
-                k = after[i] = after[j]
-                if k < end:
-                    before[k] = i
-                    pair = joined + symbols[k]
-                    if pair in cost:
-                        heappush(agenda, (cost[pair], i, pair))
-                h = before[i]
-                if h >= 0:
-                    pair = symbols[h] + joined
-                    if pair in cost:
-                        heappush(agenda, (cost[pair], h, pair))
-        ids = []
-        for symbol in symbols:
-            if symbol is not None:
-                known = self.id_of.get(symbol)
-                ids.extend([known] if known is not None else [self.byte_ids[b] for b in symbol.encode()])
-        return ids
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of many words, all checked against the library.
-
-        The library puts a space before every text. Words that start with one
-        go without it; the others follow a line end, which joins with nothing.
+        # Symbols are ids of pieces; a character without a piece counts from the end of the vocabulary on.
+        self.symbol_of = self.size + np.arange(sys.maxunicode + 1, dtype=np.int64)
+        for p, i in self.id_of.items():
+            if len(p) == 1:
+                self.symbol_of[ord(p)] = i
+        halves = (
+            (self.symbol(p[:n]), self.symbol(p[n:]), i) for p, i in self.id_of.items() for n in range(1, len(p))
+        )
+        pairs = sorted((left << 32 | right, i) for left, right, i in halves if left is not None and right is not None)
+        self.pairs, self.joined = np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
+        self.piece_of = dict(pairs)
+
+    def symbol(self, text: str) -> int | None:
+        return int(self.symbol_of[ord(text)]) if len(text) == 1 else self.id_of.get(text)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece that each pair of neighbours forms, and its cost, infinite if there is none."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        joined = self.joined[at]
+        return joined, np.where(self.pairs[at] == pair, self.cost[joined], np.inf)
+
+    def merge_words(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Join the ``symbols`` of many words, given the word of each.
+
+        The agenda holds every pair of neighbours with its cost. Each step takes
+        the best pair of every word, the leftmost of equals, and puts the pairs
+        that its piece forms on the agenda. Words leave when no pair is left.
+        """
+        done = []
+        last = np.ones(len(symbols), dtype=bool)
+        last[:-1] = word[1:] != word[:-1]
+        joined, cost = self.join(symbols, np.append(symbols[1:], 0))
+        cost[last] = np.inf
+        while len(symbols):
+            first = np.flatnonzero(np.append(True, last[:-1]))
+            sizes = np.diff(np.append(first, len(symbols)))
+            best = np.minimum.reduceat(cost, first)
+            going = np.repeat(best < np.inf, sizes)
+            done.append((symbols[~going], word[~going]))
+            at = np.flatnonzero(going & (cost == np.repeat(best, sizes)))
+            at = at[np.append(True, word[at[1:]] != word[at[:-1]])] if len(at) else at
+            symbols[at] = joined[at]
+            last[at] = last[at + 1]
+            going[at + 1] = False
+            moved = np.cumsum(going) - 1
+            at = moved[at]
+            symbols, word, last, joined, cost = (x[going] for x in (symbols, word, last, joined, cost))
+            left = at[at > 0] - 1
+            for new in (left[~last[left]], at[~last[at]]):
+                joined[new], cost[new] = self.join(symbols[new], symbols[new + 1])
+            cost[at[last[at]]] = np.inf
+        symbols, word = (np.concatenate(x) for x in zip(*done)) if done else (symbols, word)
+        order = np.argsort(word, kind="stable")
+        return symbols[order], word[order]
+
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """:meth:`merge_words` for a single word of any length; its agenda is a heap, from which outdated pairs are skipped."""
+        end = len(symbols)
+        joined, cost = self.join(symbols[:-1], symbols[1:])
+        found = np.flatnonzero(cost < np.inf)
+        agenda = list(zip(cost[found].tolist(), found.tolist(), symbols[found].tolist(), symbols[found + 1].tolist(),
+                          joined[found].tolist()))
+        heapify(agenda)
+        symbols = symbols.tolist()
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        while agenda:
+            _, i, left, right, piece = heappop(agenda)
+            j = after[i]
+            if symbols[i] != left or j == end or symbols[j] != right:
+                continue
+            symbols[i], symbols[j] = piece, -1
+            after[i] = after[j]
+            if after[j] < end:
+                before[after[j]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < end and (made := self.piece_of.get(symbols[a] << 32 | symbols[b])) is not None:
+                    heappush(agenda, (self.cost[made], a, symbols[a], symbols[b], made))
+        return np.array([s for s in symbols if s >= 0], dtype=np.int64)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words end to end, and their offsets; spaces belong to the words."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        symbols = self.symbol_of[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
+        word = np.repeat(np.arange(len(words)), sizes)
+        long = np.flatnonzero(sizes > LONG)
+        if len(long):
+            ends = np.cumsum(sizes)
+            parts = [self.merge_long(symbols[ends[w] - sizes[w] : ends[w]]) for w in long]
+            short = np.repeat(sizes <= LONG, sizes)
+            symbols, word = self.merge_words(symbols[short], word[short])
+            symbols = np.concatenate((symbols, *parts))
+            word = np.concatenate((word, np.repeat(long, [len(p) for p in parts])))
+            order = np.argsort(word, kind="stable")
+            symbols, word = symbols[order], word[order]
+        else:
+            symbols, word = self.merge_words(symbols, word)
+        spelled = symbols >= self.size
+        if spelled.any():
+            characters, which = np.unique(symbols[spelled], return_inverse=True)
+            spelling, offsets = flat([[self.byte_ids[b] for b in chr(c - self.size).encode()] for c in characters])
+            count = np.ones(len(symbols), dtype=np.int64)
+            count[spelled] = np.diff(offsets)[which]
+            symbols, word, spelled = (np.repeat(x, count) for x in (symbols, word, spelled))
+            symbols[spelled] = expand(spelling, offsets, which)[0]
+        return symbols, np.searchsorted(word, np.arange(len(words) + 1))
+
+    def check_words(self, words: list[str], ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Fail unless the library gives every word the same ids.
+
+        It puts a space before each text. Words that start with one go without
+        it; the others follow a line end, which joins with nothing.
         """
-        ids = [self.encode_word(w) for w in words]
         spaced = [w.startswith(" ") for w in words]
-        checked = self.library.encode([w[1:] if s else "\n" + w for w, s in zip(words, spaced)], num_threads=1)
-        for word, own, theirs, s in zip(words, ids, checked, spaced):
-            # A lone space is an empty text to the library, which has no ids.
-            if own != (theirs if s else theirs[2:]) and word != " ":
-                raise RuntimeError(f"{word!r} has ids {own}, but {theirs} in the sentencepiece library")
-        return ids
+        theirs = self.library.encode(
+            [w[1:] if s and len(w) > 1 else "\n" + w for w, s in zip(words, spaced)], num_threads=1
+        )
+        theirs, their_offsets = flat([x if s and len(w) > 1 else x[2:] for x, w, s in zip(theirs, words, spaced)])
+        if not np.array_equal(their_offsets, offsets) or not np.array_equal(theirs, ids):
+            raise RuntimeError("some words have other ids in the sentencepiece library; is this a merge-type model?")
 
 
 @lru_cache(maxsize=2)
@@ -177,9 +254,11 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
             texts = pc.replace_substring(spaced_texts(batch.column(kept.index("text"))), SPACE, " ")
             for block in blocks(texts, BLOCK_BYTES):
                 words, first = split_words(block.data, block.offsets, ~pair_lookup(vocab.joinable, block.data))
-                ids = vocab.encode_words(words.dictionary.to_pylist())
-                values, offsets = expand(ids, words.indices.to_numpy(), np.int32)
-                lists = pa.ListArray.from_arrays(offsets[first].astype(np.int32), pa.array(values))
+                distinct = words.dictionary.to_pylist()
+                ids = vocab.encode_words(distinct)
+                vocab.check_words(distinct, *ids)
+                values, offsets = expand(*ids, words.indices.to_numpy())
+                lists = pa.ListArray.from_arrays(offsets[first].astype(np.int32), pa.array(values.astype(np.int32)))
                 rows = batch.slice(block.first, len(block)).columns
                 yield pa.RecordBatch.from_arrays([*rows, lists], names=schema.names)
 
@@ -199,8 +278,15 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         library = vocabulary(model_file).library
         at = kept.index("ids")
         for batch in batches:
-            ids = [row or [] for row in batch.column(at).to_pylist()]
-            texts = pa.array(library.decode(ids, num_threads=1) if ids else [], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=schema.names)
+            lists = batch.column(at)
+            sizes = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+            row = 0
+            while row < len(batch):
+                done = sizes[row - 1] if row else 0
+                end = max(int(np.searchsorted(sizes, done + DECODED_IDS, side="right")), row + 1)
+                ids = [x.values.to_numpy().tolist() if x.is_valid else [] for x in lists[row:end]]
+                texts = pa.array(library.decode(ids, num_threads=1), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, end - row).columns, texts], names=schema.names)
+                row = end
 
     return encoded.select(*kept).mapInArrow(decode, schema)
