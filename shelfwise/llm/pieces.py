@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from shelfwise.llm.textblocks import blocks
 
 #: Texts are encoded in blocks of about this many bytes, which share their distinct words.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 23
 #: Longer words are merged one by one.
 LONG = 64
 #: Texts are decoded from about this many ids at a time.
@@ -101,6 +101,7 @@ class PieceVocabulary:
         self.id_of = {p: i for i, p in enumerate(pieces) if not special[i]}
         self.cost = np.array([-sp.get_score(i) for i in range(len(sp))])
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.n_bytes = np.array([1 if sp.is_byte(i) else len(p.encode()) for i, p in enumerate(pieces)])
         self.joinable = joinable(p.encode() for p in self.id_of)
         if self.joinable[:0x80, 0x0A].any() or self.joinable[0x0A, :0x80].any():
             raise ValueError(f"{model_file} has pieces that hold line ends")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import cleaning, fingerprint, lengths, mixing, neardup, packing, pieces, repeats, toxicity, urls, warc
+from shelfwise.llm import alignment, cleaning, fingerprint, lengths, mixing, neardup, packing, pieces, repeats, toxicity, urls, warc
 from shelfwise.plans.storage import new_run_folder
 
 #: Hosts whose addresses may or may not be used; longer entries win.
@@ -110,3 +110,13 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the two vocabularies line up in each document, with a digest of the groups."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokenizers(docs, tokenizer_file(), piece_model())
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
