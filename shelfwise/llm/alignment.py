@@ -23,12 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from shelfwise.llm.pieces import SPACE, PieceVocabulary, expand, flat, pair_lookup, spaced_texts, split_words, vocabulary
+from shelfwise.llm.pieces import (
+    SPACE,
+    PieceVocabulary,
+    expand,
+    flat,
+    pair_lookup,
+    portions,
+    spaced_texts,
+    split_words,
+    text_bytes,
+    vocabulary,
+)
 from shelfwise.llm.storage import stored
-from shelfwise.llm.textblocks import blocks, mix, span_totals
+from shelfwise.llm.textblocks import mix, span_totals
 from shelfwise.llm.tokens import _LONG_SPACE, _WORDS, _bytes_of_letters
 
-BLOCK_BYTES = 1 << 23
+#: Texts are aligned in blocks of about this many bytes, which share their distinct words.
+BLOCK_BYTES = 1 << 22
 #: Pairs are dealt to this many hashes of their own.
 SHARDS = 256
 #: So many vectors are summed for each shard before the last sum.
@@ -194,12 +206,10 @@ def alignments(texts: pa.Array, a_file: str, b_file: str) -> Iterator[tuple[int,
     A text that B cannot spell, because it holds the sign that stands for a
     space, has no tokens.
     """
-    texts = spaced_texts(texts)
-    texts = pc.if_else(pc.match_substring(texts, SPACE), pa.scalar("", texts.type), texts)
-    for block in blocks(texts, BLOCK_BYTES):
-        yield block.first, len(block), align(
-            block.data, block.offsets, byte_vocabulary(a_file), vocabulary(b_file)
-        )
+    for row, end in portions(pc.binary_length(texts), BLOCK_BYTES):
+        spaced = spaced_texts(texts[row:end])
+        spaced = pc.if_else(pc.match_substring(spaced, SPACE), pa.scalar("", spaced.type), spaced)
+        yield row, end - row, align(*text_bytes(spaced), byte_vocabulary(a_file), vocabulary(b_file))
 
 
 def shard_of(pairs: np.ndarray) -> np.ndarray:

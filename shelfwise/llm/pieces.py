@@ -23,15 +23,21 @@ from pyspark.sql.types import ArrayType, IntegerType
 from shelfwise.llm.textblocks import blocks
 
 #: Texts are encoded in blocks of about this many bytes, which share their distinct words.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Longer words are merged one by one.
 LONG = 64
 #: Texts are decoded from about this many ids at a time.
-DECODED_IDS = 1 << 20
+DECODED_IDS = 1 << 19
 #: Stands for a space inside pieces.
 SPACE = "▁"
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts end to end, and their offsets."""
+    block = next(blocks(texts, sys.maxsize), None)
+    return (block.data, block.offsets) if block else (np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64))
+
+
 def joinable(tokens: Iterable[bytes]) -> np.ndarray:
     """True at [x, y] if some token has byte y right after byte x, or if y continues a character."""
     table = np.zeros((256, 256), dtype=bool)
@@ -232,6 +238,17 @@ def vocabulary(model_file: str) -> PieceVocabulary:
     return PieceVocabulary(model_file)
 
 
+def portions(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """First and last + 1 of consecutive rows whose sizes add up to ``limit`` at most, but one row at least."""
+    total = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(total):
+        done = total[row - 1] if row else 0
+        end = max(int(np.searchsorted(total, done + limit, side="right")), row + 1)
+        yield row, end
+        row = end
+
+
 def spaced_texts(texts: pa.Array) -> pa.Array:
     """Texts with the space that encoding puts before them; NULL and empty ones stay empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -252,16 +269,17 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model_file)
         for batch in batches:
-            texts = pc.replace_substring(spaced_texts(batch.column(kept.index("text"))), SPACE, " ")
-            for block in blocks(texts, BLOCK_BYTES):
-                words, first = split_words(block.data, block.offsets, ~pair_lookup(vocab.joinable, block.data))
+            column = batch.column(kept.index("text"))
+            for row, end in portions(pc.binary_length(column), BLOCK_BYTES):
+                texts = pc.replace_substring(spaced_texts(column[row:end]), SPACE, " ")
+                data, text_offsets = text_bytes(texts)
+                words, first = split_words(data, text_offsets, ~pair_lookup(vocab.joinable, data))
                 distinct = words.dictionary.to_pylist()
                 ids = vocab.encode_words(distinct)
                 vocab.check_words(distinct, *ids)
                 values, offsets = expand(*ids, words.indices.to_numpy())
                 lists = pa.ListArray.from_arrays(offsets[first].astype(np.int32), pa.array(values.astype(np.int32)))
-                rows = batch.slice(block.first, len(block)).columns
-                yield pa.RecordBatch.from_arrays([*rows, lists], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, end - row).columns, lists], names=schema.names)
 
     return docs.select(*kept).mapInArrow(encode, schema)
 
@@ -280,14 +298,9 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         at = kept.index("ids")
         for batch in batches:
             lists = batch.column(at)
-            sizes = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-            row = 0
-            while row < len(batch):
-                done = sizes[row - 1] if row else 0
-                end = max(int(np.searchsorted(sizes, done + DECODED_IDS, side="right")), row + 1)
+            for row, end in portions(pc.list_value_length(lists), DECODED_IDS):
                 ids = [x.values.to_numpy().tolist() if x.is_valid else [] for x in lists[row:end]]
                 texts = pa.array(library.decode(ids, num_threads=1), pa.string())
                 yield pa.RecordBatch.from_arrays([*batch.slice(row, end - row).columns, texts], names=schema.names)
-                row = end
 
     return encoded.select(*kept).mapInArrow(decode, schema)
