@@ -18,7 +18,9 @@ configuration, so a scheduler sets them with ``--conf``:
 
 Jobs that need one more value read it the same way (``shelfwise.cover_days``,
 ``shelfwise.report_time``, ``shelfwise.moment``, ``shelfwise.backfill_days``,
-``shelfwise.by_location_ids``, ``shelfwise.format``).
+``shelfwise.by_location_ids``, ``shelfwise.format``, ``shelfwise.wanted_days``,
+``shelfwise.store_location_ids``, ``shelfwise.store_picking_type_ids``,
+``shelfwise.backtest_days``, ``shelfwise.least_transfers``).
 """
 
 from __future__ import annotations
@@ -205,6 +207,55 @@ def backdated_moves(spark: SparkSession, path: str) -> DataFrame:
     return ops.backdated_moves(t, p, setting(spark, "report_time", p.end_date))
 
 
+def stock_ageing(spark: SparkSession, path: str) -> DataFrame:
+    """What the stock at ``moment`` consists of; by default at the latest move."""
+    t = read_tables(spark, path)
+    p = job_params(spark, t)
+    return ops.stock_ageing(t, p, setting(spark, "moment", p.end_date))
+
+
+def stock_statement(spark: SparkSession, path: str) -> DataFrame:
+    return _run(spark, path, ops.stock_statement, dated=False)
+
+
+def stock_by_location_tree(spark: SparkSession, path: str) -> DataFrame:
+    return _run(spark, path, ops.stock_by_location_tree, dated=False)
+
+
+# -- planning -------------------------------------------------------------------
+def abc_classes(spark: SparkSession, path: str) -> DataFrame:
+    return _run(spark, path, ops.abc_classes)
+
+
+def demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return _run(spark, path, ops.demand_forecast)
+
+
+def usage_backtest(spark: SparkSession, path: str) -> DataFrame:
+    """The error of average daily usage for each period length in ``backtest_days``."""
+    t = read_tables(spark, path)
+    return ops.usage_backtest(t, job_params(spark, t, dated=False), _ids(spark, "backtest_days", (7, 14, 30, 60, 90)))
+
+
+def replenishment_plan(spark: SparkSession, path: str) -> DataFrame:
+    """What to order so that stock lasts ``wanted_days``, default 30."""
+    t = read_tables(spark, path)
+    return ops.replenishment_plan(t, job_params(spark, t), int(setting(spark, "wanted_days", 30)))
+
+
+def store_balancing(spark: SparkSession, path: str) -> DataFrame:
+    """Shares of the stores ``store_location_ids``, which deliver by ``store_picking_type_ids``."""
+    t = read_tables(spark, path)
+    p = job_params(spark, t).replace(picking_type_ids=_ids(spark, "store_picking_type_ids", (3, 5)))
+    return ops.store_balancing(t, p, _ids(spark, "store_location_ids", (5, 6)))
+
+
+def sold_together(spark: SparkSession, path: str) -> DataFrame:
+    """Product pairs that at least ``least_transfers`` transfers contain, default 5."""
+    t = read_tables(spark, path)
+    return ops.sold_together(t, job_params(spark, t, dated=False), int(setting(spark, "least_transfers", 5)))
+
+
 # -- flagship and its views ---------------------------------------------------
 def adu_dii(spark: SparkSession, path: str) -> DataFrame:
     return _run(spark, path, ops.adu_dii)

@@ -4,6 +4,7 @@ Each takes the input tables and a :class:`~shelfwise.params.ReportParams` and
 returns a lazy DataFrame; nothing is collected to the driver.
 """
 
+from shelfwise.operators.ageing import stock_ageing
 from shelfwise.operators.availability import (
     active_days,
     product_availability,
@@ -12,6 +13,7 @@ from shelfwise.operators.availability import (
     negative_balance_days,
     stockout_days,
 )
+from shelfwise.operators.baskets import sold_together
 from shelfwise.operators.cover import (
     adu,
     adu_dii,
@@ -22,6 +24,7 @@ from shelfwise.operators.cover import (
     low_cover_products,
     pool_cover,
 )
+from shelfwise.operators.forecast import demand_forecast, usage_backtest
 from shelfwise.operators.ledger import (
     backdated_moves,
     calendar,
@@ -31,16 +34,22 @@ from shelfwise.operators.ledger import (
     pool_flows,
     stock_as_of,
 )
+from shelfwise.operators.locations import stock_by_location_tree
 from shelfwise.operators.products import (
     eligible_products,
     product_labels,
     template_display_names,
     template_translations,
 )
+from shelfwise.operators.ranking import abc_classes
+from shelfwise.operators.replenishment import replenishment_plan, store_balancing
 from shelfwise.operators.sales import daily_sales, returns_data, sale_lines, sales_data
+from shelfwise.operators.statement import stock_statement
 from shelfwise.operators.stock import stock_by_location, stock_data, stock_reconciliation
 
 __all__ = [
+    "abc_classes", "demand_forecast", "replenishment_plan", "sold_together", "stock_ageing",
+    "stock_by_location_tree", "stock_statement", "store_balancing", "usage_backtest",
     "active_days", "adu", "adu_dii", "adu_dii_by_location", "adu_trend", "product_availability",
     "backdated_moves", "calendar", "closing_stock", "daily_balance", "daily_moves", "daily_sales",
     "dead_stock", "dii", "eligible_products", "low_cover_products", "movement_legs",

@@ -12,7 +12,18 @@ import duckdb
 import pytest
 
 from shelfwise import jobs
-from shelfwise.operators import ledger, products, quality, sales, stock
+from shelfwise.operators import (
+    ageing,
+    baskets,
+    ledger,
+    locations,
+    products,
+    quality,
+    ranking,
+    sales,
+    statement,
+    stock,
+)
 from shelfwise.sources import files
 from shelfwise.sqlcheck import LATEST_MOVE, reference_sql
 
@@ -34,6 +45,11 @@ CASES = [
     ("repeated_move_lines", quality, {}),
     ("catalog_validation", quality, {}),
     ("ledger_scan", files, {}),
+    ("stock_ageing", ageing, {"moment": LATEST_MOVE}),
+    ("stock_statement", statement, {}),
+    ("stock_by_location_tree", locations, {}),
+    ("abc_classes", ranking, {}),
+    ("sold_together", baskets, {"least": 5}),
 ]
 
 
