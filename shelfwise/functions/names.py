@@ -21,11 +21,14 @@ _TRANSLATIONS = "array<map<string,string>>"
 
 def translation_map(name: Column) -> Column:
     """The locale -> text map of a JSON object name; NULL for anything else."""
-    # In brackets, only a whole object gives a list of one; text after it does not parse.
-    listed = F.from_json(F.concat(F.lit("["), name, F.lit("]")), _TRANSLATIONS, {"allowSingleQuotes": "false"})
+    # In brackets, only a whole object gives a list of one; text after it does not parse, unless
+    # it starts with a bracket of its own. As a value of another object, such text does not parse either.
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), name, F.lit("]")), _TRANSLATIONS, strict)
+    inner = F.from_json(F.concat(F.lit('{"x":'), name, F.lit("}")), "map<string,map<string,string>>", strict)
     keys = F.array_distinct(F.map_keys(listed[0]))
     once = F.map_from_arrays(keys, F.transform(keys, lambda k: F.try_element_at(listed[0], k)))
-    return F.when(name.rlike(r"^\s*\{") & (F.size(listed) == 1), once)
+    return F.when(name.rlike(r"^\s*\{") & (F.size(listed) == 1) & (F.size(inner) == 1), once)
 
 
 def display_name(name: Column, locale: str = DEFAULT_LOCALE) -> Column:

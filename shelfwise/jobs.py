@@ -314,7 +314,7 @@ def report_export(spark: SparkSession, path: str) -> DataFrame:
     fmt = setting(spark, "format", "parquet")
     target = output_dir(spark, "report_export")
     generated = setting(spark, "generated_at", p.end_date)
-    manifest = report_plan.run_report(spark, t, p, target, generated, fmt=fmt)
+    manifest = report_plan.run_report(spark, t, p, target, generated, fmt=fmt, for_business=True)
     status = manifest.where(F.col("name") == "adu_dii").first()["status"]
     if status != "OK":
         raise RuntimeError(f"the report's adu_dii was not stored: {status}")
@@ -349,5 +349,4 @@ def snapshot_validation(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ledger_validation(spark: SparkSession, path: str) -> DataFrame:
-    out = output_dir(spark, "ledger_validation")
-    return quality.write_ledger_validation(read_tables(spark, path), f"{out}/clean", f"{out}/quarantine")
+    return quality.write_ledger_validation(read_tables(spark, path), output_dir(spark, "ledger_validation"))

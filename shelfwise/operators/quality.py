@@ -174,19 +174,17 @@ def ledger_validation(t: InventoryTables) -> DataFrame:
     return _ledger_checked(t).where(F.col("reason").isNotNull()).select("id", "reason")
 
 
-def write_ledger_validation(t: InventoryTables, clean_path: str, quarantine_path: str,
-                            fmt: str = "parquet") -> DataFrame:
-    """Store passing lines at ``clean_path`` and failing ones with their reason at
-    ``quarantine_path``; returns the failures read back as ``id, reason``.
+def write_ledger_validation(t: InventoryTables, path: str, fmt: str = "parquet") -> DataFrame:
+    """Store passing lines in the table ``outcome=clean`` under ``path`` and failing ones,
+    with their reason, in ``outcome=quarantine``; returns the failures read back as ``id, reason``.
 
-    The checked ledger is written once to the quarantine path with its reason
-    and once, filtered, to the clean path; both replace an earlier run.
+    Both tables come from one pass over the ledger and replace those of an earlier run.
     """
-    checked = _ledger_checked(t)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").format(fmt).save(quarantine_path)
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").format(fmt).save(clean_path)
-    spark = t.move_lines.sparkSession
-    return spark.read.format(fmt).load(quarantine_path).select("id", "reason")
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked = _ledger_checked(t).withColumn("outcome", outcome)
+    checked.write.mode("overwrite").partitionBy("outcome").format(fmt).save(path)
+    stored = t.move_lines.sparkSession.read.format(fmt).schema(checked.schema).load(path)
+    return stored.where("outcome = 'quarantine'").select("id", "reason")
 
 
 def write_snapshot_validation(t: InventoryTables, quarantine_path: str, fmt: str = "parquet") -> DataFrame:

@@ -185,10 +185,12 @@ class Pools:
 
     def pool_of(self, location: Column) -> Column:
         """The pool id a location belongs to, NULL outside every pool."""
-        expr = None
+        # Pools of one location named after it need a single lookup, however many there are.
+        own = [pool_id for pool_id, locations in self.groups if set(locations) == {pool_id}]
+        expr = F.when(location.isin(own), location) if own else F
         for pool_id, locations in self.groups:
-            cond = location.isin(list(locations))
-            expr = F.when(cond, F.lit(pool_id)) if expr is None else expr.when(cond, F.lit(pool_id))
+            if set(locations) != {pool_id}:
+                expr = expr.when(location.isin(list(locations)), F.lit(pool_id))
         return expr.cast("bigint")
 
     def touches(self, source: Column, dest: Column) -> Column:

@@ -152,8 +152,7 @@ def merge_balance_history(t: InventoryTables, base: ReportParams, table_path: st
     if a < first:
         window = ReportParams.for_days(a, end, **pool)
         openings, flows = _flows(t, window)
-        restated = expand_daily(openings, flows, window).checkpoint(eager=True)
-        _write_days(restated, table_path)
+        _write_days(expand_daily(openings, flows, window), table_path)
         return read_balance_history(spark, table_path)
 
     # One ledger scan, stored, serves both the check for restated days and the restatement:
@@ -177,9 +176,10 @@ def merge_balance_history(t: InventoryTables, base: ReportParams, table_path: st
         )
         openings = eligible.join(before, "product_id", "left")
         flows = flows.where(F.col("day") >= date_lit(start))
-    # Cut the lineage to the stored files before overwriting days of the same table.
-    restated = expand_daily(openings, flows, window).checkpoint(eager=True)
-    if restated.isEmpty():
+    # Only the openings are read from the stored days, which the same table now replaces.
+    openings = openings.checkpoint(eager=True)
+    restated = expand_daily(openings, flows, window)
+    if openings.isEmpty():
         _empty_days(restated, table_path, window)
     else:
         _write_days(restated, table_path)

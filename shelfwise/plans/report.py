@@ -45,13 +45,13 @@ MANIFEST_SCHEMA = StructType([
 # Output order of each result, restored when a stored result is read back:
 # files are not read in the order they were written.
 RESULT_ORDER = {
-    "sales_data": (("TOTAL_SOLD", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
-    "stock_data": (("ON_HAND_QTY", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
-    "calendar": (("DAY", "asc"),),
-    "daily_moves": (("PRODUCT_ID", "asc"), ("DAY", "asc")),
-    "opening_stock": (("OPENING_QTY", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
-    "active_days": (("ACTIVE_DAYS", "desc_nulls_first"), ("PRODUCT_ID", "asc")),
-    "adu_dii": (("ADU_VALUE", "desc_nulls_last"), ("PRODUCT_ID", "asc")),
+    "sales_data": (("total_sold", "desc_nulls_first"), ("product_id", "asc")),
+    "stock_data": (("on_hand_qty", "desc_nulls_first"), ("product_id", "asc")),
+    "calendar": (("day", "asc"),),
+    "daily_moves": (("product_id", "asc"), ("day", "asc")),
+    "opening_stock": (("opening_qty", "desc_nulls_first"), ("product_id", "asc")),
+    "active_days": (("active_days", "desc_nulls_first"), ("product_id", "asc")),
+    "adu_dii": (("adu_value", "desc_nulls_last"), ("product_id", "asc")),
 }
 
 # Results built from the ledger's daily pool flows, and from its pool sales.
@@ -157,30 +157,31 @@ def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "
         df = df.select([F.regexp_replace(c, r"\A\\", "").alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
     if name not in RESULT_ORDER:
         return df
-    return df.orderBy(*[getattr(F.col(c), how)() for c, how in RESULT_ORDER[name]])
+    columns = {c.lower(): c for c in df.columns}
+    return df.orderBy(*[getattr(F.col(columns[c]), how)() for c, how in RESULT_ORDER[name]])
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet", locale: str = DEFAULT_LOCALE) -> int:
-    """Store ``df`` for business users at ``path`` (replacing it); returns the rows written."""
-    out = export_frame(df, locale)
+def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Store ``df`` at ``path`` (replacing it); returns the rows written."""
     obs = Observation()
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     _writer(out, fmt).save(path)
     return int(obs.get["rows"])
 
 
 def export_result(df: DataFrame, path: str, fmt: str = "parquet", locale: str = DEFAULT_LOCALE) -> DataFrame:
     """Write ``df`` as an exported dataset and return it read back."""
-    write_result(df, path, fmt, locale)
-    return read_result(df.sparkSession, path, export_frame(df, locale).schema, fmt)
+    exported = export_frame(df, locale)
+    write_result(exported, path, fmt)
+    return read_result(df.sparkSession, path, exported.schema, fmt)
 
 
-def _store_nothing(spark: SparkSession, build, path: str, fmt: str, locale: str) -> None:
+def _store_nothing(spark: SparkSession, build, path: str, fmt: str) -> None:
     """Replace a failed result by an empty dataset, so no earlier run's rows stay."""
     try:
-        schema = export_frame(build(), locale).schema
+        schema = build().schema
     except Exception:
-        schema = StructType([StructField("PRODUCT_ID", LongType())])
+        schema = StructType([StructField("product_id", LongType())])
     _writer(spark.createDataFrame([], schema), fmt).save(path)
 
 
@@ -211,9 +212,13 @@ def run_report(
     fmt: str = "parquet",
     results: tuple[str, ...] = REPORT_RESULTS,
     locale: str = DEFAULT_LOCALE,
+    for_business: bool = False,
 ) -> DataFrame:
     """Run the report and return its manifest ``name, row_count, status``.
 
+    Results are stored as they are, or, ``for_business``, with upper-case headers
+    and resolved names (:func:`export_frame`).
+
     Parameters given as a dict are validated before any work is done.
     """
     if isinstance(p, dict):
@@ -224,16 +229,18 @@ def run_report(
     base = out_dir.rstrip("/")
     stages = store_shared_stages(t, p, f"{base}/_stages", results)
     builders = report_results(spark, t, p, stages)
+    if for_business:
+        builders = {name: lambda build=build: export_frame(build(), locale) for name, build in builders.items()}
     rows = []
     for name in results:
         try:
             if name not in builders:
                 raise KeyError(f"unknown result {name}")
-            count = write_result(builders[name](), f"{base}/{name}", fmt, locale)
+            count = write_result(builders[name](), f"{base}/{name}", fmt)
             rows.append((name, count, "OK"))
         except Exception as exc:
             rows.append((name, 0, f"ERROR: {_message(exc)}"))
-            _store_nothing(spark, builders.get(name), f"{base}/{name}", fmt, locale)
+            _store_nothing(spark, builders.get(name), f"{base}/{name}", fmt)
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
     report_parameters(spark, p, generated_at).coalesce(1).write.mode("overwrite").parquet(

@@ -29,6 +29,9 @@ CASES = [
     ("{'en_US': 'Box'}", "{'en_US': 'Box'}"),
     ('\n{"en_US":"Box"}', "Box"),
     ('{"en_US":5,"a":"x"}', "x"),
+    ('{"en_US":"Box"}]', '{"en_US":"Box"}]'),
+    ('{"en_US":"Box"}] old', '{"en_US":"Box"}] old'),
+    ('{"en_US":"Box"}}', '{"en_US":"Box"}}'),
     ('{"en_US":"Box"},{"en_US":"Lid"}', '{"en_US":"Box"},{"en_US":"Lid"}'),
 ]
 

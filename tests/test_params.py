@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.params import Pools, ReportParams
 
@@ -48,3 +49,11 @@ def test_pools():
     assert pools.all_locations == [5, 6]
     with pytest.raises(ValueError):
         Pools.each_location([5, 5])
+
+
+def test_many_single_location_pools_need_one_lookup(spark):
+    pools = Pools.each_location(range(1, 2001))
+    rows = spark.range(0, 2003).select("id", pools.pool_of(F.col("id")).alias("pool")).collect()
+    assert all(r.pool == (r.id if 1 <= r.id <= 2000 else None) for r in rows)
+    mixed = Pools(((5, (5,)), (7, (8, 9))))
+    assert [r[0] for r in spark.range(5, 10).select(mixed.pool_of(F.col("id"))).collect()] == [5, None, None, 7, 7]

@@ -27,7 +27,7 @@ def test_report_run_writes_every_result(spark, tables, scratch):
     assert counts == {"sales_data": 7, "stock_data": 7, "calendar": 7, "daily_moves": 14,
                       "opening_stock": 6, "active_days": 12, "adu_dii": 11}
     stored = spark.read.parquet(os.path.join(scratch, "adu_dii"))
-    assert stored.count() == 11 and "ADU_VALUE" in stored.columns
+    assert stored.count() == 11 and stored.columns == ops.adu_dii(tables, golden.PARAMS).columns
     params = {r.parameter: r.value for r in spark.read.parquet(os.path.join(scratch, "report_parameters")).collect()}
     assert params["period_days"] == "7" and params["start_date"] == "2024-03-04"
 

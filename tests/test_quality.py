@@ -91,9 +91,9 @@ def test_ledger_validation(spark, scratch, key_lookup):
     want = {101: "unknown_product", 102: "unknown_location", 103: "unknown_picking",
             104: "missing_state", 105: "missing_quantity"}
     assert dict(quality.ledger_validation(t).collect()) == want
-    failed = quality.write_ledger_validation(t, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine"))
+    failed = quality.write_ledger_validation(t, os.path.join(scratch, "checked"))
     assert dict(failed.collect()) == want
-    clean = spark.read.parquet(os.path.join(scratch, "clean"))
+    clean = spark.read.parquet(os.path.join(scratch, "checked", "outcome=clean"))
     assert sorted(r.id for r in clean.collect()) == [1, 2, 3, 106]
 
 
