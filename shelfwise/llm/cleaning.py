@@ -88,6 +88,17 @@ def without_lines(block: Block, start: np.ndarray, end: np.ndarray, failed: np.n
     return [data[a:b] for a, b in zip(size[:-1], size[1:])]
 
 
+def notice_starts(block: Block) -> np.ndarray:
+    """Where notices start; texts stand end to end, so a phrase that runs on into the next text is none."""
+    data, found, at = block.data.tobytes(), [], 0
+    while notice := BOILERPLATE.search(data, at):
+        at = notice.start()
+        if notice.end() <= block.offsets[block.text_of(at) + 1]:
+            found.append(at)
+        at += 1
+    return np.array(found, dtype=np.int64)
+
+
 def measure(block: Block, rules: LineRules) -> tuple[list[np.ndarray], list[bytes]]:
     """The counts for every text of a block, and what is left of it without failed lines."""
     data, texts = block.data, len(block)
@@ -123,7 +134,7 @@ def measure(block: Block, rules: LineRules) -> tuple[list[np.ndarray], list[byte
         | (stutters > rules.stutter_share * words)
         | ((upper > rules.upper_share * (upper + total(_LOWER))) & (words >= rules.short_line_words))
     )
-    notices = np.array([m.start() for m in BOILERPLATE.finditer(data.tobytes())], dtype=np.int64)
+    notices = notice_starts(block)
     if len(notices) and len(first):
         failed[np.maximum(np.searchsorted(first, notices, side="right") - 1, 0)] = True
     of_words = np.concatenate(([0], np.cumsum(word_chars)))

@@ -51,7 +51,8 @@ def leaf_budgets(
     among siblings as long as they can fill it, and only then reaches the next
     level up.
     """
-    paths = [F.concat_ws("/", *[F.coalesce(c, F.lit("")) for c in levels[: n + 1]]) for n in range(len(levels))]
+    # A node is known by the values of its levels: joined to one text, different ones could read the same.
+    paths = [F.struct(*levels[: n + 1]) for n in range(len(levels))]
     nodes = leaves.select(*levels, "supply", *[p.alias(f"_path{n}") for n, p in enumerate(paths)])
     nodes = nodes.withColumn("capacity", F.col("supply").cast("double") * max_epochs)
     total = F.lit(budget).cast("double") if budget is not None else F.sum("supply").over(Window.partitionBy()).cast("double")
@@ -62,7 +63,8 @@ def leaf_budgets(
         level = tree.groupBy(*parent, F.col(f"_path{n}").alias("node")).agg(
             F.sum("capacity").alias("capacity"), F.first("share").alias("budget")
         )
-        weight = F.coalesce(F.try_element_at(weight_of, "node"), F.lit(1.0)) if weights else F.lit(1.0)
+        name = F.concat_ws("/", *[F.coalesce(F.col("node")[c], F.lit("")) for c in levels[: n + 1]])
+        weight = F.coalesce(F.try_element_at(weight_of, name), F.lit(1.0)) if weights else F.lit(1.0)
         dealt = weighted_shares(level.withColumn("weight", weight.cast("double")), parent)
         dealt = dealt.select(F.col("node").alias(f"_path{n}"), F.col("share"))
         tree = tree.drop("share").join(dealt, f"_path{n}")

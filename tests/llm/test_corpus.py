@@ -204,6 +204,39 @@ def test_mixture_reaches_its_budgets(spark, docs, nothing):
     assert mixing.mix(nothing, queries.tokenizer_file(), [F.col("lang")], {}).count() == 0
 
 
+def test_mixture_tells_all_level_values_apart(spark):
+    """NULL, empty text and slashes in the levels; budgets against a loop over the same tree."""
+    leaves = [("a", "b/c", 500), ("a/b", "c", 300), (None, "x", 200), ("", "x", 200), ("a", None, 40), ("a", "", 60)]
+    table = spark.createDataFrame(leaves, "d string, s string, supply long")
+    got = {(r.d, r.s): r.tokens for r in mixing.leaf_budgets(table, ["d", "s"], {"a": 2.0}, 1000, 1).collect()}
+
+    def deal(budget: float, children: dict) -> dict:
+        """Children as weight and capacity; those that run short give all they have."""
+        shares, left = {}, dict(children)
+        while left:
+            per_weight = budget / sum(w for w, _ in left.values())
+            short = {k: c for k, (w, c) in left.items() if c <= per_weight * w}
+            if not short:
+                return shares | {k: per_weight * w for k, (w, _) in left.items()}
+            shares |= short
+            budget -= sum(short.values())
+            left = {k: v for k, v in left.items() if k not in short}
+        return shares
+
+    supply = Counter()
+    for d, _, n in leaves:
+        supply[d] += n
+    domains = deal(1000, {d: (2.0 if d == "a" else 1.0, n) for d, n in supply.items()})
+    want = {(d, s): int(x) for d in domains
+            for s, x in deal(domains[d], {s: (1.0, n) for e, s, n in leaves if e == d}).items()}
+    assert got == want and len(got) == len(leaves)
+
+    rows = [(k, "stone river " * 5, d, s) for k, (d, s, _) in enumerate(leaves)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, d string, s string")
+    mixed = mixing.mix(docs.withColumn("epoch", F.lit(0)), queries.tokenizer_file(), [F.col("d"), F.col("s")], {})
+    assert max(Counter((r.doc_id, r.epoch) for r in mixed.collect()).values()) == 1
+
+
 def test_url_filters(spark):
     rules = [urls.rule("allow", "org/"), urls.rule("block", "bad.org/x"), urls.rule("block", "com/de/")]
     canonical = '<link rel="canonical" href="http://www.bad.org/x/1">'
@@ -263,6 +296,14 @@ def test_quality_counts_match_brute_force(docs, nothing, texts):
     assert cleaning.judge_quality(nothing).count() == 0
 
 
+def test_notices_do_not_run_on_into_the_next_text(spark):
+    # Made-up texts; joined end to end, the first two would spell a notice.
+    words = " ".join(f"word{k}" for k in range(30))
+    texts = [f"{words} all rights", f" reserved {words}", f"{words} all rights reserved"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.kept for r in cleaning.judge_quality(df).collect()} == {0: True, 1: True, 2: False}
+
+
 def test_failed_lines_are_taken_out(spark, docs, texts):
     # Made-up pages with site notices, menu bars and repeated lines.
     notice, menu = "© Nobody. All rights reserved.", "Home | News | About"
