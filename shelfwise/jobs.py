@@ -20,7 +20,7 @@ Jobs that need one more value read it the same way (``shelfwise.cover_days``,
 ``shelfwise.report_time``, ``shelfwise.moment``, ``shelfwise.backfill_days``,
 ``shelfwise.by_location_ids``, ``shelfwise.format``, ``shelfwise.wanted_days``,
 ``shelfwise.store_location_ids``, ``shelfwise.store_picking_type_ids``,
-``shelfwise.backtest_days``, ``shelfwise.least_transfers``).
+``shelfwise.backtest_days``, ``shelfwise.simulated_covers``, ``shelfwise.delivery_days``, ``shelfwise.closing_date``, ``shelfwise.least_transfers``).
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ from shelfwise.params import (
 )
 from shelfwise.plans import backfill as backfill_plan
 from shelfwise.plans import report as report_plan
+from shelfwise.plans.closing import close_ledger
 from shelfwise.plans.storage import new_run_folder
 from shelfwise.sources.files import InventoryTables, ledger_scan as _ledger_scan, read_tables
 from shelfwise.sources.jdbc import JdbcConnection, read_jdbc_tables
@@ -214,6 +215,13 @@ def stock_ageing(spark: SparkSession, path: str) -> DataFrame:
     return ops.stock_ageing(t, p, setting(spark, "moment", p.end_date))
 
 
+def stock_tracing(spark: SparkSession, path: str) -> DataFrame:
+    """Which arrivals all stock that left up to ``moment`` came from; by default up to the latest move."""
+    t = read_tables(spark, path)
+    p = job_params(spark, t)
+    return ops.stock_tracing(t, p, setting(spark, "moment", p.end_date))
+
+
 def stock_statement(spark: SparkSession, path: str) -> DataFrame:
     return _run(spark, path, ops.stock_statement, dated=False)
 
@@ -237,6 +245,13 @@ def usage_backtest(spark: SparkSession, path: str) -> DataFrame:
     return ops.usage_backtest(t, job_params(spark, t, dated=False), _ids(spark, "backtest_days", (7, 14, 30, 60, 90)))
 
 
+def cover_simulation(spark: SparkSession, path: str) -> DataFrame:
+    """Lost sales and mean stock for each of ``simulated_covers``, with orders that take ``delivery_days``."""
+    t = read_tables(spark, path)
+    covers = _ids(spark, "simulated_covers", (7, 14, 30, 60, 90))
+    return ops.cover_simulation(t, job_params(spark, t, dated=False), covers, int(setting(spark, "delivery_days", 7)))
+
+
 def replenishment_plan(spark: SparkSession, path: str) -> DataFrame:
     """What to order so that stock lasts ``wanted_days``, default 30."""
     t = read_tables(spark, path)
@@ -334,6 +349,14 @@ def jdbc_ledger(spark: SparkSession, url: str, user: str = "", password: str = "
     return _ledger_scan(read_jdbc_tables(spark, conn, num_partitions=num_partitions))
 
 
+def ledger_closing(spark: SparkSession, path: str) -> DataFrame:
+    """Close all lines before ``closing_date``, by default the first day of the latest move's year."""
+    t = read_tables(spark, path)
+    cutoff = setting(spark, "closing_date") or datetime(latest_move(t).year, 1, 1)
+    out = output_dir(spark, "ledger_closing")
+    return close_ledger(t, cutoff, f"{out}/archive", f"{out}/stock_move_line")
+
+
 # -- data checks ------------------------------------------------------------------
 def repeated_move_lines(spark: SparkSession, path: str) -> DataFrame:
     return quality.repeated_move_lines(read_tables(spark, path))

@@ -4,7 +4,7 @@ Each takes the input tables and a :class:`~shelfwise.params.ReportParams` and
 returns a lazy DataFrame; nothing is collected to the driver.
 """
 
-from shelfwise.operators.ageing import stock_ageing
+from shelfwise.operators.ageing import stock_ageing, stock_tracing
 from shelfwise.operators.availability import (
     active_days,
     product_availability,
@@ -44,12 +44,13 @@ from shelfwise.operators.products import (
 from shelfwise.operators.ranking import abc_classes
 from shelfwise.operators.replenishment import replenishment_plan, store_balancing
 from shelfwise.operators.sales import daily_sales, returns_data, sale_lines, sales_data
+from shelfwise.operators.simulation import cover_simulation
 from shelfwise.operators.statement import stock_statement
 from shelfwise.operators.stock import stock_by_location, stock_data, stock_reconciliation
 
 __all__ = [
-    "abc_classes", "demand_forecast", "replenishment_plan", "sold_together", "stock_ageing",
-    "stock_by_location_tree", "stock_statement", "store_balancing", "usage_backtest",
+    "abc_classes", "cover_simulation", "demand_forecast", "replenishment_plan", "sold_together", "stock_ageing",
+    "stock_by_location_tree", "stock_statement", "stock_tracing", "store_balancing", "usage_backtest",
     "active_days", "adu", "adu_dii", "adu_dii_by_location", "adu_trend", "product_availability",
     "backdated_moves", "calendar", "closing_stock", "daily_balance", "daily_moves", "daily_sales",
     "dead_stock", "dii", "eligible_products", "low_cover_products", "movement_legs",

@@ -13,11 +13,13 @@ from decimal import Decimal as D
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import operators as ops
 from shelfwise.operators.forecast import ledger_span
 from shelfwise.operators.replenishment import rounded, store_shares
 from shelfwise.params import ReportParams
+from shelfwise.plans.closing import close_ledger
 from shelfwise.schemas import LOCATION, MOVE_LINE, QUANT
 from shelfwise.sources.files import read_tables
 from tests import golden
@@ -202,3 +204,52 @@ def test_sold_together_for_any_block_size(small):
     p = ReportParams(end_date="2024-12-31")
     default, tiny = ({tuple(r) for r in ops.sold_together(small, p, 2, n).collect()} for n in (500, 1))
     assert default == tiny and default
+
+
+def test_stock_tracing_by_hand(spark, hand_made):
+    day = datetime(2024, 3, 1, 9)
+    moves = [(4, 5, 0, 5), (4, 5, 1, 5), (5, 8, 2, 3), (5, 8, 2, 4), (5, 8, 4, 6), (4, 5, 6, 1), (5, 5, 6, 9)]
+    lines = [(n, 1, None, a, b, "done", day + timedelta(days=d), D(q)) for n, (a, b, d, q) in enumerate(moves, 1)]
+    rows = ops.stock_tracing(with_rows(spark, hand_made, move_lines=lines), golden.PARAMS, golden.END).collect()
+    assert sorted((r.departure_id, r.arrival_id or 0, r.traced_qty, r.days_held) for r in rows) == [
+        (3, 1, 3, 2), (4, 1, 2, 2), (4, 2, 2, 1),
+        (5, 0, 2, None), (5, 2, 3, 3), (5, 6, 1, -2),  # two never arrived, one came later
+    ]
+
+
+def test_closed_ledger_gives_the_same_reports(small, scratch):
+    cutoff = "2024-07-01"
+    closed = close_ledger(small, cutoff, f"{scratch}/archive", f"{scratch}/ledger")
+    assert closed.agg(F.sum("line_count")).first()[0] == small.move_lines.count() and closed.count() < small.move_lines.count()
+    tables = dataclasses.replace(small, move_lines=closed)
+    p = ReportParams(end_date="2024-07-30", period_days=30)
+    assert p.start_date == datetime(2024, 7, 1)
+    for report in (ops.opening_stock, ops.daily_balance, ops.adu_dii):
+        assert sorted(map(str, report(tables, p).collect())) == sorted(map(str, report(small, p).collect()))
+
+
+def test_cover_simulation_equals_a_loop(small):
+    first, last = (moment.date() for moment in ledger_span(small))
+    whole = ReportParams.for_days(first, last)
+    sold = {(r.product_id, r.day): max(r.sold_qty or D(0), D(0)) for r in ops.daily_sales(small, whole).collect()}
+    days = defaultdict(list)
+    for r in ops.daily_balance(small, whole).collect():
+        days[r.product_id].append((r.day, r.running_qty - r.daily_net_qty > 0 or r.daily_in_qty > 0))
+    p = ReportParams(end_date=last, period_days=5)
+    got = {(r.product_id, r.cover_days): tuple(r)[2:] for r in ops.cover_simulation(small, p, [7, 30], 3).collect()}
+    want = {}
+    for product in {x for (x, _), q in sold.items() if q > 0} & days.keys():
+        past = sorted(days[product])
+        demand = [sold.get((product, day), D(0)) for day, _ in past]
+        for cover in (7, 30):
+            stock, lost, held, orders = D(0), D(0), D(0), defaultdict(D)
+            for k, wanted in enumerate(demand):
+                stock += orders.pop(k, 0)
+                served = min(stock, wanted)
+                stock, lost = stock - served, lost + wanted - served
+                held += stock
+                active = sum(a for _, a in past[max(k - 4, 0) : k + 1])
+                target = -(-cover * Fraction(sum(demand[max(k - 4, 0) : k + 1])) // active) if active else 0
+                orders[k + 3] += max(target - stock - sum(orders.values()), D(0))
+            want[product, cover] = (sum(demand), lost, rounded(Fraction(held) / len(past), 4))
+    assert got == want and len(got) > 100

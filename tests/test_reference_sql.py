@@ -24,6 +24,7 @@ from shelfwise.operators import (
     statement,
     stock,
 )
+from shelfwise.plans import closing
 from shelfwise.sources import files
 from shelfwise.sqlcheck import LATEST_MOVE, reference_sql
 
@@ -46,6 +47,8 @@ CASES = [
     ("catalog_validation", quality, {}),
     ("ledger_scan", files, {}),
     ("stock_ageing", ageing, {"moment": LATEST_MOVE}),
+    ("stock_tracing", ageing, {"moment": LATEST_MOVE}),
+    ("ledger_closing", closing, {"moment": LATEST_MOVE}),
     ("stock_statement", statement, {}),
     ("stock_by_location_tree", locations, {}),
     ("abc_classes", ranking, {}),
