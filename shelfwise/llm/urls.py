@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfwise.llm.components import connected_components
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: What a page says about its address: a canonical link, or a redirect in its head.
-_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+#: What a page says about its address, as a tag and what that holds: a canonical link, or a redirect in its head.
+_CANONICAL = "link", r"""(?is)\A(?=.*\brel\s*+=\s*+["']?canonical\b).*\bhref\s*+=\s*+["']?([^"'\s>]+)"""
+_REDIRECT = "meta", r"""(?is)\A(?=.*\bhttp-equiv\s*+=\s*+["']?refresh\b).*\burl\s*+=\s*+["']?([^"'\s>]+)"""
 #: What relative links of a page start from, if not from its address.
-_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+_BASE = "base", r"""(?is)\A.*\bhref\s*+=\s*+["']?([^"'\s>]+)"""
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.\-]*:"
 #: Query parameters that only track where a visitor came from.
 _TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
@@ -46,6 +46,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def named_in(html: Column, tag: str, pattern: str) -> Column:
+    """What ``pattern`` finds in the first ``tag`` that has it; NULL if none does.
+
+    Whole tags are taken out first, so a page of unclosed ones takes linear time.
+    """
+    tags = F.regexp_extract_all(html, F.lit(rf"(?i)<{tag}\b[^<>]*+>"), F.lit(0))
+    return F.get(F.filter(F.transform(tags, lambda t: F.regexp_extract(t, pattern, 1)), lambda found: found != ""), 0)
+
+
 def without_dots(path: Column) -> Column:
     """A path that starts with a slash, with its ``.`` and ``..`` carried out."""
     closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
@@ -64,7 +73,7 @@ def absolute_url(target: Column, page: Column) -> Column:
     own = F.regexp_extract(target, r"(?s)\A([^?#]*)", 1)
     rest = F.regexp_extract(target, r"(?s)\A[^?#]*(.*)", 1)
     site = F.regexp_extract(page, r"(?s)\A(.*?://[^/?#]*)", 1)
-    folder = F.regexp_replace(path_of(page), r"[^/]*\z", "")
+    folder = F.regexp_replace(path_of(page), r"(?<![^/])[^/]*+\z", "")
     path = F.when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
     return (
         F.when(target.rlike(_SCHEME + "//"), target)
@@ -82,9 +91,9 @@ def canonical_url(url: Column) -> Column:
     and no ``index.html``, ``.html`` or slash at the end of its path.
     """
     bare = F.regexp_replace(url, r"(?s)#.*", "")
-    bare = F.regexp_replace(F.regexp_replace(bare, _TRACKING, ""), r"[?&]+\z", "")
+    bare = F.regexp_replace(F.regexp_replace(bare, _TRACKING, ""), r"(?<![?&])[?&]++\z", "")
     query = F.regexp_extract(bare, r"(?s)(\?.*)\z", 1)
-    path = F.regexp_replace(path_of(bare), r"(?i)(?:/index)?(?:\.html?)?/*\z", "")
+    path = F.regexp_replace(F.rtrim(path_of(bare), F.lit("/")), r"(?i)(?:/index)?(?:\.html?)?\z", "")
     return F.concat(F.regexp_replace(host_of(url), r"\A(?:www|m)\.", ""), path, query)
 
 
@@ -111,15 +120,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     from their canonical form, or name another one, are linked.
 
     A NULL url, or one without ``://``, has an empty host and path, fits no rule
-    and has no aliases. Rows that repeat get the same verdict. Other columns are
+    and has no aliases. A tag that is not closed before the next one starts is
+    no link. Rows that repeat get the same verdict. Other columns are
     ignored.
     """
     judged = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
 
     address = F.concat(F.lit("//"), canonical_url(F.col("url")))
-    targets = [F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REDIRECT)]
-    base = F.coalesce(absolute_url(F.regexp_extract("html", _BASE, 1), F.col("url")), F.col("url"))
+    targets = [named_in(F.col("html"), *place) for place in (_CANONICAL, _REDIRECT)]
+    base = F.coalesce(absolute_url(named_in(F.col("html"), *_BASE), F.col("url")), F.col("url"))
     absolute = F.array_compact(F.transform(F.array(*targets), lambda t: absolute_url(t, base)))
     links = judged.where("host <> ''").select(
         F.col("url").alias("a"), F.explode(F.concat(F.array(address), absolute)).alias("b")
