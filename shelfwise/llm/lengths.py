@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import stored
 from shelfwise.llm.tokens import text_encoder
 
 #: Lengths are summed in ranges of this many before the ranges are summed.
@@ -37,7 +38,8 @@ def length_histogram(docs: DataFrame, tokenizer_file: str, by: Sequence[str] = (
     the corpus size if every text were cut to ``n_tokens``. ``share_at_most`` is
     the quantile that ``n_tokens`` stands for.
 
-    Documents are counted by length before anything is shuffled. The sums run
+    Documents are counted by length before anything is shuffled, and the counts
+    are stored, so that each text is encoded once. The sums run
     over ranges of lengths first and then inside each range, so no task sees
     more rows than there are ranges or lengths in one range.
 
@@ -52,6 +54,7 @@ def length_histogram(docs: DataFrame, tokenizer_file: str, by: Sequence[str] = (
         .agg(F.count("*").alias("n_docs"))
         .withColumn("_range", F.expr(f"n_tokens div {RANGE}"))
     )
+    counted = stored(counted, "length-counts")
     tokens = F.col("n_docs") * F.col("n_tokens")
     group = Window.partitionBy(*by)
     longer = group.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
