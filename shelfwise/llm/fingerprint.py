@@ -14,9 +14,13 @@ MODULUS = 1 << 62
 _MEAN = 0xFF / 2
 #: A sentence or what a line has left, at most 16 words.
 PARAGRAPH = r"\S+(?:[^\S\n]+\S+){0,15}?(?:(?<=[.!?])(?=\s)|(?=\s*\n)|\s*$)|\S+(?:[^\S\n]+\S+){0,15}"
-#: Documents are dealt to at most this many ranges of ids, each of at least MIN_RANGE_DOCS.
-MAX_RANGES = 4096
+#: Documents are dealt to RANGES ranges of ids: fewer if each would hold less than
+#: MIN_RANGE_DOCS documents, and more if each would hold over MAX_RANGE_DOCS.
+RANGES = 4096
 MIN_RANGE_DOCS = 16
+MAX_RANGE_DOCS = 1 << 16
+#: The bounds of the ranges come from about this many ids for each.
+IDS_PER_RANGE = 64
 
 
 def paragraph_sum(text: Column) -> Column:
@@ -32,7 +36,7 @@ def paragraph_sum(text: Column) -> Column:
     def add(total: Column, paragraph: Column) -> Column:
         words = []
         for k in range(HASHES):
-            bits = F.xxhash64(paragraph, F.lit(k))
+            bits = F.xxhash64(F.lit(k), paragraph)
             words += [bits.bitwiseAND(F.lit(_HALVES)), F.shiftrightunsigned(bits, 16).bitwiseAND(F.lit(_HALVES))]
         sums = [(total[n] + w).bitwiseAND(F.lit(MODULUS - 1)).alias(n) for n, w in zip(names, words)]
         return F.struct((total["n"] + 1).alias("n"), *sums)
@@ -105,6 +109,24 @@ def ranges_of(place: Column, bounds: list[int]) -> Column:
     return F.aggregate(steps, F.lit(0), step)
 
 
+def range_bounds(places: DataFrame) -> list[int]:
+    """Where ranges of about equally many rows of ``place`` start, in ascending order.
+
+    Their number grows with the rows. Bounds only decide which task does what,
+    so beyond IDS_PER_RANGE rows for each range a share of the places, chosen by
+    hash, is enough to set them.
+    """
+    n, least = places.agg(F.count("*"), F.min("place")).first()
+    if not n:
+        return [0]
+    ranges = max(min(RANGES, n // MIN_RANGE_DOCS), -(-n // MAX_RANGE_DOCS), 1)
+    step = max(1, n // (ranges * IDS_PER_RANGE))
+    shares = [k / ranges for k in range(ranges)]
+    found = places.where(F.pmod(F.xxhash64("place"), F.lit(step)) == 0)
+    at = found.agg(F.percentile_approx("place", shares, max(100_000, 16 * ranges))).first()[0]
+    return sorted({least, *(at or [])})
+
+
 def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Rows with their place, and a window in which each row is followed by the next document.
 
@@ -117,10 +139,7 @@ def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("place"),
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
     )
-    shares = [n / MAX_RANGES for n in range(MAX_RANGES)]
-    found = rows.agg(F.count("*").alias("n"), F.percentile_approx("place", shares, 100_000).alias("at")).first()
-    bounds = sorted(set(found["at"] or [0]))
-    bounds = bounds[:: max(1, -(-len(bounds) * MIN_RANGE_DOCS // max(found["n"], 1)))]
+    bounds = range_bounds(rows.select("place"))
     own = F.col("own")
     first = F.element_at(F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>"), own + 1) == F.col("place")
     home = F.struct(own.alias("range"), F.lit(False).alias("guest"))
