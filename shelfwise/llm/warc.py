@@ -77,8 +77,17 @@ class ArchiveFile:
         return self.name, self.records, self.bytes
 
 
-def _uri(folder: str) -> str:
-    return folder if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", folder) else f"file://{folder}"
+def archive_uri(spark: SparkSession, folder: str) -> str:
+    """The address under which tasks reach ``folder``, which Spark itself resolves.
+
+    A folder without a scheme is on the cluster's default file system. Hadoop's
+    schemes for S3 all stand for ``s3``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not re.match(r"s3[an]?:", folder):
+        path = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    uri = re.sub(r"\As3[an]:", "s3:", path.toString())
+    return re.sub(r"\Afile:/+", "file:///", uri)
 
 
 def write_archives(
@@ -115,7 +124,7 @@ def write_archives(
     repeated = stored(repeated, "repeated-payloads")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("stored_id")), F.col("stored_id"))
     records = pages.join(repeated, "key", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
-    root = _uri(folder)
+    root = archive_uri(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -144,7 +153,7 @@ def write_archives(
 
 
 def records_of(stream) -> Iterator[tuple]:
-    """Read the records of one archive in turn."""
+    """Read the records of one archive in turn; a payload that differs from its headers is an error."""
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected a record, found {line[:40]!r}")
@@ -156,12 +165,15 @@ def records_of(stream) -> Iterator[tuple]:
         stream.read(4)
         http, _, payload = block.partition(b"\r\n\r\n")
         length = int(re.search(rb"(?i)content-length: *(\d+)", http)[1])
+        checksum = headers["warc-payload-digest"].removeprefix("sha1:")
+        if headers["warc-type"] == "response" and (length, checksum) != (len(payload), digest(payload)):
+            raise ValueError(f"the payload of {headers['warc-record-id']} is damaged")
         page, refers = (re.search(r"page:(-?\d+)", headers.get(h, "")) for h in ("warc-record-id", "warc-refers-to"))
         yield (
             int(page[1]) if page else None,
             headers.get("warc-target-uri"),
             length,
-            headers["warc-payload-digest"].removeprefix("sha1:"),
+            checksum,
             headers["warc-type"],
             int(refers[1]) if refers else None,
             None if refers else payload,
@@ -169,8 +181,12 @@ def records_of(stream) -> Iterator[tuple]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives that the manifest under ``folder`` lists; revisits have no payload."""
-    root = _uri(folder)
+    """The records of all archives that the manifest under ``folder`` lists; revisits have no payload.
+
+    Each archive is a task of its own. The length and digest of a response are
+    checked against its payload; those of a revisit are what its headers say.
+    """
+    root = archive_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
@@ -194,4 +210,4 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     yield batch_of(rows)
 
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
-    return files.repartition(F.col("file")).mapInArrow(read, RECORDS)
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, RECORDS)

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -279,6 +281,18 @@ def test_relative_links_of_pages(spark):
         assert r.got == r.want
 
 
+def test_pages_of_unclosed_tags_take_linear_time(spark):
+    # Made-up pages: a megabyte of tags without an end, of addresses without one, and a good link after them.
+    link = '<link rel="canonical" href="http://bad.org/x">'
+    pages = [("http://a.net/1", "<link rel=" * 100_000 + link), ("http://b.net/1", f"<link {'href= ' * 200_000}"),
+             (f"http://c.net{'/' * 200_000}1?{'&' * 200_000}2", "<meta " * 200_000), ("http://d.net/1", "<base <link>" + link)]
+    df = spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    began = time.monotonic()
+    got = {r.page_id: r.verdict for r in urls.filter_urls(df, [urls.rule("block", "bad.org/x")]).collect()}
+    assert got == {0: "block", 1: "allow", 2: "allow", 3: "block"}
+    assert time.monotonic() - began < 60
+
+
 def test_quality_counts_match_brute_force(docs, nothing, texts):
     for r in cleaning.judge_quality(docs).collect():
         text = texts[r.doc_id] or ""
@@ -340,6 +354,28 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
+def test_archives_of_pages_that_share_an_id(spark, scratch):
+    pages = [(1, "a", "same"), (1, "b", "same"), (1, "c", "other"), (0, "d", "same"), (None, "e", "same")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch, roll_bytes=1)
+    read = warc.read_archives(spark, scratch)
+    assert read.rdd.getNumPartitions() == len(pages)
+    got = {(r.page_id, r.url, r.record_type, r.refers_to) for r in read.collect()}
+    assert got == {(1, "a", "response", None), (1, "b", "response", None), (1, "c", "response", None),
+                   (0, "d", "revisit", 1), (None, "e", "revisit", 1)}
+
+
+def test_damaged_payloads_are_found():
+    good = warc.record(1, "http://a/1", b"payload", None, "2020-01-01T00:00:00Z")
+    assert [r[-1] for r in warc.records_of(io.BytesIO(good))] == [b"payload"]
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.records_of(io.BytesIO(good.replace(b"payload\r\n", b"pAyload\r\n"))))
+
+
+def test_archives_go_where_spark_would_write(spark):
+    assert warc.archive_uri(spark, "s3a://bucket/pages") == "s3://bucket/pages"
+    assert warc.archive_uri(spark, "/some/pages") == warc.archive_uri(spark, "file:/some/pages") == "file:///some/pages"
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up labels: an insult counts only together with the name of a group.
     draw, rows = random.Random(3), []
@@ -361,7 +397,11 @@ def test_toxicity_without_labels(docs, spark):
     assert {r.predicted for r in toxicity.score_documents(docs, none).collect()} == {0}
 
 
-def test_fingerprints(docs, nothing, texts):
+@pytest.mark.parametrize("docs_of_range", [fingerprint.MAX_RANGE_DOCS, 4])
+def test_fingerprints(docs, nothing, texts, docs_of_range, monkeypatch):
+    # The second run has more ranges and sets their bounds by a share of the ids.
+    monkeypatch.setattr(fingerprint, "MAX_RANGE_DOCS", docs_of_range)
+    monkeypatch.setattr(fingerprint, "IDS_PER_RANGE", 64 if docs_of_range > 4 else 1)
     rows = {r.doc_id: r for r in fingerprint.fingerprints(docs).collect()}
     for k, text in enumerate(texts):
         text, after = text or "", texts[(k + 1) % len(texts)] or ""
@@ -379,6 +419,14 @@ def test_fingerprint_ignores_the_order_of_paragraphs(spark):
     assert df.select(fingerprint.as_text(fingerprint.paragraph_sum(F.col("text")))).distinct().count() == 1
 
 
+def test_fingerprints_of_rows_with_equal_ids(spark):
+    rows = [(1, "b"), (1, "a"), (2, "c"), (None, "n"), (1, "a")]
+    got = fingerprint.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # In order: n, a, a, b, c. One character has no half, so no text is edited.
+    assert sorted((r.doc_id or 0, r.near_edited, r.near_next == 1) for r in got) == [
+        (0, 1.0, False), (1, 1.0, False), (1, 1.0, False), (1, 1.0, True), (2, 1.0, False)]
+
+
 def test_likeness_of_very_long_texts(spark):
     distinct = "".join(f"row {n}\n" for n in range(40_000))
     texts = [distinct, "A short one.", "0\n" * 40_000, "Another short one."]
