@@ -18,11 +18,15 @@ _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 @dataclass(frozen=True)
 class Training:
-    """How much is learned from, and how."""
+    """How much is learned from, and how.
+
+    ``pair_excess`` is how many times more than chance the labels must depend on
+    a term's pairs, as estimated by ``projections``, for them to be learned.
+    """
 
     max_documents: int = 20_000
-    max_terms: int = 2_000
-    min_documents_of_term: int = 3
+    projections: int = 16
+    pair_excess: float = 6.0
     factors: int = 8
     epochs: int = 40
     batch: int = 256
@@ -75,11 +79,40 @@ def term_buckets(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def telling_terms(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, how: Training) -> np.ndarray:
+    """Marks the terms that say more about the labels than chance, alone or in pairs.
+
+    ``row`` and ``slot`` are the distinct (document, term) pairs. Alone, a term
+    counts if its documents are toxic more or less often than chance makes any
+    of this many terms. What all pairs of a term add up to is estimated without
+    making them: each term gets a random sign, and the sum of a document's signs
+    is correlated with its label over the documents of the term.
+    """
+    seen = np.bincount(slot)
+    toxic = labels.mean()
+    spread = toxic * (1 - toxic)
+    error = (labels - toxic)[row]
+    effect = np.bincount(slot, weights=error)
+    alone = np.abs(effect) > np.sqrt(2 * np.log(len(seen)) * (seen * spread + 1))
+
+    random = np.random.default_rng(how.seed)
+    found, chance = np.zeros(len(seen)), how.projections * spread * len(row) / len(labels)
+    rest = error - (effect / seen)[slot]
+    for _ in range(how.projections):
+        signs = random.choice([-1.0, 1.0], len(seen))
+        sums = np.bincount(row, weights=signs[slot], minlength=len(labels))
+        sums = (sums - sums.mean())[row]
+        found += np.bincount(slot, weights=rest * sums) ** 2
+        chance += spread * np.bincount(slot, weights=sums**2)
+    return alone | (found > how.pair_excess * chance)
+
+
 def learn(rows: list[tuple[bytes, int]], how: Training) -> FactorizationMachine:
     """Fit a factorization machine to (buckets, label) rows by stochastic gradient descent.
 
-    Only the terms whose presence says most about the label are used. With one
-    label alone, or no rows, the score is the same for every text.
+    All terms that say something about the label are used, however many (see
+    :func:`telling_terms`). With one label alone, or no rows or terms, the score
+    is the same for every text.
     """
     labels = np.array([label for _, label in rows], dtype=np.float32)
     toxic = labels.sum()
@@ -89,19 +122,12 @@ def learn(rows: list[tuple[bytes, int]], how: Training) -> FactorizationMachine:
         return FactorizationMachine(none.astype(np.int64), bias, none, np.zeros((0, how.factors)))
     sets = [np.frombuffer(buckets, "<u4") for buckets, _ in rows]
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bucket = np.concatenate(sets).astype(np.int64)
-    seen = np.bincount(bucket, minlength=BUCKETS)
-    hits = np.bincount(bucket, weights=labels[row], minlength=BUCKETS)
-    expected = seen * toxic / len(labels)
-    evidence = np.where(seen >= how.min_documents_of_term, (hits - expected) ** 2 / np.maximum(expected, 1e-9), 0)
-    chosen = np.sort(np.argsort(-evidence, kind="stable")[: how.max_terms])
-    chosen = chosen[evidence[chosen] > 0]
-
-    slot = np.full(BUCKETS, -1)
-    slot[chosen] = np.arange(len(chosen))
-    used = slot[bucket] >= 0
-    present = np.zeros((len(sets), len(chosen)), dtype=np.uint8)
-    present[row[used], slot[bucket[used]]] = 1
+    known, slot = np.unique(np.concatenate(sets).astype(np.int64), return_inverse=True)
+    telling = telling_terms(row, slot, labels, how) if len(known) else np.zeros(0, dtype=bool)
+    chosen = known[telling]
+    used = telling[slot]
+    place = (np.cumsum(telling) - 1)[slot[used]]
+    present = np.split(place, np.cumsum(np.bincount(row[used], minlength=len(sets)))[:-1])
 
     random = np.random.default_rng(how.seed)
     weights = np.zeros(len(chosen), dtype=np.float32)
@@ -112,7 +138,8 @@ def learn(rows: list[tuple[bytes, int]], how: Training) -> FactorizationMachine:
         order = random.permutation(len(sets))
         for at in range(0, len(order), how.batch):
             pick = order[at : at + how.batch]
-            x = present[pick].astype(np.float32)
+            x = np.zeros((len(pick), len(chosen)), dtype=np.float32)
+            x[np.repeat(np.arange(len(pick)), [len(present[k]) for k in pick]), np.concatenate([present[k] for k in pick])] = 1
             sums = x @ factors
             z = bias + x @ weights + (sums**2 - x @ factors**2).sum(axis=1) / 2
             error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[pick]) / len(pick)
@@ -171,8 +198,9 @@ def toxicity(model: FactorizationMachine, text: Column) -> Column:
 def score_documents(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) with a model learned from ``labels`` (doc_id, toxic).
 
-    The score uses the text alone. Rows that repeat get the same score. No
-    labels give a score near 0 for all. Other columns are ignored.
+    The score uses the text alone. Rows that repeat get the same score. NULL and
+    empty texts get the score of no terms. No labels give a score near 0 for all.
+    Other columns are ignored.
     """
     scored = docs.select("doc_id", toxicity(train(docs, labels, how), F.col("text")).alias("score"))
     return scored.select(

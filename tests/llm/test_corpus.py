@@ -392,6 +392,32 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum(r.predicted == r.toxic for r in out) > 0.97 * len(out)
 
 
+def test_toxicity_of_words_that_tell_nothing_alone(spark):
+    """Made-up labels: exactly one of two words makes a text toxic, among 3,000 others."""
+    draw = random.Random(5)
+    others = ["".join(draw.choice("abcdefghij") for _ in range(8)) for _ in range(3000)]
+    rows = []
+    for k in range(4000):
+        one, other = draw.random() < 0.5, draw.random() < 0.5
+        rows.append((k, " ".join(draw.sample(others, 25) + ["oaf"] * one + ["Martians"] * other), int(one != other)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_documents(df, df.select("doc_id", "toxic")).join(df, "doc_id").where("held_out")
+    right = scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
+    assert right > 0.97
+
+
+def test_toxicity_of_odd_rows(spark):
+    # Made-up texts; one document has several labels and several rows, one is very long.
+    rows = [(k, "you oaf" if k % 2 else "fine day") for k in range(300)]
+    odd = [(1, "you oaf"), (None, None), (1000, ""), (1001, "fine day " * 300_000 + "oaf"), (1002, "\U0001f600 ß")]
+    labels = [(k, k % 2) for k in range(300)] + [(1, 0), (1, None), (None, 1), (5000, 1)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string").withColumn("toxic", F.lit("other"))
+    got = toxicity.score_documents(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    assert len(got) == len(rows + odd) and all(0 <= r.score <= 1 for r in got)
+    assert all(r.predicted == r.doc_id % 2 for r in got if r.doc_id is not None and r.doc_id < 300)
+    assert len({r.score for r in got if r.doc_id in (None, 1000, 1002)}) == 1
+
+
 def test_toxicity_without_labels(docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.predicted for r in toxicity.score_documents(docs, none).collect()} == {0}
