@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.storage import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: What a page says about its address, as a tag and what that holds: a canonical link, or a redirect in its head.
-_CANONICAL = "link", r"""(?is)\A(?=.*\brel\s*+=\s*+["']?canonical\b).*\bhref\s*+=\s*+["']?([^"'\s>]+)"""
-_REDIRECT = "meta", r"""(?is)\A(?=.*\bhttp-equiv\s*+=\s*+["']?refresh\b).*\burl\s*+=\s*+["']?([^"'\s>]+)"""
+#: The tags in which a page names addresses; one that is not closed before the next tag is left out.
+_TAGS = r"(?i)<(?:link|meta|base)\b[^<>]*+>"
+#: What a page says about its address: a canonical link, or a redirect in its head.
+_CANONICAL = r"""(?is)\A<link\b(?=.*\brel\s*+=\s*+["']?canonical\b).*\bhref\s*+=\s*+["']?([^"'\s>]+)"""
+_REDIRECT = r"""(?is)\A<meta\b(?=.*\bhttp-equiv\s*+=\s*+["']?refresh\b).*\burl\s*+=\s*+["']?([^"'\s>]+)"""
 #: What relative links of a page start from, if not from its address.
-_BASE = "base", r"""(?is)\A.*\bhref\s*+=\s*+["']?([^"'\s>]+)"""
+_BASE = r"""(?is)\A<base\b.*\bhref\s*+=\s*+["']?([^"'\s>]+)"""
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.\-]*:"
 #: Query parameters that only track where a visitor came from.
 _TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
@@ -46,15 +49,6 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def named_in(html: Column, tag: str, pattern: str) -> Column:
-    """What ``pattern`` finds in the first ``tag`` that has it; NULL if none does.
-
-    Whole tags are taken out first, so a page of unclosed ones takes linear time.
-    """
-    tags = F.regexp_extract_all(html, F.lit(rf"(?i)<{tag}\b[^<>]*+>"), F.lit(0))
-    return F.get(F.filter(F.transform(tags, lambda t: F.regexp_extract(t, pattern, 1)), lambda found: found != ""), 0)
-
-
 def without_dots(path: Column) -> Column:
     """A path that starts with a slash, with its ``.`` and ``..`` carried out."""
     closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
@@ -106,6 +100,25 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def named_addresses(pages: DataFrame) -> DataFrame:
+    """The ``url`` of each page with an array of the addresses that it names as its own, ``named``.
+
+    Whole tags are taken out of a page first and read one by one, so a page of
+    unclosed ones takes linear time. Each step is a column of its own, which
+    keeps Spark from working it out again wherever it is used.
+    """
+
+    def first(pattern: str) -> Column:
+        found = F.transform("tags", lambda tag: F.regexp_extract(tag, pattern, 1))
+        return F.get(F.filter(found, lambda address: address != ""), 0)
+
+    tags = pages.select("url", F.regexp_extract_all("html", F.lit(_TAGS), F.lit(0)).alias("tags"))
+    found = tags.select("url", first(_BASE).alias("base"), F.array_compact(F.array(first(_CANONICAL), first(_REDIRECT))).alias("targets"))
+    based = found.select("url", "targets", F.coalesce(absolute_url(F.col("base"), F.col("url")), "url").alias("base"))
+    absolute = F.transform("targets", lambda target: absolute_url(target, F.col("base")))
+    return based.select("url", F.array_compact(absolute).alias("named"))
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The verdict on every row of ``pages`` (page_id, url, html).
 
@@ -120,20 +133,18 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     from their canonical form, or name another one, are linked.
 
     A NULL url, or one without ``://``, has an empty host and path, fits no rule
-    and has no aliases. A tag that is not closed before the next one starts is
-    no link. Rows that repeat get the same verdict. Other columns are
+    and has no aliases. Rows that repeat get the same verdict. Other columns are
     ignored.
     """
     judged = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
 
     address = F.concat(F.lit("//"), canonical_url(F.col("url")))
-    targets = [named_in(F.col("html"), *place) for place in (_CANONICAL, _REDIRECT)]
-    base = F.coalesce(absolute_url(named_in(F.col("html"), *_BASE), F.col("url")), F.col("url"))
-    absolute = F.array_compact(F.transform(F.array(*targets), lambda t: absolute_url(t, base)))
-    links = judged.where("host <> ''").select(
-        F.col("url").alias("a"), F.explode(F.concat(F.array(address), absolute)).alias("b")
+    links = named_addresses(judged.where("host <> ''")).select(
+        F.col("url").alias("a"),
+        F.explode(F.concat(F.array(address), F.coalesce("named", F.array().cast("array<string>")))).alias("b"),
     )
+    links = stored(links, "page-links")
     # An address that only one page leads to links nothing, unless it is judged itself.
     named = links.where(F.col("b").contains("://") & ~F.col("b").startswith("//"))
     links = links.union(named.select("b", F.concat(F.lit("//"), canonical_url(F.col("b")))))
