@@ -180,6 +180,39 @@ def test_near_duplicates_of_a_large_group_near_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in neardup.link_near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
+def test_a_run_goes_on_from_its_last_stored_stage(spark, scratch, monkeypatch):
+    """The third of four stages breaks off at first, once before and once while it writes."""
+    spark.range(5).withColumnRenamed("id", "doc_id").write.parquet(f"{scratch}/documents.parquet")
+    called, failures = [], ["before", "while"]
+
+    def stage(name):
+        def add(spark, docs, folder):
+            called.append(name)
+            if name == "c" and failures:
+                if failures.pop(0) == "before":
+                    raise RuntimeError("stopped")
+                return docs.select(F.raise_error(F.lit("stopped")).alias("doc_id"))
+            return docs.withColumn(name, F.lit(len(called)))
+
+        return name, add
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abcd"])
+    name = f"run-{os.path.basename(scratch)}"
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            corpus_pipeline.run(spark, scratch, name)
+    result = corpus_pipeline.run(spark, scratch, name)
+    assert called == list("abcccd") and result.columns == ["doc_id", *"abcd"] and result.count() == 5
+    corpus_pipeline.run(spark, scratch)
+    assert called == list("abcccdabcd")
+
+
+def test_columns_of_any_name_pass_near_duplicates(spark):
+    docs = spark.createDataFrame([(1, "one", 7, 8), (2, "two", None, 9)], "doc_id long, text string, _row int, key int")
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == [(1, "one", 7, 8), (2, "two", None, 9)]
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     one, other = (" ".join(f"{w}{n}" for n in range(30)) for w in "ab")
     rows = [(5, one), (5, one), (None, one), (3, one), (5, other), (None, other), (None, "alone"), (7, None)]
