@@ -42,6 +42,8 @@ SKETCH_BITS = 128
 #: 64-bit words of a set's parity: each shingle flips one bit, so two sets differ in at least as many
 #: shingles as their parities do in bits.
 PARITY_WORDS = 16
+#: The busiest documents of a crowded table fall into this many classes; each table offers one of them.
+HUB_CLASSES = 4
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,6 +198,42 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return with_texts.mapInArrow(check, "a long, b long")
 
 
+def open_tables(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of tables whose documents are not all in one group yet, with the group of each."""
+    placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "key", "i", "j", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    return placed.join(split.select("key"), "key")
+
+
+def hub_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs of a document and a hub of its tables that are still apart, at most HUB_CLASSES for each document.
+
+    The hub of a table is the document that meets most others in all its tables,
+    which makes it the likeliest to be linked to many. Tables look for it in
+    different classes of documents, so that one hub without links does no harm.
+    """
+    crowds = placed.groupBy("key").agg(F.count("*").alias("n"))
+    busy = placed.join(crowds, "key").groupBy("doc_id").agg(F.sum("n").alias("met"))
+    own, wanted = (F.pmod(F.xxhash64(c), F.lit(HUB_CLASSES)) for c in ("doc_id", "key"))
+    hubs = (
+        placed.join(busy, "doc_id")
+        .groupBy("key")
+        .agg(F.max_by(F.struct("doc_id", "component"), F.struct(own == wanted, "met", -F.col("doc_id"))).alias("hub"))
+    )
+    return (
+        placed.join(hubs, "key")
+        .where("component <> hub.component")
+        .groupBy("doc_id", F.col("hub.doc_id").alias("hub"))
+        .agg(F.count("*").alias("tables"))
+        .groupBy("doc_id", F.pmod(F.xxhash64("hub"), F.lit(HUB_CLASSES)))
+        .agg(F.max_by("hub", F.struct("tables", -F.col("hub"))).alias("hub"))
+        .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+        .distinct()
+    )
+
+
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, tables: Tables = Tables()) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose shingle sets are alike.
 
@@ -206,10 +244,12 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, tab
 
     Equal sets are joined first, so copies cost one row each, and only the
     first document of each set goes on. Those that share a table are then
-    linked in two steps. First each is checked against the smallest document of
-    its tables, which settles large groups with one check per member. Then all
-    pairs of a table that are still apart are checked, each in the first table
-    that both share, unless :func:`may_be_linked` rules them out.
+    linked in three steps. First each is checked against the smallest document
+    of its tables, which settles most groups with one check per member. Where
+    that one has few links, a few hubs (see :func:`hub_pairs`) settle the rest
+    of a large group. Then all pairs of a table that are still apart are
+    checked, each in the first table that both share, unless
+    :func:`may_be_linked` rules them out.
     Every link is confirmed on the whole sets of both texts.
 
     A text without words has no shingles and is linked with nothing; one with
@@ -240,12 +280,12 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, tab
     links = stored(verified(nearest.toDF("a", "b"), texts, words, percent), "links")
     groups = connected_components(links)
 
-    placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "i", "j", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    placed = stored(open_tables(members, groups), "open-tables")
+    links = links.union(stored(verified(hub_pairs(placed), texts, words, percent), "links"))
+    groups = connected_components(links)
+
     details = classes.select("doc_id", "n_shingles", "s1", "s2", "left", "right", "parity")
-    placed = stored(placed.join(split.select("key"), "key").join(details, "doc_id"), "open-tables")
+    placed = stored(open_tables(placed.drop("component"), groups).join(details, "doc_id"), "open-tables")
     apart = (
         placed.alias("x")
         .join(

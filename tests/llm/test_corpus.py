@@ -157,14 +157,16 @@ def test_near_duplicates_match_brute_force(docs, nothing, texts):
     assert neardup.link_near_duplicates(nothing).count() == 0
 
 
-def test_near_duplicates_of_a_large_group_near_the_threshold(spark):
+@pytest.mark.parametrize("outsiders_first", [False, True])
+def test_near_duplicates_of_a_large_group_near_the_threshold(spark, outsiders_first):
     """Variants of one text, some linked through others and some with nobody; one id has two texts."""
     draw = random.Random(3)
     base = [f"w{draw.randrange(500)}" for _ in range(120)]
     texts = []
-    for k in range(150):
+    changes = [k % 13 for k in range(150)]
+    for n in sorted(changes, reverse=True) if outsiders_first else changes:
         words = list(base)
-        for at in draw.sample(range(len(words)), k % 13):
+        for at in draw.sample(range(len(words)), n):
             words[at] = f"own{draw.randrange(10**6)}"
         texts.append(" ".join(words))
     sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
