@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ratios import ADU_TYPE, DII_TYPE, average_daily_usage, days_in_inventory
 from shelfwise.operators.availability import pool_availability, product_availability
 from shelfwise.operators.ledger import period_flows
-from shelfwise.operators.products import label_products
+from shelfwise.operators.products import keep_eligible, label_products
 from shelfwise.operators.sales import period_sales, pool_sales
 from shelfwise.operators.stock import pool_stock
 from shelfwise.params import Pools, ReportParams
@@ -38,10 +38,13 @@ COVER_COLUMNS = (
 
 
 def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: InventoryTables,
-           p: ReportParams, labels: DataFrame | None = None) -> DataFrame:
-    """Join the unlabelled stages on ``keys``, attach labels and compute the measures."""
+           p: ReportParams, labels: DataFrame | None = None, named: bool = True) -> DataFrame:
+    """Join the unlabelled stages on ``keys``, attach labels if ``named`` and compute the measures."""
     reported = sales.join(stock, keys, "full").join(active, keys, "left")
-    labelled = label_products(reported, t, p, require_template=False, labels=labels)
+    if named:
+        labelled = label_products(reported, t, p, require_template=False, labels=labels)
+    else:
+        labelled = keep_eligible(reported, t, p)
     sold = F.coalesce(F.col("total_sold"), F.lit(0)).cast(SUM_QTY)
     current = F.coalesce(F.col("available_qty"), F.lit(0)).cast(SUM_QTY)
     days = F.coalesce(F.col("active_days"), F.lit(0)).cast("bigint")
@@ -50,8 +53,7 @@ def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: Inven
         *extra,
         F.col("pool_id").cast("bigint").alias("location_id"),
         "product_id",
-        "product_name",
-        "internal_ref",
+        *(["product_name", "internal_ref"] if named else []),
         current.alias("current_stock_qty"),
         sold.alias("total_sold"),
         days.alias("active_days"),
@@ -63,9 +65,12 @@ def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: Inven
 
 def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None,
                flows: DataFrame | None = None, sales: DataFrame | None = None,
-               stock: DataFrame | None = None, labels: DataFrame | None = None) -> DataFrame:
+               stock: DataFrame | None = None, labels: DataFrame | None = None,
+               named: bool = True) -> DataFrame:
     """ADU and DII per pool and product; ``location_id`` is the pool id.
 
+    Results that are not ``named`` have no labels and do not read the templates.
+
     ``flows``, ``sales``, ``stock`` and ``labels`` are the stages
     (:func:`pool_flows`, :func:`pool_sales`, :func:`pool_stock`,
     :func:`label_stage`) of the same pools computed beforehand; without them
@@ -76,7 +81,7 @@ def pool_cover(t: InventoryTables, p: ReportParams, pools: Pools | None = None,
     sales = sales if sales is not None else pool_sales(t, p, pools)
     stock = (stock if stock is not None else pool_stock(t, p, pools)).select(*keys, "available_qty")
     active = product_availability(t, p, pools, flows).select(*keys, "active_days")
-    return _cover(sales, stock, active, keys, t, p, labels)
+    return _cover(sales, stock, active, keys, t, p, labels, named)
 
 
 def period_cover(t: InventoryTables, periods) -> DataFrame:
@@ -111,12 +116,12 @@ def adu_dii_by_location(t: InventoryTables, p: ReportParams, location_ids) -> Da
 
 def adu(t: InventoryTables, p: ReportParams) -> DataFrame:
     """Average daily usage per reported product."""
-    return pool_cover(t, p).select("product_id", "total_sold", "active_days", "adu_value")
+    return pool_cover(t, p, named=False).select("product_id", "total_sold", "active_days", "adu_value")
 
 
 def dii(t: InventoryTables, p: ReportParams) -> DataFrame:
     """Days in inventory per reported product."""
-    return pool_cover(t, p).select("product_id", "current_stock_qty", "total_sold", "active_days", "dii_value")
+    return pool_cover(t, p, named=False).select("product_id", "current_stock_qty", "total_sold", "active_days", "dii_value")
 
 
 def dead_stock(t: InventoryTables, p: ReportParams) -> DataFrame:

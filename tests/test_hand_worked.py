@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import operators as ops
 from tests import golden
@@ -55,6 +57,15 @@ def test_stock_reconciliation(tables):
     assert got[1] == (79, 79, 0) and got[2] == (16, 15, -1) and got[6] == (0, 12, 12) and got[7] == (0, 0, 0)
 
 
+def test_backdated_moves(tables):
+    """Every line is recorded four days after its date, so the report misses those after noon of the 6th."""
+    late = tables.move_lines.withColumn("create_date", F.col("date") + F.expr("INTERVAL 4 DAYS"))
+    rows = ops.backdated_moves(replace(tables, move_lines=late), golden.PARAMS, golden.END).collect()
+    assert {r.product_id: (r.late_lines, r.late_net_qty, r.first_day.day) for r in rows} == {
+        1: (2, D(-11), 8), 2: (2, D(16), 9), 5: (2, D(0), 7), 10: (3, D(-5), 7),
+    }
+
+
 def test_product_labels(tables):
     got = {r.product_id: (r.product_name, r.internal_ref) for r in ops.product_labels(tables).collect()}
     assert got[1] == ("Bolt", "A1") and got[3] == ("Mutter", None) and got[5] == ("", "A5") and got[9] == (None, "A9")
@@ -66,3 +77,8 @@ def test_usage_and_cover(tables):
     dii = {r.product_id: r.dii_value for r in ops.dii(tables, golden.PARAMS).collect()}
     assert adu[2] == (14, 4, D("3.500")) and adu[4] == (5, 0, D(0)) and adu[3] == (0, 7, None)
     assert dii[2] == D("4.29") and dii[9] == D(-14) and dii[4] is None and len(adu) == len(dii) == 11
+
+
+def test_usage_does_not_read_templates(tables):
+    for result in (ops.adu, ops.dii):
+        assert result(replace(tables, templates=None), golden.PARAMS).count() == 11
