@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ratios import ADU_TYPE, DII_TYPE, average_daily_usage, days_in_inventory
 from shelfwise.operators.availability import pool_availability, product_availability
 from shelfwise.operators.ledger import period_flows
-from shelfwise.operators.products import keep_eligible, label_products
+from shelfwise.operators.products import eligible_products, label_products
 from shelfwise.operators.sales import period_sales, pool_sales
 from shelfwise.operators.stock import pool_stock
 from shelfwise.params import Pools, ReportParams
@@ -44,7 +44,7 @@ def _cover(sales: DataFrame, stock: DataFrame, active: DataFrame, keys, t: Inven
     if named:
         labelled = label_products(reported, t, p, require_template=False, labels=labels)
     else:
-        labelled = keep_eligible(reported, t, p)
+        labelled = reported.join(eligible_products(t, p).select("product_id"), "product_id")
     sold = F.coalesce(F.col("total_sold"), F.lit(0)).cast(SUM_QTY)
     current = F.coalesce(F.col("available_qty"), F.lit(0)).cast(SUM_QTY)
     days = F.coalesce(F.col("active_days"), F.lit(0)).cast("bigint")
