@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.availability import POOL_KEYS, balance_steps
 from shelfwise.operators.ledger import DONE, done_moves, pool_flows
-from shelfwise.operators.products import keep_eligible
+from shelfwise.operators.products import deal_by_product, keep_eligible
 from shelfwise.operators.sales import daily_sold, pool_sale_lines
 from shelfwise.params import ReportParams, date_lit
 from shelfwise.schemas import SUM_QTY
@@ -81,85 +81,91 @@ def usage_backtest(t: InventoryTables, p: ReportParams, lengths: Iterable[int])
     For each period length: the number of comparisons, one per month of the
     ledger and product available in the week, and their root mean square error.
 
-    Moves are first summed per product and day. Only these sums are dealt to the
-    periods that they fall in. Moves inside the pool add to the stock that a period
-    opens with, but not to the balance inside it, so each period gets its own shift.
+    Moves and sales are summed per product and day, and only these sums are
+    shuffled. All periods of a product are then measured on the list of its move
+    days, so there is no row per product and period. Moves inside the pool add to the
+    stock that a period opens with, but not to the balance inside it, so each period
+    gets its own shift.
     """
     lengths = sorted(set(lengths))
     first, last = (moment.date() for moment in ledger_span(t))
-    periods = [
-        (test, n, test - timedelta(days=n) if n else test, test if n else test + timedelta(days=NEXT_DAYS))
-        for test in month_starts(first, last, lengths[-1])
-        for n in (0, *lengths)
-    ]
-    wanted = t.move_lines.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(n).cast("bigint") for n in lengths])).alias("period_days")
-    )
-    if not periods:
+    tests = month_starts(first, last, lengths[-1])
+    all_lengths = F.array(*[F.lit(n).cast("bigint") for n in lengths])
+    wanted = t.move_lines.sparkSession.range(1).select(F.explode(all_lengths).alias("period_days"))
+    if not tests:
         return wanted.select("period_days", F.lit(0).cast("bigint").alias("comparisons"), F.lit(None).cast("double").alias("rms_error"))
-    all_periods = F.array(*[
-        F.struct(date_lit(test).alias("test"), F.lit(n).alias("n"), date_lit(start).alias("start"), date_lit(end).alias("end"))
-        for test, n, start, end in periods
-    ])
     pool, qty = list(p.location_ids), F.coalesce(F.col("qty_done"), F.lit(0))
     entered, left = F.col("location_dest_id").isin(pool), F.col("location_id").isin(pool)
 
     def total(*parts):
         return F.sum(sum((F.when(c, x).otherwise(0) for c, x in parts), F.lit(0))).cast(SUM_QTY)
 
-    days = keep_eligible(
-        done_moves(t, p, p.pools()).groupBy("product_id", F.to_date("date").alias("day")).agg(
-            total((entered, qty), (left, -qty)).alias("net"),
-            total((entered & (qty > 0), qty), (left & (qty < 0), -qty)).alias("inflow"),
-            total((entered & left, qty)).alias("inside"),
-        ), t, p,
+    moved = done_moves(t, p, p.pools()).groupBy("product_id", F.to_date("date").alias("day")).agg(
+        total((entered, qty), (left, -qty)).alias("net"),
+        total((entered & (qty > 0), qty), (left & (qty < 0), -qty)).alias("inflow"),
+        total((entered & left, qty)).alias("inside"),
     )
+    sold = daily_sold(pool_sale_lines(t, p, period=False)).select("product_id", "day", "sold_qty")
+    # Every sale is a move out of the pool, so sales add no days.
+    both = deal_by_product(keep_eligible(moved.unionByName(sold, allowMissingColumns=True), t, p))
+    days = both.groupBy("product_id", "day").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast(SUM_QTY).alias(c) for c in ("net", "inflow", "inside", "sold_qty")
+    ])
     by_day = Window.partitionBy("product_id").orderBy("day")
+    balance, all_inside = (F.sum(c).over(by_day).cast(SUM_QTY) for c in ("net", "inside"))
     steps = days.select(
-        "product_id", "day", "net", "inflow", "inside",
-        F.sum("net").over(by_day).alias("balance"),
-        F.sum("inside").over(by_day).alias("all_inside"),
+        "product_id", "day",
         F.coalesce(F.lead("day").over(by_day), date_lit(last + timedelta(days=1))).alias("next_day"),
+        (F.col("inflow") > 0).alias("refilled"), "sold_qty",
+        (balance - F.col("net")).cast(SUM_QTY).alias("opened"), balance.alias("closed"),
+        (F.col("inside") - all_inside).cast(SUM_QTY).alias("empty_from_day"), (-all_inside).cast(SUM_QTY).alias("empty_after_day"),
     )
-    dealt = steps.select("*", F.inline(F.filter(
-        all_periods, lambda x: (x["start"] < F.col("next_day")) & (x["end"] > F.col("day"))
-    )))
-    in_period = F.col("day") >= F.col("start")
-    shift = F.first(F.col("all_inside") - F.when(in_period, F.col("inside")).otherwise(0)).over(
-        Window.partitionBy("product_id", "test", "n").orderBy("day")
+    products = steps.groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct(*steps.columns[1:]))).alias("steps")
     )
-    quiet = F.datediff(F.least("next_day", "end"), F.greatest(F.date_add("day", 1), "start"))
-    active = (
-        F.when(in_period & ((F.col("balance") - F.col("net") + F.col("shift") > 0) | (F.col("inflow") > 0)), 1).otherwise(0)
-        + F.when(F.col("balance") + F.col("shift") > 0, F.greatest(quiet, F.lit(0))).otherwise(0)
-    )
-    available = dealt.withColumn("shift", shift).select(
-        "product_id", "test", "n", active.alias("active"), F.lit(None).cast(SUM_QTY).alias("sold")
-    )
-    sales = keep_eligible(daily_sold(pool_sale_lines(t, p, period=False)), t, p).select(
-        "product_id", "day", "sold_qty",
-        F.inline(F.filter(all_periods, lambda x: (x["start"] <= F.col("day")) & (x["end"] > F.col("day")))),
-    ).select("product_id", "test", "n", F.lit(0).alias("active"), F.col("sold_qty").alias("sold"))
-    measured = available.union(sales).groupBy("product_id", "test", "n").agg(
-        F.sum("active").alias("active"), F.sum("sold").alias("sold")
-    ).withColumn("usage", F.when(F.col("active") > 0, F.coalesce(F.col("sold").cast("double") / F.col("active"), F.lit(0.0))).otherwise(0.0))
-
-    def usage(n: int):
-        return F.coalesce(F.max(F.when(F.col("n") == n, F.col("usage"))), F.lit(0.0))
-
-    errors = (
-        measured.groupBy("product_id", "test")
-        .agg(
-            F.max(F.when(F.col("n") == 0, F.col("active"))).alias("available"),
-            F.array(*[
-                F.struct(F.lit(n).cast("bigint").alias("period_days"), (usage(n) - usage(0)).alias("error")) for n in lengths
-            ]).alias("errors"),
-        )
-        .where("available > 0")
-        .select(F.inline("errors"))
-        .groupBy("period_days")
-        .agg(F.count("*").alias("comparisons"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rms_error"))
+    near = F.transform(F.array(*[date_lit(test) for test in tests]), lambda test: F.struct(
+        test.alias("test"),
+        _steps_in(F.col("steps"), F.date_sub(test, lengths[-1]), F.date_add(test, NEXT_DAYS)).alias("steps"),
+    ))
+    weeks = F.transform(near, lambda x: F.struct(
+        x["test"].alias("test"), x["steps"].alias("steps"),
+        _usage(x["steps"], x["test"], F.date_add(x["test"], NEXT_DAYS)).alias("after"),
+    ))
+    errors = F.transform(F.filter(weeks, lambda week: week["after"]["active"] > 0), lambda week: F.transform(
+        all_lengths, lambda n: F.struct(
+            n.alias("period_days"),
+            (_usage(week["steps"], F.date_sub(week["test"], n.cast("int")), week["test"])["usage"] - week["after"]["usage"]).alias("error"),
+        ),
+    ))
+    measured = products.select(F.inline(F.flatten(errors))).groupBy("period_days").agg(
+        F.count("*").alias("comparisons"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rms_error")
     )
-    return wanted.join(errors, "period_days", "left").select(
+    return wanted.join(measured, "period_days", "left").select(
         "period_days", F.coalesce("comparisons", F.lit(0)).cast("bigint").alias("comparisons"), "rms_error"
     )
+
+
+def _steps_in(steps: Column, start: Column, end: Column) -> Column:
+    """The move days whose own date or following quiet days fall in a period; ``end`` is the day after it."""
+    return F.filter(steps, lambda s: (s["next_day"] > start) & (s["day"] < end))
+
+
+def _usage(steps: Column, start: Column, end: Column) -> Column:
+    """``active`` days of a period and ``usage``, the quantity sold per active day, from a product's move days in order."""
+    def add(sums: Column, s: Column) -> Column:
+        in_period = s["day"] >= start
+        # The balance that means no stock: minus all moves inside the pool before the period, known from its first step.
+        empty = F.coalesce(sums["empty"], F.when(in_period, s["empty_from_day"]).otherwise(s["empty_after_day"]))
+        quiet = F.datediff(F.least(s["next_day"], end), F.greatest(F.date_add(s["day"], 1), start))
+        active = (
+            F.when(in_period & (s["refilled"] | (s["opened"] > empty)), 1).otherwise(0)
+            + F.when(s["closed"] > empty, F.greatest(quiet, F.lit(0))).otherwise(0)
+        )
+        sold = F.when(in_period & (s["sold_qty"] != 0), (sums["sold"] + s["sold_qty"]).cast(SUM_QTY)).otherwise(sums["sold"])
+        return F.struct(empty.alias("empty"), (sums["active"] + active).alias("active"), sold.alias("sold"))
+
+    none = F.struct(F.lit(None).cast(SUM_QTY).alias("empty"), F.lit(0).alias("active"), F.lit(0).cast(SUM_QTY).alias("sold"))
+    return F.aggregate(_steps_in(steps, start, end), none, add, lambda sums: F.struct(
+        sums["active"].alias("active"),
+        F.when(sums["active"] > 0, sums["sold"].cast("double") / sums["active"]).otherwise(0.0).alias("usage"),
+    ))

@@ -137,3 +137,14 @@ def label_products(
 def keep_eligible(df: DataFrame, t: InventoryTables, p: ReportParams) -> DataFrame:
     """Keep rows of eligible products (template not needed); a semi join."""
     return df.join(_eligible(t, p).select("product_id"), "product_id", "left_semi")
+
+
+def deal_by_product(df: DataFrame) -> DataFrame:
+    """All rows of a product to one task, in twice ``spark.sql.shuffle.partitions`` tasks.
+
+    For steps that sort or sum the same rows several times over. Adaptive execution
+    merges other partitions by their compressed size, and such a task then needs many
+    times that size in memory. With the usual number of tasks, Spark would take a join
+    on the product for the same partitioning and leave this one out.
+    """
+    return df.repartition(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "product_id")

@@ -76,3 +76,11 @@ def test_daily_grid_is_neither_shuffled_nor_sorted(spark, data_dir):
     above, grid, below = plan.partition("Generate explode(sequence")
     assert grid and "Exchange" not in above and "Sort" not in above
     assert below.count("qty_done") and below.count("stock_move_line.parquet") == 1
+
+
+def test_backtest_shuffles_no_row_per_period(spark, data_dir):
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    text = formatted(ops.usage_backtest(t, ReportParams(end_date="2024-12-31"), [7, 30]))
+    dealt_by = {key for keys in re.findall(r"hashpartitioning\(([^)]*)\)", text) for key in re.findall(r"(\w+)#", keys)}
+    # The grouping expression is the day.
+    assert "product_id" in dealt_by and dealt_by <= {"product_id", "day", "_groupingexpression", "picking_id", "period_days"}
