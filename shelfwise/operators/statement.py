@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ledger import DONE
-from shelfwise.operators.products import in_product_range, keep_eligible
+from shelfwise.operators.products import deal_by_product, in_product_range, keep_eligible
 from shelfwise.params import ReportParams
 from shelfwise.schemas import SUM_QTY
 from shelfwise.sources.files import InventoryTables
@@ -40,7 +40,7 @@ def stock_statement(t: InventoryTables, p: ReportParams) -> DataFrame:
         )),
     ).groupBy("product_id", "month", "account", "other").agg(F.sum("qty").alias("qty"))
     internal = locations.where(F.col("usage") == "internal").select(F.col("id").alias("account"))
-    caused = keep_eligible(postings.join(internal, "account", "left_semi"), t, p).join(
+    caused = deal_by_product(keep_eligible(postings.join(internal, "account", "left_semi"), t, p)).join(
         locations.select(F.col("id").alias("other"), "usage"), "other", "left"
     )
     cause = F.when(F.col("usage").isin(list(CAUSES)), F.col("usage")).otherwise("other")

@@ -84,3 +84,16 @@ def test_backtest_shuffles_no_row_per_period(spark, data_dir):
     dealt_by = {key for keys in re.findall(r"hashpartitioning\(([^)]*)\)", text) for key in re.findall(r"(\w+)#", keys)}
     # The grouping expression is the day.
     assert "product_id" in dealt_by and dealt_by <= {"product_id", "day", "_groupingexpression", "picking_id", "period_days"}
+
+
+def test_statement_months_are_dealt_to_many_tasks(spark, data_dir):
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as with a large catalogue
+    try:
+        plan = ops.stock_statement(t, ReportParams(end_date="2024-12-31"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.search(rf"Exchange hashpartitioning\(product_id#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
