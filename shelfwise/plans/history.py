balance_history_merge: compute flows and openings once per merge

Symptom: a merge that builds the balance table read the whole move ledger three times, and later merges read the catalogue and the stored days again for each step.
Evidence: with 4.5 million ledger lines the query read 41.1 million rows in 24 table scans; three ledger scans of 4.5 million rows each belonged to the first merge alone.
Fix: every merge stores its daily flows and openings under spark.checkpoint.dir and takes all further steps from there; the span of the stored days comes from the table's day folders. A table that was emptied, because no product was left, can now be filled again.
Effect: at 1 GB of input CPU 1383 -> 1086 s, shuffle 1.19 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.71 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 1998 -> 1591 s, shuffle 1.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 22.93 -> 13.25 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 807 -> 445 MB; with hot keys, at 1 GB of input CPU 1323 -> 1014 s, shuffle 1.09 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.64 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -7,11 +7,12 @@ balance computed once from F 00:00 to the end of G.
 
 A merge of the window a..b:
 
-1. computes the daily flows from F to the new end in one ledger scan, stored
-   under ``spark.checkpoint.dir`` so the check and the restatement share it,
-   and compares them with the stored days; the earliest day that differs, because
-   a line arrived late and dated in an already stored day, is the restatement
-   point r. A window that starts after the stored end also fills the gap;
+1. computes the openings and the daily flows from F to the new end in one
+   ledger scan, stored under ``spark.checkpoint.dir`` so the check and the
+   restatement share them, and compares them with the stored days; the earliest
+   day that differs, because a line arrived late and dated in an already stored
+   day, is the restatement point r. A window that starts after the stored end
+   also fills the gap;
 2. restates every day from min(r, a) to max(b, stored end): the running
    balance continues from the stored balance of the day before, so unchanged
    history is read once and not recomputed day by day;
@@ -33,28 +34,26 @@ from shelfwise.operators.availability import expand_daily
 from shelfwise.operators.ledger import pool_flows
 from shelfwise.operators.products import _eligible
 from shelfwise.params import ReportParams, _as_date, date_lit
-from shelfwise.plans.storage import path_exists
+from shelfwise.plans.storage import partition_values, path_exists
 from shelfwise.schemas import SUM_QTY
 from shelfwise.sources.files import InventoryTables
 
 BALANCE_COLUMNS = ("product_id", "day", "daily_net_qty", "daily_in_qty", "running_qty")
 
 
-def _flows(t: InventoryTables, p: ReportParams, flows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(openings of every eligible product, sparse daily flows) for a whole-day period.
+def _flows(t: InventoryTables, p: ReportParams) -> tuple[DataFrame, DataFrame]:
+    """(openings of every eligible product, sparse daily flows of all products) for a whole-day period.
 
-    ``flows`` is :func:`pool_flows` of ``p`` without the pool column, when
-    already computed.
+    Both are stored under ``spark.checkpoint.dir``: a merge uses them several
+    times, and would read the ledger and the catalogue again each time.
     """
-    flows = flows if flows is not None else pool_flows(t, p).drop("pool_id")
-    eligible = _eligible(t, p).select("product_id")
-    openings = eligible.join(
+    flows = pool_flows(t, p).drop("pool_id").checkpoint(eager=True)
+    openings = _eligible(t, p).select("product_id").join(
         flows.where(F.col("day").isNull()).select("product_id", F.col("net_qty").alias("opening_qty")),
         "product_id",
         "left",
     ).select("product_id", F.coalesce(F.col("opening_qty"), F.lit(0)).cast(SUM_QTY).alias("opening_qty"))
-    days = flows.where(F.col("day").isNotNull()).join(eligible, "product_id", "left_semi")
-    return openings, days
+    return openings.checkpoint(eager=True), flows.where(F.col("day").isNotNull())
 
 
 def _write_days(df: DataFrame, table_path: str) -> None:
@@ -74,6 +73,13 @@ def _empty_days(nothing: DataFrame, table_path: str, p: ReportParams) -> None:
         nothing.drop("day").write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/day={day.isoformat()}")
 
 
+def _stored_days(spark, table_path: str) -> list[date]:
+    """The days in the stored table, oldest first; none if there is no table yet."""
+    if not path_exists(spark, table_path):
+        return []
+    return sorted(date.fromisoformat(day) for day in partition_values(spark, table_path, "day"))
+
+
 def read_balance_history(spark, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*BALANCE_COLUMNS)
 
@@ -92,7 +98,9 @@ def _first_difference(openings: DataFrame, flows: DataFrame, stored: DataFrame,
 
     ``openings`` and ``flows`` are :func:`_flows` of a period starting on ``first``.
     """
-    flows = flows.where(F.col("day") <= date_lit(stored_last))
+    flows = flows.where(F.col("day") <= date_lit(stored_last)).join(
+        openings.select("product_id"), "product_id", "left_semi"
+    )
     stored_span = stored.where(F.col("day") <= date_lit(stored_last))
     now = _nonzero(flows, "net_qty", "in_qty")
     then = _nonzero(stored_span, "daily_net_qty", "daily_in_qty")
@@ -138,46 +146,32 @@ def merge_balance_history(t: InventoryTables, base: ReportParams, table_path: st
         raise ValueError("the last day is before the first")
     pool = _pool_args(base)
 
-    if not path_exists(spark, table_path):
-        window = ReportParams.for_days(a, b, **pool)
-        openings, flows = _flows(t, window)
-        _write_days(expand_daily(openings, flows, window), table_path)
-        return read_balance_history(spark, table_path)
-
-    stored = read_balance_history(spark, table_path)
-    span = stored.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-    first, stored_last = span["first"], span["last"]
-    end = max(b, stored_last)
-
-    if a < first:
+    days = _stored_days(spark, table_path)
+    end = max([b, *days])
+    if not days or a < days[0]:
         window = ReportParams.for_days(a, end, **pool)
         openings, flows = _flows(t, window)
         _write_days(expand_daily(openings, flows, window), table_path)
         return read_balance_history(spark, table_path)
 
-    # One ledger scan, stored, serves both the check for restated days and the restatement:
-    # the flows from the first stored day to the new end cover the stored span.
-    whole = ReportParams.for_days(first, end, **pool)
-    stored_flows = pool_flows(t, whole).drop("pool_id").checkpoint(eager=True)
-    all_openings, all_flows = _flows(t, whole, stored_flows)
-    changed = _first_difference(all_openings, all_flows, stored, first, stored_last)
+    # The flows from the first stored day to the new end cover the stored span, so they
+    # serve both the check for restated days and the restatement.
+    first, stored_last = days[0], days[-1]
+    stored = read_balance_history(spark, table_path)
+    openings, flows = _flows(t, ReportParams.for_days(first, end, **pool))
+    changed = _first_difference(openings, flows, stored, first, stored_last)
     start = min(a, stored_last + timedelta(days=1))
     if changed is not None:
         start = min(start, changed)
 
     window = ReportParams.for_days(start, end, **pool)
-    if start == first:
-        openings, flows = all_openings, all_flows
-    else:
-        flows = all_flows
-        eligible = _eligible(t, window).select("product_id")
+    if start > first:
         before = stored.where(F.col("day") == date_lit(start - timedelta(days=1))).select(
             "product_id", F.col("running_qty").alias("opening_qty")
         )
-        openings = eligible.join(before, "product_id", "left")
+        # Only the openings are read from the stored days, which the same table now replaces.
+        openings = openings.select("product_id").join(before, "product_id", "left").checkpoint(eager=True)
         flows = flows.where(F.col("day") >= date_lit(start))
-    # Only the openings are read from the stored days, which the same table now replaces.
-    openings = openings.checkpoint(eager=True)
     restated = expand_daily(openings, flows, window)
     if openings.isEmpty():
         _empty_days(restated, table_path, window)

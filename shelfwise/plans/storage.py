@@ -43,3 +43,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A dataset whose write job committed (it carries the ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` by which the dataset at ``path`` is partitioned, from its folder names."""
+    fs, hpath = _fs_path(spark, path)
+    names = [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]

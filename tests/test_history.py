@@ -9,8 +9,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from shelfwise import operators as ops
+from shelfwise.operators.availability import expand_daily
 from shelfwise.params import ReportParams
+from shelfwise.plans import history
 from shelfwise.plans.history import merge_balance_history
+from shelfwise.sources import read_tables
 from tests import golden
 
 FIRST, MIDDLE, LAST = date(2024, 3, 3), date(2024, 3, 6), date(2024, 3, 10)
@@ -51,3 +54,33 @@ def test_earlier_window_rebuilds(spark, scratch):
     merge_balance_history(t, golden.PARAMS, table, MIDDLE, LAST)
     merged = merge_balance_history(t, golden.PARAMS, table, FIRST, MIDDLE)
     assert sorted(merged.collect()) == _once(t)
+
+
+def test_days_are_built_without_reading_the_tables_again(spark, data_dir):
+    t = read_tables(spark, os.path.join(data_dir, "sf0.001"))
+    window = ReportParams.for_days(date(2024, 6, 1), date(2024, 6, 7))
+    days = expand_daily(*history._flows(t, window), window)
+    assert "parquet" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_products_that_come_back_refill_the_table(spark, scratch):
+    t = golden.build_tables(spark)
+    without_products = dataclasses.replace(t, products=t.products.withColumn("active", F.lit(False)))
+    table = os.path.join(scratch, "history")
+    merge_balance_history(t, golden.PARAMS, table, FIRST, LAST)
+    merge_balance_history(without_products, golden.PARAMS, table, FIRST, LAST)
+    assert sorted(merge_balance_history(t, golden.PARAMS, table, MIDDLE, LAST).collect()) == _once(t)
+
+
+def test_repeated_products_and_missing_quantities(spark, scratch):
+    rows = golden.move_line_rows()
+    # Made-up lines: a receipt of product 6 without a quantity, one of product 13 entered twice.
+    odd = [(len(rows) + k, product, 4, 4, 5, "done", datetime(2024, 3, 5, 9, 0), quantity, datetime(2024, 3, 5, 9, 0))
+           for k, product, quantity in ((1, 6, None), (2, 13, golden._dec("2")), (3, 13, golden._dec("2")))]
+    t = golden.build_tables(spark, move_lines=rows + odd)
+    repeated = dataclasses.replace(t, products=t.products.union(t.products.where("id = 13")))
+    table = os.path.join(scratch, "history")
+    merge_balance_history(repeated, golden.PARAMS, table, FIRST, MIDDLE)
+    merged = merge_balance_history(repeated, golden.PARAMS, table, FIRST, LAST)
+    assert sorted(merged.collect()) == _once(t)
+    assert {r.running_qty for r in merged.where("product_id = 13 AND day >= '2024-03-05'").collect()} == {4}
